@@ -393,16 +393,21 @@ SELECT row_number() OVER (ORDER BY wins DESC, combo)::BIGINT AS rank, combo, win
 """
 
 # Raw lines admitted by an analysis family, with the eleven fields trimmed.
-_LINES = (
-    "  l AS (SELECT "
-    + ", ".join(f"coalesce({_field(i)}, '') AS {n}" for n, i in _ANALYSIS_FIELDS.items())
-    + f", coalesce({_KEPT_WIDTH} >= 37 AND {_field(14)} <> 'pos', false) AS for_partnerships"
-    + f", coalesce({_WIDTH} >= 20 AND {_field(19)} <> 'horse', false) AS for_starts"
-    + f", coalesce({_WIDTH} >= 29 AND {_field(28)} <> 'prize', false) AS for_prizes"
-    + f", coalesce({_WIDTH} >= 33 AND {_field(32)} <> 'sire', false) AS for_sires"
-    + f", coalesce({_WIDTH} >= 21 AND {_field(19)} <> 'age', false) AS for_ages"
-    + " FROM result_lines)"
-)
+def _lines(source: str = "result_lines", keep: str = "") -> str:
+    return (
+        "  l AS (SELECT "
+        + keep
+        + ", ".join(f"coalesce({_field(i)}, '') AS {n}" for n, i in _ANALYSIS_FIELDS.items())
+        + f", coalesce({_KEPT_WIDTH} >= 37 AND {_field(14)} <> 'pos', false) AS for_partnerships"
+        + f", coalesce({_WIDTH} >= 20 AND {_field(19)} <> 'horse', false) AS for_starts"
+        + f", coalesce({_WIDTH} >= 29 AND {_field(28)} <> 'prize', false) AS for_prizes"
+        + f", coalesce({_WIDTH} >= 33 AND {_field(32)} <> 'sire', false) AS for_sires"
+        + f", coalesce({_WIDTH} >= 21 AND {_field(19)} <> 'age', false) AS for_ages"
+        + f" FROM {source})"
+    )
+
+
+_LINES = _lines()
 
 _LINE_COMBOS = """,
   r AS (SELECT * FROM l WHERE for_partnerships),
@@ -476,6 +481,64 @@ SELECT row_number() OVER (ORDER BY horse)::BIGINT AS line_no,
 FROM g
 """
 
+FEED_PARTNERSHIP_WINS = "WITH " + _lines("result_feed") + _LINE_COMBOS + "\nSELECT combo, wins FROM c\n"
+
+FEED_WINS_BY_AGE = "WITH " + _lines("result_feed") + """
+SELECT age, count(*)::BIGINT AS wins FROM l WHERE for_ages AND pos = '1' AND age <> '' GROUP BY age
+"""
+
+FEED_TOP_EARNING_HORSES = "WITH " + _lines("result_feed") + f""",
+  e AS (SELECT horse, sum({PRIZE_CLP})::BIGINT AS earnings_clp
+        FROM l WHERE for_prizes AND horse <> '' AND prize <> '' GROUP BY horse)
+SELECT row_number() OVER (ORDER BY earnings_clp DESC, horse)::BIGINT AS rank, horse, earnings_clp
+FROM e ORDER BY earnings_clp DESC, horse LIMIT 10
+"""
+
+_RACE_DAY = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN TRY_CAST({c} AS DATE) END"
+)
+
+FEED_WINS_PER_RACE_DAY = "WITH " + _lines("result_feed", "received_at, ") + f"""
+SELECT race_date, count(*)::BIGINT AS wins,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) > {_RACE_DAY.format(c='race_date')})::BIGINT
+         AS late_wins
+FROM l WHERE for_partnerships AND pos = '1' GROUP BY race_date
+"""
+
+FEED_ARRIVAL_LAG = f"""
+WITH f AS (SELECT feed_id, received_at, {_field(0)} AS d FROM result_feed WHERE contains(line, ','))
+SELECT feed_id, {_RACE_DAY.format(c='d')} AS race_date, received_at::TIMESTAMP AS received_at,
+       (CAST(received_at AS DATE) - {_RACE_DAY.format(c='d')})::INTEGER AS lag_days
+FROM f
+"""
+
+FEED_DEDUP_LINES = """
+SELECT feed_id, received_at::TIMESTAMP AS received_at, source, line
+FROM result_feed QUALIFY row_number() OVER (PARTITION BY line ORDER BY feed_id) = 1
+"""
+
+FEED_INGEST_NAMED = (
+    "SELECT feed_id, received_at::TIMESTAMP AS received_at, "
+    + ", ".join(f"nullif({_field(i)}, '') AS {n}" for i, n in enumerate(RESULT_FIELDS))
+    + f" FROM result_feed WHERE ({_REASON}) = 'accepted'"
+)
+
+FEED_RESULTS_UPSERT = f"""
+WITH c AS (SELECT feed_id, received_at, {_field(1)} AS race_id, {_field(19)} AS horse,
+                  nullif({_field(15)}, '') AS pos
+           FROM result_feed WHERE ({_REASON}) = 'accepted')
+SELECT race_id, horse, feed_id, received_at::TIMESTAMP AS received_at, pos FROM c
+WHERE race_id <> '' AND horse <> ''
+QUALIFY row_number() OVER (PARTITION BY race_id, horse ORDER BY received_at DESC, feed_id DESC) = 1
+"""
+
+FEED_STREAK_WATCH = "WITH " + _lines("result_feed") + """,
+  r AS (SELECT * FROM l WHERE for_partnerships),""" + _RUNS + """
+SELECT horse, max(rn - st + 1)::BIGINT AS max_consecutive, count(*)::BIGINT AS total_wins
+FROM s GROUP BY horse HAVING max(rn - st + 1) >= 3
+"""
+
 # Reference SQL by analysis name.
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
@@ -529,4 +592,13 @@ BY_NAME = {
     "prolific_sires_job": PROLIFIC_SIRES_JOB,
     "wins_by_age_job": WINS_BY_AGE_JOB,
     "streak_winners_job": STREAK_WINNERS_JOB,
+    "feed_partnership_wins": FEED_PARTNERSHIP_WINS,
+    "feed_wins_by_age": FEED_WINS_BY_AGE,
+    "feed_top_earning_horses": FEED_TOP_EARNING_HORSES,
+    "feed_wins_per_race_day": FEED_WINS_PER_RACE_DAY,
+    "feed_arrival_lag": FEED_ARRIVAL_LAG,
+    "feed_dedup_lines": FEED_DEDUP_LINES,
+    "feed_ingest_named": FEED_INGEST_NAMED,
+    "feed_results_upsert": FEED_RESULTS_UPSERT,
+    "feed_streak_watch": FEED_STREAK_WATCH,
 }

@@ -18,6 +18,7 @@ from paddock.plans import ingest, jobs, quality, results, stats
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
+from paddock.streaming import feed
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -288,3 +289,50 @@ def streak_winners_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_reports_one_scan(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_all_reports(result_lines(spark, folder), new_folder(spark, "reports"))
+
+
+# --- live feed ----------------------------------------------------------------------------
+
+
+def _feed(folder: str) -> str:
+    return f"{folder.rstrip('/')}/result_feed.parquet"
+
+
+def feed_partnership_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_partnership_wins(spark, _feed(folder), new_folder(spark, "feed_partnership_wins"))
+
+
+def feed_wins_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_wins_by_age(spark, _feed(folder), new_folder(spark, "feed_wins_by_age"))
+
+
+def feed_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_dedup_lines(spark, _feed(folder), new_folder(spark, "feed_dedup_lines"))
+
+
+def feed_ingest_named(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_ingest(spark, _feed(folder), new_folder(spark, "feed_ingest_named"))
+
+
+def feed_results_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_results_upsert(spark, _feed(folder), new_folder(spark, "feed_results_upsert"))
+
+
+def feed_streak_watch(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_streak_watch(spark, _feed(folder), new_folder(spark, "feed_streak_watch"))
+
+
+def feed_top_earning_horses(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_top_earning_horses(spark, _feed(folder), new_folder(spark, "feed_top_earning_horses"))
+
+
+def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_arrival_lag(spark, _feed(folder), new_folder(spark, "feed_arrival_lag"))
+
+
+def feed_wins_per_race_day(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_wins_per_race_day(spark, _feed(folder), new_folder(spark, "feed_wins_per_race_day"))
+
+
+def feed_windowed_wins_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_windowed_wins(spark, _feed(folder), new_folder(spark, "feed_windowed_wins"))
