@@ -19,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from paddock.functions.money import prize_clp
 from paddock.functions.text import clean, field, split_fields
@@ -30,6 +29,7 @@ from paddock.sources.lines import ANALYSIS_FIELDS, admitted, ingest_reason, resu
 from paddock.sources.results import RESULT_FIELDS
 from paddock.streaming.tables import (
     BATCH_COLUMN,
+    columns,
     feed_stream,
     keyed_table_writer,
     read_appended,
@@ -74,7 +74,7 @@ def partnership_wins_stream(feed: DataFrame) -> DataFrame:
     return keys.groupBy("combo").agg(F.count(F.lit(1)).alias("wins"))
 
 
-PARTNERSHIP_WINS_SCHEMA = StructType.fromDDL("combo STRING, wins BIGINT")
+PARTNERSHIP_WINS_SCHEMA = columns("combo STRING, wins BIGINT")
 
 
 def run_partnership_wins(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def wins_by_age_stream(feed: DataFrame) -> DataFrame:
     return wins.groupBy("age").agg(F.count(F.lit(1)).alias("wins"))
 
 
-WINS_BY_AGE_SCHEMA = StructType.fromDDL("age STRING, wins BIGINT")
+WINS_BY_AGE_SCHEMA = columns("age STRING, wins BIGINT")
 
 
 def run_wins_by_age(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def earnings_stream(feed: DataFrame) -> DataFrame:
     return paid.groupBy("horse").agg(F.sum(prize_clp("prize")).cast("long").alias("earnings_clp"))
 
 
-EARNINGS_SCHEMA = StructType.fromDDL("horse STRING, earnings_clp BIGINT")
+EARNINGS_SCHEMA = columns("horse STRING, earnings_clp BIGINT")
 
 
 def run_top_earning_horses(
@@ -135,7 +135,7 @@ def wins_per_race_day_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-WINS_PER_RACE_DAY_SCHEMA = StructType.fromDDL("race_date STRING, wins BIGINT, late_wins BIGINT")
+WINS_PER_RACE_DAY_SCHEMA = columns("race_date STRING, wins BIGINT, late_wins BIGINT")
 
 
 def run_wins_per_race_day(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -161,7 +161,7 @@ def results_upsert_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-RESULTS_UPSERT_SCHEMA = StructType.fromDDL(
+RESULTS_UPSERT_SCHEMA = columns(
     "race_id STRING, horse STRING, feed_id BIGINT, received_at TIMESTAMP_NTZ, pos STRING"
 )
 
@@ -189,7 +189,7 @@ def arrival_lag_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-ARRIVAL_LAG_SCHEMA = StructType.fromDDL(
+ARRIVAL_LAG_SCHEMA = columns(
     "feed_id BIGINT, race_date DATE, received_at TIMESTAMP, lag_days INT"
 )
 
@@ -207,11 +207,11 @@ def ingest_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-INGEST_SCHEMA = StructType.fromDDL(
+INGEST_SCHEMA = columns(
     "feed_id BIGINT, received_at TIMESTAMP, "
     + ", ".join(f"{c} STRING" for c in RESULT_FIELDS)
 )
-QUARANTINE_SCHEMA = StructType.fromDDL("feed_id BIGINT, reason STRING")
+QUARANTINE_SCHEMA = columns("feed_id BIGINT, reason STRING")
 
 
 def _ingest_writer(out: str):
@@ -238,7 +238,7 @@ def run_ingest(spark: SparkSession, source: str, out: str, max_files: int | None
 
 # --- custom state -----------------------------------------------------------------------
 
-FIRST_DELIVERY_SCHEMA = StructType.fromDDL(
+FIRST_DELIVERY_SCHEMA = columns(
     "feed_id BIGINT, received_at TIMESTAMP_NTZ, source STRING, line STRING"
 )
 
@@ -271,7 +271,7 @@ def run_dedup_lines(spark: SparkSession, source: str, out: str, max_files: int |
     return table.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
-STREAK_STATUS_SCHEMA = StructType.fromDDL(
+STREAK_STATUS_SCHEMA = columns(
     "horse STRING, max_consecutive BIGINT, total_wins BIGINT, alert BOOLEAN"
 )
 
@@ -344,7 +344,7 @@ def run_streak_watch(
 ) -> DataFrame:
     """Keep every horse's run status current; alerts land in ``<out>/alerts``."""
     _start(streak_watch_stream(feed_stream(spark, source, max_files)), out, "update", _streak_writer(out))
-    schema = StructType.fromDDL("horse STRING, max_consecutive BIGINT, total_wins BIGINT")
+    schema = columns("horse STRING, max_consecutive BIGINT, total_wins BIGINT")
     status = read_keyed_table(spark, f"{out}/table", ["horse"], schema)
     return status.where(F.col("max_consecutive") >= min_streak)
 
@@ -364,7 +364,7 @@ def windowed_wins_stream(feed: DataFrame, lateness: str = "30 minutes") -> DataF
     )
 
 
-WINDOWED_WINS_SCHEMA = StructType.fromDDL("hour_start TIMESTAMP, hour_end TIMESTAMP, wins BIGINT")
+WINDOWED_WINS_SCHEMA = columns("hour_start TIMESTAMP, hour_end TIMESTAMP, wins BIGINT")
 
 
 def run_windowed_wins(

@@ -13,12 +13,32 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "BOOLEAN": T.BooleanType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A schema from ``"name TYPE, name TYPE"`` text, without a running session."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind.upper()], True))
+    return StructType(fields)
+
+
 # The live feed's columns: delivery id, arrival time (no zone), channel, raw line.
-FEED_SCHEMA = StructType.fromDDL(
-    "feed_id BIGINT, received_at TIMESTAMP_NTZ, source STRING, line STRING"
-)
+FEED_SCHEMA = columns("feed_id BIGINT, received_at TIMESTAMP_NTZ, source STRING, line STRING")
 
 from paddock.sources.storage import is_file, path_exists
 
