@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
-from paddock.plans import ingest, jobs, quality, results, stats
+from paddock.plans import approx, ingest, jobs, quality, results, stats
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
@@ -336,3 +336,22 @@ def feed_wins_per_race_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_windowed_wins_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return feed.run_windowed_wins(spark, _feed(folder), new_folder(spark, "feed_windowed_wins"))
+
+
+# --- approximate answers -------------------------------------------------------------------
+
+
+def approx_offspring_per_sire(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_offspring_per_sire(runners(spark, folder))
+
+
+def approx_distinct_horses_per_jockey(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_horses_per_jockey(runners(spark, folder))
+
+
+def approx_career_earnings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_career_earnings_quantiles(runners(spark, folder))
+
+
+def approx_top_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_partnerships(runners(spark, folder))
