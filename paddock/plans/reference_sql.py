@@ -539,6 +539,19 @@ SELECT horse, max(rn - st + 1)::BIGINT AS max_consecutive, count(*)::BIGINT AS t
 FROM s GROUP BY horse HAVING max(rn - st + 1) >= 3
 """
 
+# Components by plain reachability: every vertex reaches what its edges reach.
+PARTNERSHIP_COMPONENTS = RUNNERS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+  e AS (SELECT 'H:' || horse AS a, 'J:' || jockey AS b FROM r
+        WHERE pos = '1' AND horse <> '' AND jockey <> ''
+        UNION SELECT 'T:' || trainer, 'J:' || jockey FROM r
+        WHERE pos = '1' AND trainer <> '' AND jockey <> ''),
+  adj AS (SELECT a AS v, b AS u FROM e UNION SELECT b, a FROM e),
+  reach(v, u) AS (SELECT DISTINCT v, v FROM adj
+                  UNION SELECT reach.v, adj.u FROM reach JOIN adj ON reach.u = adj.v),
+  comp AS (SELECT v, min(u) AS component FROM reach GROUP BY v)
+SELECT v AS vertex, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM comp
+"""
+
 # Reference SQL by analysis name.
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
@@ -601,4 +614,5 @@ BY_NAME = {
     "feed_ingest_named": FEED_INGEST_NAMED,
     "feed_results_upsert": FEED_RESULTS_UPSERT,
     "feed_streak_watch": FEED_STREAK_WATCH,
+    "partnership_components": PARTNERSHIP_COMPONENTS,
 }

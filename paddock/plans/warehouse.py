@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
-from paddock.plans import approx, ingest, jobs, quality, results, stats
+from paddock.plans import approx, ingest, jobs, network, quality, results, stats
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
@@ -355,3 +355,10 @@ def approx_career_earnings_quantiles(spark: SparkSession, folder: str) -> DataFr
 
 def approx_top_partnerships(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_partnerships(runners(spark, folder))
+
+
+# --- networks, ratings and models -----------------------------------------------------------
+
+
+def partnership_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.partnership_components(runners(spark, folder))
