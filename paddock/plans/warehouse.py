@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
-from paddock.plans import approx, ingest, jobs, network, quality, results, stats
+from paddock.plans import approx, ingest, jobs, models, network, quality, ratings, results, stats
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
@@ -362,3 +362,15 @@ def approx_top_partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 def partnership_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.partnership_components(runners(spark, folder))
+
+
+def paired_comparison_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.plackett_luce_ratings(runners(spark, folder))
+
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.win_probability_model(runners(spark, folder))
+
+
+def finishing_position_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.finishing_position_model(runners(spark, folder))
