@@ -43,14 +43,32 @@ def split_fields(line: Column | str) -> Column:
     return F.split(_col(line), ",", -1)
 
 
+def field_count(line: Column | str) -> Column:
+    """Number of comma-separated fields (commas plus one), counted without splitting."""
+    line = _col(line)
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
 def kept_width(line: Column | str) -> Column:
     """Field count once trailing fields that are exactly empty are dropped.
 
-    A field holding a space or a carriage return is not empty. An empty line,
-    or one made only of commas, has width 0.
+    Trailing empty fields are the trailing commas. A field holding a space or a
+    carriage return is not empty. An empty line, or one made only of commas,
+    has width 0.
+    """
+    line = _col(line)
+    stripped = F.rtrim(line, F.lit(","))
+    trailing = F.length(line) - F.length(stripped)
+    return F.when(stripped == "", F.lit(0)).otherwise(field_count(line) - trailing)
+
+
+def leading_fields(line: Column | str, n: int) -> Column:
+    """The first ``n`` fields of a line; anything after them stays unsplit.
+
+    Element ``n`` (0-based) holds the rest of the line, so positions 0 to
+    ``n - 1`` are exact fields while long trailing text is never cut up.
     """
-    stripped = F.regexp_replace(_col(line), r",+\z", "")
-    return F.when(stripped == "", F.lit(0)).otherwise(F.size(F.split(stripped, ",", -1)))
+    return F.split(_col(line), ",", n + 1)
 
 
 def field(fields: Column | str, index: int) -> Column:

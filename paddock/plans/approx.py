@@ -1,7 +1,8 @@
 """Approximate answers at any scale: distinct counts, quantiles, leaderboards.
 
-Distinct counts use HyperLogLog++ sketches at 1% relative standard error, so
-a 10% bound is ten standard errors wide; small counts are near exact. The
+Distinct counts use HyperLogLog++ sketches at a 2% target error, which Spark
+rounds to 4096 registers (about 1.6% standard error): a 10% bound is some six
+standard errors wide, and small counts are near exact. The
 quantiles use Spark's mergeable quantile sketch at a rank error of 1/10000.
 The partnership leaderboard reads a Misra-Gries summary instead of counting
 every partnership exactly.
@@ -16,7 +17,7 @@ from paddock.operators.partnerships import partnership_keys, winners
 from paddock.operators.sketches import heavy_hitters
 from paddock.plans.results import horse_earnings
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10000
 

@@ -8,20 +8,23 @@ lines that are blank, repeated headers or cut short.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.text import leading_fields
 from paddock.sources.lines import (
+    RECORD_WIDTH,
     ADMISSION,
     ANALYSIS_FIELDS,
     admission_flags,
+    empty_as_null,
     ingest_reason,
     named_fields,
     result_record,
     split_lines,
 )
 from paddock.sources.results import RESULT_FIELDS
-from paddock.sources.storage import path_exists, remove_own_folder
 
 
 def split_result_lines(lines: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def named_result_fields(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Lines with ``reason`` (NULL when accepted) and the named record."""
-    split = lines.withColumn("fields", F.split(F.col("line"), ",", -1))
-    return split.select(*keep, ingest_reason().alias("reason"), *result_record())
+    split = lines.withColumn("fields", leading_fields("line", RECORD_WIDTH))
+    return empty_as_null(split.select(*keep, ingest_reason().alias("reason"), *result_record()))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -57,22 +60,18 @@ def ingest_result_lines(lines: DataFrame, accepted_path: str, quarantine_path: s
     """Write accepted lines to a named table and rejected ones to a quarantine.
 
     Both tables are rewritten whole from the input, so running the ingest again
-    on the same lines leaves them unchanged. The raw lines are split once into
-    a staging folder beside the accepted table; both tables are written from
-    it and the staging folder, made by this call, is removed afterwards.
+    on the same lines leaves them unchanged. The lines are split and judged
+    once; the judged rows are kept (memory, then disk) for the two writes and
+    recomputed from the input should an executor be lost.
     """
-    spark = lines.sparkSession
-    classified = classify_lines(lines, ["line_id", "file_name"])
-    staged = f"{accepted_path}.staging"
-    if path_exists(spark, staged):
-        raise FileExistsError(f"staging folder already exists: {staged}")
-    classified.write.mode("errorifexists").parquet(staged)
-    stage = spark.read.parquet(staged)
-    stage.where(F.col("reason").isNull()).select("line_id", *RESULT_FIELDS).write.mode(
-        "overwrite"
-    ).parquet(accepted_path)
-    stage.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-    remove_own_folder(spark, staged)
-    return spark.read.parquet(accepted_path)
+    classified = classify_lines(lines, ["line_id", "file_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(F.col("reason").isNull()).select("line_id", *RESULT_FIELDS).write.mode(
+            "overwrite"
+        ).parquet(accepted_path)
+        classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason").write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
+    finally:
+        classified.unpersist()
+    return lines.sparkSession.read.parquet(accepted_path)

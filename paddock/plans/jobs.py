@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.text import field, split_fields
+from paddock.functions.text import field, leading_fields
 from paddock.operators.ranking import global_rank
 from paddock.plans import results as analyses
 from paddock.sources.counts import read_counts, write_counts
-from paddock.sources.lines import ADMISSION, ANALYSIS_FIELDS, admitted
+from paddock.sources.lines import ADMISSION, ANALYSIS_FIELDS, RECORD_WIDTH, admitted
 from paddock.sources.reports import write_report
 from paddock.sources.storage import refuse_existing, shared_folder
 
@@ -31,7 +31,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Missing fields read as the empty string. This narrow table is all the
     reports need, so it can be computed from one reading of the raw files.
     """
-    split = lines.select(split_fields("line").alias("fields"), "line")
+    split = lines.select(leading_fields("line", RECORD_WIDTH).alias("fields"), "line")
     return split.select(
         *[admitted(rule).alias(rule) for rule in ADMISSION],
         *[F.coalesce(field("fields", pos), F.lit("")).alias(name) for name, pos in ANALYSIS_FIELDS.items()],
@@ -204,9 +204,14 @@ def run_ranking_from_lines(lines: DataFrame, tallies_out: str, ranking_out: str)
 
 
 def run_report(lines: DataFrame, name: str, output: str) -> DataFrame:
-    """Build one named report from raw lines and write it to a new folder."""
+    """Build one named report from raw lines and write it to a new folder.
+
+    The report is computed once into the shared folder; the text is written
+    from that copy, which is also what the call returns.
+    """
     refuse_existing(lines.sparkSession, output)
-    report = REPORTS[name](parsed_lines(lines))
+    shared_folder(lines.sparkSession)
+    report = REPORTS[name](parsed_lines(lines)).checkpoint(eager=True)
     write_report(report, output, single_file=name != "streak_winners")
     return report
 
@@ -226,10 +231,13 @@ def run_all_reports(lines: DataFrame, output_root: str) -> DataFrame:
     parsed = parsed_lines(lines).checkpoint(eager=True)
     built = {"partnership_wins": partnership_lines(partnership_wins(parsed))}
     built.update({name: build(parsed) for name, build in REPORTS.items()})
-    out = None
+    everything = None
+    for name in names:
+        tagged = built[name].select(F.lit(name).alias("report"), "line_no", "line")
+        everything = tagged if everything is None else everything.unionByName(tagged)
+    everything = everything.checkpoint(eager=True)
     for name in names:
-        report = built[name]
-        write_report(report, f"{output_root}/{name}", single_file=name not in ("partnership_wins", "streak_winners"))
-        tagged = report.select(F.lit(name).alias("report"), "line_no", "line")
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+        report = everything.where(F.col("report") == name).select("line_no", "line")
+        single = name not in ("partnership_wins", "streak_winners")
+        write_report(report, f"{output_root}/{name}", single_file=single)
+    return everything

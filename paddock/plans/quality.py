@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.text import clean, split_fields
+from paddock.functions.text import clean, leading_fields
 from paddock.operators.partnerships import count_by, winners
 from paddock.plans.results import paid_runs
-from paddock.sources.lines import ingest_reason
+from paddock.sources.lines import RECORD_WIDTH, ingest_reason
 from paddock.sources.results import RESULT_FIELDS
 
 
@@ -34,7 +34,7 @@ def duplicate_result_lines(lines: DataFrame) -> DataFrame:
 
 def line_reasons(lines: DataFrame) -> DataFrame:
     """Every line with its ingest outcome: `blank`, `header`, `short` or `accepted`."""
-    split = lines.withColumn("fields", split_fields("line"))
+    split = lines.withColumn("fields", leading_fields("line", RECORD_WIDTH))
     return split.withColumn("reason", F.coalesce(ingest_reason(), F.lit("accepted")))
 
 

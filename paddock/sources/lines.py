@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.text import clean, field, kept_width, split_fields
+from paddock.functions.text import clean, field, field_count, kept_width, split_fields
 from paddock.sources.results import RESULT_FIELDS
 
 # The eleven fields the analyses read, by position in the record.
@@ -31,6 +31,10 @@ ADMISSION = {
 }
 
 
+# Fields the analyses and the ingest read lie at positions 0 to 36.
+RECORD_WIDTH = len(RESULT_FIELDS)
+
+
 def split_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``fields`` (every comma splits), ``n_fields`` and ``n_fields_kept``."""
     return df.withColumns(
@@ -46,7 +50,7 @@ def admitted(rule: str, fields: Column | str = "fields", line: Column | str = "l
     """Whether a line passes one analysis' width and header test."""
     min_width, with_trailing, pos, header = ADMISSION[rule]
     fields = F.col(fields) if isinstance(fields, str) else fields
-    width = F.size(fields) if with_trailing else kept_width(line)
+    width = field_count(line) if with_trailing else kept_width(line)
     return (width >= min_width) & (field(fields, pos) != header)
 
 
@@ -75,15 +79,17 @@ def ingest_reason(line: Column | str = "line", fields: Column | str = "fields")
     return (
         F.when(clean(line) == "", F.lit("blank"))
         .when(F.coalesce(header, F.lit(False)), F.lit("header"))
-        .when(F.size(fields) < len(RESULT_FIELDS), F.lit("short"))
+        .when(field_count(line) < len(RESULT_FIELDS), F.lit("short"))
     )
 
 
 def result_record(fields: Column | str = "fields") -> list[Column]:
-    """Fields 0-36 trimmed and named, an empty field as NULL."""
+    """Fields 0-36 trimmed and named (apply ``empty_as_null`` in a later select)."""
     fields = F.col(fields) if isinstance(fields, str) else fields
-    out = []
-    for pos, name in enumerate(RESULT_FIELDS):
-        v = field(fields, pos)
-        out.append(F.when(v != "", v).alias(name))
-    return out
+    return [field(fields, pos).alias(name) for pos, name in enumerate(RESULT_FIELDS)]
+
+
+def empty_as_null(df: DataFrame, names: list[str] = RESULT_FIELDS) -> DataFrame:
+    """Empty strings as NULL. Kept as its own projection so that each trimmed
+    value, referenced twice here, is computed once."""
+    return df.withColumns({n: F.when(F.col(n) != "", F.col(n)) for n in names})

@@ -21,11 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions.money import prize_clp
-from paddock.functions.text import clean, field, split_fields
+from paddock.functions.text import clean, field, leading_fields, split_fields
 from paddock.operators.partnerships import partnership_combos
 from paddock.operators.ranking import top_k
 from paddock.operators.streaks import win_order
-from paddock.sources.lines import ANALYSIS_FIELDS, admitted, ingest_reason, result_record
+from paddock.sources.lines import (
+    ANALYSIS_FIELDS,
+    RECORD_WIDTH,
+    admitted,
+    empty_as_null,
+    ingest_reason,
+    result_record,
+)
 from paddock.sources.results import RESULT_FIELDS
 from paddock.streaming.tables import (
     BATCH_COLUMN,
@@ -45,7 +52,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _parsed(feed: DataFrame, *keep: str) -> DataFrame:
     """Feed rows with admission flags and the eleven fields (empty when absent)."""
-    split = feed.select(*keep, "line", split_fields("line").alias("fields"))
+    split = feed.select(*keep, "line", leading_fields("line", RECORD_WIDTH).alias("fields"))
     return split.select(
         *keep,
         admitted("for_partnerships").alias("for_partnerships"),
@@ -146,7 +153,7 @@ def run_wins_per_race_day(spark: SparkSession, source: str, out: str, max_files:
 
 def results_upsert_stream(feed: DataFrame) -> DataFrame:
     """Latest accepted delivery per (race_id, horse): newest arrival, then id."""
-    split = feed.withColumn("fields", split_fields("line"))
+    split = feed.withColumn("fields", leading_fields("line", RECORD_WIDTH))
     rows = split.select(
         "feed_id",
         "received_at",
@@ -201,9 +208,9 @@ def run_arrival_lag(spark: SparkSession, source: str, out: str, max_files: int |
 
 def ingest_stream(feed: DataFrame) -> DataFrame:
     """Every delivery judged alone: ``reason`` (NULL when accepted) and its record."""
-    split = feed.withColumn("fields", split_fields("line"))
-    return split.select(
-        "feed_id", "received_at", ingest_reason().alias("reason"), *result_record()
+    split = feed.withColumn("fields", leading_fields("line", RECORD_WIDTH))
+    return empty_as_null(
+        split.select("feed_id", "received_at", ingest_reason().alias("reason"), *result_record())
     )
 
 
@@ -243,32 +250,41 @@ FIRST_DELIVERY_SCHEMA = columns(
 )
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on a line's earliest delivery once; later resends are dropped."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["feed_id"].idxmin()], ["feed_id", "received_at", "source", "line"]]
-
-
 def dedup_lines_stream(feed: DataFrame) -> DataFrame:
-    """First delivery of every distinct line text, across all batches."""
-    return feed.groupBy("line").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=FIRST_DELIVERY_SCHEMA,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """Earliest delivery of every line touched by a batch, with batch stamps.
+
+    The state keeps, per line text, the delivery with the smallest id and the
+    batch time at which that delivery arrived (``first_seen``). Every batch
+    emits the lines it touched with ``last_seen`` set to its own batch time,
+    so a line is new in the batch exactly when the two stamps agree. The
+    batch time is recorded in the checkpoint, so a replayed batch gets the
+    same stamps. All of it runs in the JVM state store.
+    """
+    stamped = feed.withColumn("_batch_time", F.current_timestamp())
+    first = F.min(F.struct("feed_id", "received_at", "source", F.col("_batch_time").alias("first_seen")))
+    return stamped.groupBy("line").agg(
+        first.alias("_first"), F.max("_batch_time").alias("last_seen")
+    ).select(
+        "_first.feed_id", "_first.received_at", "_first.source", "line",
+        (F.col("_first.first_seen") == F.col("last_seen")).alias("is_new"),
     )
 
 
+def _dedup_writer(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("is_new").select(*FIRST_DELIVERY_SCHEMA.fieldNames())
+        new.write.mode("overwrite").parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
 def run_dedup_lines(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Append first deliveries to ``<out>/table``, never the same line twice."""
-    _start(dedup_lines_stream(feed_stream(spark, source, max_files)), out, "append")
+    _start(dedup_lines_stream(feed_stream(spark, source, max_files)), out, "update", _dedup_writer(out))
     table = read_appended(spark, f"{out}/table", FIRST_DELIVERY_SCHEMA)
-    return table.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    return table.select(
+        "feed_id", F.col("received_at").cast("timestamp").alias("received_at"), "source", "line"
+    )
 
 
 STREAK_STATUS_SCHEMA = columns(
