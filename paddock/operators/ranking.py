@@ -66,9 +66,13 @@ def top_k_per_group(
 
 
 def ties_at_top_per_group(df: DataFrame, group: Sequence[str], metric: str) -> DataFrame:
-    """The rows of every group whose ``metric`` equals the group's maximum."""
-    best = df.groupBy(*group).agg(F.max(metric).alias(metric))
-    return df.join(best, [*group, metric], "left_semi")
+    """The rows of every group whose ``metric`` equals the group's maximum.
+
+    ``rank() <= 1`` keeps ties, and Spark applies it in every task before the
+    exchange, so a large group ships only its local leaders.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col(metric).desc())
+    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= 1).drop("_rank")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:

@@ -28,10 +28,14 @@ def win_order(cols: Sequence[str] = WIN_ORDER_FIELDS) -> Column:
 
 
 def distinct_wins(
-    wins: DataFrame, key: str, order: str, date: str, *aggs: Column
+    wins: DataFrame, key: str, order: str, date: str, *aggs: Column, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per distinct (key, order, date) with ``copies`` and ``aggs``."""
-    return wins.groupBy(key, order, date).agg(F.count(F.lit(1)).alias("copies"), *aggs)
+    """One row per distinct (key, order, date) with ``copies`` and ``aggs``.
+
+    ``carry`` names text columns that are equal on identical wins; they join
+    the grouping key, which keeps the aggregate hash-based (no text buffers).
+    """
+    return wins.groupBy(key, order, date, *carry).agg(F.count(F.lit(1)).alias("copies"), *aggs)
 
 
 def with_run_lengths(distinct: DataFrame, key: str, order: str, date: str) -> DataFrame:

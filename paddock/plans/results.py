@@ -110,10 +110,7 @@ def consecutive_winners(results: DataFrame, min_streak: int = 3) -> DataFrame:
         F.count("_w").alias("w_n"),
         F.sum("_r").alias("r_sum"),
         F.count("_r").alias("r_n"),
-        F.min("age").alias("age"),
-        F.min("jockey").alias("jockey"),
-        F.min("trainer").alias("trainer"),
-        F.min("rating").alias("rating"),
+        carry=["age", "jockey", "trainer", "rating"],
     )
     runs = with_run_lengths(distinct, "horse", "win_order", "race_date")
     order = F.col("win_order")
