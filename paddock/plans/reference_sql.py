@@ -552,6 +552,24 @@ PARTNERSHIP_COMPONENTS = RUNNERS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + ""
 SELECT v AS vertex, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM comp
 """
 
+DRAW_BIAS_BY_COURSE = RUNNERS_CTE + """
+SELECT course, CAST(draw AS INTEGER) AS draw, count(*)::BIGINT AS runners,
+       count(*) FILTER (WHERE pos = '1')::BIGINT AS wins,
+       (count(*) FILTER (WHERE pos = '1'))::DOUBLE / count(*) AS win_share
+FROM r WHERE race_type = 'Flat' AND course <> '' AND regexp_full_match(draw, '[0-9]{1,3}')
+GROUP BY course, CAST(draw AS INTEGER)
+"""
+
+FAVOURITE_WIN_RATES = RUNNERS_CTE + """,
+  p AS (SELECT race_id, race_type, pos, CAST(dec_odds AS DOUBLE) AS odds FROM r
+        WHERE race_id <> '' AND regexp_full_match(dec_odds, '[0-9]+([.][0-9]+)?')),
+  f AS (SELECT * FROM p QUALIFY odds = min(odds) OVER (PARTITION BY race_id))
+SELECT race_type, count(DISTINCT race_id)::BIGINT AS races, count(*)::BIGINT AS favourites,
+       count(*) FILTER (WHERE pos = '1')::BIGINT AS favourite_wins,
+       (count(*) FILTER (WHERE pos = '1'))::DOUBLE / count(*) AS strike_rate
+FROM f GROUP BY race_type
+"""
+
 # Reference SQL by analysis name.
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
@@ -615,4 +633,6 @@ BY_NAME = {
     "feed_results_upsert": FEED_RESULTS_UPSERT,
     "feed_streak_watch": FEED_STREAK_WATCH,
     "partnership_components": PARTNERSHIP_COMPONENTS,
+    "draw_bias_by_course": DRAW_BIAS_BY_COURSE,
+    "favourite_win_rates": FAVOURITE_WIN_RATES,
 }

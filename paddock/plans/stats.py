@@ -218,3 +218,41 @@ def modal_partners(results: DataFrame, horses: DataFrame) -> DataFrame:
             F.coalesce("trainer_wins", F.lit(0).cast("long")).alias("trainer_wins"),
         )
     )
+
+
+def draw_bias_by_course(results: DataFrame) -> DataFrame:
+    """Runners, wins and win share per (course, stall draw) in Flat races.
+
+    Only rows whose draw is a whole number of one to three digits count;
+    draws are compared as numbers, so ``07`` and ``7`` are one stall.
+    """
+    flat = results.where(
+        (F.col("race_type") == "Flat")
+        & (F.col("course") != "")
+        & F.col("draw").rlike(r"^[0-9]{1,3}$")
+    )
+    agg = flat.groupBy("course", F.col("draw").cast("int").alias("draw")).agg(
+        F.count(F.lit(1)).alias("runners"), _win_count().alias("wins")
+    )
+    return agg.withColumn("win_share", F.col("wins") / F.col("runners"))
+
+
+def favourite_win_rates(results: DataFrame) -> DataFrame:
+    """How often the favourite wins, per race type.
+
+    The favourites of a race are its runners with the shortest decimal odds
+    (ties all count). A race has at most a few dozen runners, so the window
+    per race is small however many races there are.
+    """
+    odds = F.when(F.col("dec_odds").rlike(r"^[0-9]+([.][0-9]+)?$"), F.col("dec_odds").cast("double"))
+    priced = results.where(F.col("race_id") != "").withColumn("_odds", odds).where(
+        F.col("_odds").isNotNull()
+    )
+    shortest = F.min("_odds").over(Window.partitionBy("race_id"))
+    favourites = priced.withColumn("_best", shortest).where(F.col("_odds") == F.col("_best"))
+    agg = favourites.groupBy("race_type").agg(
+        F.count_distinct("race_id").alias("races"),
+        F.count(F.lit(1)).alias("favourites"),
+        _win_count().alias("favourite_wins"),
+    )
+    return agg.withColumn("strike_rate", F.col("favourite_wins") / F.col("favourites"))

@@ -374,3 +374,14 @@ def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def finishing_position_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.finishing_position_model(runners(spark, folder))
+
+
+# --- further analyses ----------------------------------------------------------------------
+
+
+def draw_bias_by_course(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.draw_bias_by_course(runners(spark, folder))
+
+
+def favourite_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.favourite_win_rates(runners(spark, folder))

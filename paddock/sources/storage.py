@@ -52,10 +52,3 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
 
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
