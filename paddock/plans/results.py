@@ -14,7 +14,8 @@ from paddock.functions.money import prize_clp, prize_currency
 from paddock.functions.text import decimal_value
 from paddock.operators.partnerships import count_by, is_win, partnership_keys, winners
 from paddock.operators.ranking import global_rank, top_k, top_k_distinct
-from paddock.operators.streaks import distinct_wins, longest_runs, win_order, with_run_lengths
+from paddock.operators.runs import SEGMENT, longest_from_segments, range_segments, segment_summary
+from paddock.operators.streaks import distinct_wins, longest_runs, segmented_runs, win_order
 
 
 def winning_combinations(results: DataFrame) -> DataFrame:
@@ -112,17 +113,34 @@ def consecutive_winners(results: DataFrame, min_streak: int = 3) -> DataFrame:
         F.count("_r").alias("r_n"),
         carry=["age", "jockey", "trainer", "rating"],
     )
-    runs = with_run_lengths(distinct, "horse", "win_order", "race_date")
     order = F.col("win_order")
-    per_horse = runs.groupBy("horse").agg(
-        F.max("run").cast("long").alias("max_consecutive"),
-        F.sum("copies").cast("long").alias("total_wins"),
-        F.min_by("rating", order).alias("_first_rating"),
-        F.min_by("age", order).alias("_first_age"),
-        F.try_divide(F.sum("w_sum"), F.sum("w_n")).alias("_avg_w"),
-        F.try_divide(F.sum("r_sum"), F.sum("r_n")).alias("_avg_r"),
-        F.min_by("jockey", F.when(F.col("jockey") != "", order)).alias("_jockey"),
-        F.min_by("trainer", F.when(F.col("trainer") != "", order)).alias("_trainer"),
+    firsts = {c: F.min_by(c, order).alias(f"_s_{c}") for c in ("rating", "age")}
+    named_first = {
+        c: [
+            F.min(F.when(F.col(c) != "", order)).alias(f"_s_{c}_order"),
+            F.min_by(c, F.when(F.col(c) != "", order)).alias(f"_s_{c}"),
+        ]
+        for c in ("jockey", "trainer")
+    }
+    segment_aggs = [
+        F.sum("copies").alias("_copies"),
+        F.min(order).alias("_s_order"),
+        *firsts.values(),
+        *[F.sum(c).alias(f"_s_{c}") for c in ("w_sum", "w_n", "r_sum", "r_n")],
+        *named_first["jockey"],
+        *named_first["trainer"],
+    ]
+    key_aggs = [
+        F.sum("_copies").cast("long").alias("total_wins"),
+        F.min_by("_s_rating", "_s_order").alias("_first_rating"),
+        F.min_by("_s_age", "_s_order").alias("_first_age"),
+        F.try_divide(F.sum("_s_w_sum"), F.sum("_s_w_n")).alias("_avg_w"),
+        F.try_divide(F.sum("_s_r_sum"), F.sum("_s_r_n")).alias("_avg_r"),
+        F.min_by("_s_jockey", "_s_jockey_order").alias("_jockey"),
+        F.min_by("_s_trainer", "_s_trainer_order").alias("_trainer"),
+    ]
+    per_horse = segmented_runs(
+        distinct, "horse", "win_order", "race_date", segment_aggs, key_aggs
     ).where(F.col("max_consecutive") >= min_streak)
     has_profile = F.col("_first_rating") != ""
 
@@ -148,28 +166,44 @@ def streaks_broken_by_losses(results: DataFrame, min_streak: int = 3) -> DataFra
     Starts are ordered by race date, then race id; repeated starts of one race
     are collapsed first, wins ahead of losses, so exact repeats never break a
     run. A run is then a stretch of all-win races plus the wins that open the
-    next race.
+    next race. A horse's races are cut into ordered segments and folded, so no
+    task holds all of one horse's races.
     """
     runs = results.where(F.col("horse") != "")
     per_race = runs.groupBy("horse", "race_date", "race_id").agg(
         F.count(F.lit(1)).alias("s"),
         F.sum(F.when(is_win(), 1).otherwise(0)).alias("w"),
     )
-    w = Window.partitionBy("horse").orderBy("race_date", "race_id")
-    island = F.coalesce(
-        F.sum(F.when(F.col("s") != F.col("w"), 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
+    segments = range_segments(per_race, "horse", ["race_date", "race_id"])
+    w = Window.partitionBy("horse", SEGMENT).orderBy("race_date", "race_id")
+    ends_run = F.col("s") != F.col("w")
+    island = 1 + F.coalesce(
+        F.sum(ends_run.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     per_island = (
-        per_race.withColumn("_island", island)
-        .groupBy("horse", "_island")
-        .agg(F.sum("s").alias("s"), F.sum("w").alias("w"))
+        segments.withColumn("_island", island)
+        .groupBy("horse", SEGMENT, "_island")
+        .agg(
+            F.sum("s").alias("s"),
+            F.sum("w").alias("w"),
+            F.max(ends_run.cast("int")).alias("_ended"),
+        )
     )
-    per_horse = per_island.groupBy("horse").agg(
+    per_segment = per_island.groupBy("horse", SEGMENT).agg(
+        segment_summary(
+            F.lit(None),
+            F.lit(None),
+            F.max(F.when(F.col("_island") == 1, F.col("w"))),
+            F.max(F.when(F.col("_island") > 1, F.col("w"))),
+            F.sum("_ended") > 0,
+            F.when(F.max_by("_ended", "_island") == 1, F.lit(0)).otherwise(F.max_by("w", "_island")),
+        ).alias("_summary"),
+        F.sum("s").alias("s"),
+        F.sum("w").alias("w"),
+    )
+    per_horse = per_segment.groupBy("horse").agg(
         F.sum("s").cast("long").alias("starts"),
         F.sum("w").cast("long").alias("wins"),
-        F.max("w").cast("long").alias("max_consecutive"),
+        longest_from_segments(F.collect_list("_summary")).alias("max_consecutive"),
     )
     return per_horse.where(F.col("max_consecutive") >= min_streak)

@@ -39,10 +39,12 @@ def test_partnerships_scan_once_and_read_four_columns(runners):
     assert "PushedFilters" in plan
 
 
-def test_streaks_shuffle_wins_by_horse(runners):
+def test_streaks_window_by_segment_not_by_horse(runners):
     plan = _plan(results.longest_win_streak(runners))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_segment" in line for line in windows)
+    assert "partial_collect_list" in plan
     assert plan.count("Exchange hashpartitioning") <= 2
-    assert "partial_count" in plan
 
 
 def test_top_k_keeps_k_rows_per_task(runners):
