@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.sources.storage import shared_folder
@@ -72,3 +72,44 @@ def longest_from_segments(summaries: Column) -> Column:
         )
 
     return F.aggregate(F.array_sort(summaries), start, step, lambda acc: acc["best"])
+
+
+def running_totals(
+    df: DataFrame, key: str, order: Sequence[str], value: str, number: str, total: str
+) -> DataFrame:
+    """Add ``number`` (1-based position in ``order`` within ``key``) and
+    ``total`` (running sum of ``value`` up to and including the row).
+
+    Each ordered segment numbers and sums its own rows; a table of segment
+    sizes and sums (at most one row per key and partition) then gives every
+    segment the count and sum of the segments before it.
+    """
+    segments = range_segments(df, key, order)
+    inside = Window.partitionBy(key, SEGMENT).orderBy(*order)
+    local = segments.withColumns(
+        {
+            "_n": F.row_number().over(inside),
+            "_t": F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        }
+    )
+    before = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        segments.groupBy(key, SEGMENT)
+        .agg(F.count(F.lit(1)).alias("_cnt"), F.sum(value).alias("_sum"))
+        .select(
+            key,
+            SEGMENT,
+            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_n0"),
+            F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_t0"),
+        )
+    )
+    return (
+        local.join(offsets, [key, SEGMENT])
+        .withColumns(
+            {
+                number: (F.col("_n0") + F.col("_n")).cast("long"),
+                total: (F.col("_t0") + F.col("_t")).cast("long"),
+            }
+        )
+        .drop(SEGMENT, "_n", "_t", "_n0", "_t0")
+    )

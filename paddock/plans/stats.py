@@ -17,6 +17,7 @@ from paddock.operators.partnerships import (
     partnership_keys,
     winners,
 )
+from paddock.operators.runs import running_totals
 from paddock.operators.ranking import rank_with_ties, ties_at_top_per_group, top_k_per_group
 from paddock.operators.streaks import longest_runs
 from paddock.plans.results import horse_wins, paid_runs, starts
@@ -146,19 +147,16 @@ def wins_by_age_per_year(results: DataFrame) -> DataFrame:
 
 
 def cumulative_earnings_by_horse(results: DataFrame) -> DataFrame:
-    """Each horse's running pesos, race by race (date, race id, runner id)."""
-    w = Window.partitionBy("horse").orderBy("race_date", "race_id", "runner_id")
-    paid = paid_runs(results)
-    return paid.select(
-        "runner_id",
-        "horse",
-        F.row_number().over(w).cast("long").alias("race_no"),
-        "prize_clp",
-        F.sum("prize_clp")
-        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("long")
-        .alias("running_clp"),
+    """Each horse's running pesos, race by race (date, race id, runner id).
+
+    A horse's rows are cut into ordered segments, so a horse with a large
+    share of all rows is numbered by many tasks.
+    """
+    paid = paid_runs(results).select("runner_id", "horse", "race_date", "race_id", "prize_clp")
+    ordered = running_totals(
+        paid, "horse", ["race_date", "race_id", "runner_id"], "prize_clp", "race_no", "running_clp"
     )
+    return ordered.select("runner_id", "horse", "race_no", "prize_clp", "running_clp")
 
 
 def top_earners_per_sire(results: DataFrame, k: int = 3) -> DataFrame:

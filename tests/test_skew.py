@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.runs import SEGMENT, range_segments
-from paddock.plans import results
+from paddock.plans import results, stats
 from tests.helpers import named
 
 FIELDS = ["race_date", "race_id", "pos", "horse", "age", "weight", "jockey", "trainer", "prize", "rating", "sire"]
@@ -118,3 +118,25 @@ def test_losses_runs_exact_under_skew(spark, hot_table):
     got = {r.horse: (r.starts, r.wins, r.max_consecutive)
            for r in results.streaks_broken_by_losses(named(spark, hot_table), min_streak=1).collect()}
     assert got == {h: v for h, v in brute_losses(hot_table).items() if v[2] >= 1}
+
+
+def test_running_earnings_exact_under_skew(spark):
+    # Invented rows: one horse with thousands of paid runs, some sharing a date.
+    rng = random.Random(11)
+    rows = [
+        (f"2019-{1 + rng.randrange(12):02d}-{1 + rng.randrange(28):02d}", f"r{rng.randrange(50)}",
+         "2", "H" if i % 10 else f"G{i % 3}", "4", "130", "Ana", "Tor", f"£{rng.randrange(500)}", "70", "Oak")
+        for i in range(3000)
+    ]
+    got = {r.runner_id: (r.race_no, r.running_clp)
+           for r in stats.cumulative_earnings_by_horse(named(spark, rows)).collect()}
+    want = {}
+    by_horse = {}
+    for runner_id, r in enumerate(rows):
+        by_horse.setdefault(r[3], []).append((r[0], r[1], runner_id, int(r[8][1:]) * 1278))
+    for runs in by_horse.values():
+        total = 0
+        for n, (_, _, runner_id, clp) in enumerate(sorted(runs), start=1):
+            total += clp
+            want[runner_id] = (n, total)
+    assert got == want
