@@ -131,7 +131,8 @@ def win_probability_model(results: DataFrame) -> DataFrame:
     the chances of one race's runners to sum to one.
     """
     data = with_split(runner_features(results)).withColumn("label", F.col("won").cast("double"))
-    data = data.checkpoint(eager=True) if _has_shared(results) else data
+    shared_folder(results.sparkSession)
+    data = data.checkpoint(eager=True)
     model = _stages(LogisticRegression(maxIter=50, regParam=0.001)).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("p_win", vector_to_array("probability")[1])
     race = Window.partitionBy("race_id")
@@ -148,8 +149,8 @@ def finishing_position_model(results: DataFrame) -> DataFrame:
     then ordered in their race by predicted share. Returns runner_id, race_id,
     horse, split, place and predicted_place.
     """
-    data = with_split(runner_features(results))
-    data = data.checkpoint(eager=True) if _has_shared(results) else data
+    shared_folder(results.sparkSession)
+    data = with_split(runner_features(results)).checkpoint(eager=True)
     share = (F.col("place") - 1) / F.greatest(F.col("field_size") - 1, F.lit(1.0))
     train = data.where((F.col("split") == "train") & F.col("place").isNotNull()).withColumn(
         "label", F.least(share, F.lit(1.0))
@@ -162,10 +163,3 @@ def finishing_position_model(results: DataFrame) -> DataFrame:
         F.row_number().over(order).cast("long").alias("predicted_place"),
     )
 
-
-def _has_shared(df: DataFrame) -> bool:
-    try:
-        shared_folder(df.sparkSession)
-    except RuntimeError:
-        return False
-    return True

@@ -11,8 +11,10 @@ Gamma(2, 1) prior that keeps horses that never beat anyone finite:
                    choices h took part in of 1 / (total strength still running))
 
 Each iteration is two windows over races (a race has at most a few dozen
-runners) and one aggregate per horse; no pairs of runners are formed. Rating
-is the natural log of strength.
+runners) and one aggregate per horse; no pairs of runners are formed. Every
+iteration's strengths are checkpointed to the shared folder; every
+``check_every`` iterations the largest change since the last check is tested
+against the tolerance. Rating is the natural log of strength.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def plackett_luce_ratings(
     wins = stages.groupBy("horse").agg(
         F.count(F.lit(1)).alias("races"), F.sum("won").cast("long").alias("stages_won")
     )
-    strength = wins.select("horse", F.lit(1.0).alias("strength")).checkpoint(eager=True)
+    strength = previous = wins.select("horse", F.lit(1.0).alias("strength")).checkpoint(eager=True)
     order_key = F.coalesce(F.col("place"), F.col("runners"))
     from_last = Window.partitionBy("race_id").orderBy(order_key.desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -75,18 +77,19 @@ def plackett_luce_ratings(
         inverse = F.when(F.col("won") == 1, 1.0 / F.col("_left"))
         exposure = remaining.withColumn("_exposure", F.sum(inverse).over(from_first))
         exposed = exposure.groupBy("horse").agg(F.coalesce(F.sum("_exposure"), F.lit(0.0)).alias("_s"))
+        # Cut the lineage in the shared folder every step (stacked steps plan slower).
         updated = wins.join(exposed, "horse").select(
             "horse", ((1.0 + F.col("stages_won")) / (1.0 + F.col("_s"))).alias("strength")
         ).checkpoint(eager=True)
-        if step % check_every:
+        if step % check_every and step < iterations:
             strength = updated
             continue
         shift = (
-            updated.join(strength.withColumnRenamed("strength", "_old"), "horse")
+            updated.join(previous.withColumnRenamed("strength", "_old"), "horse")
             .agg(F.max(F.abs(F.log("strength") - F.log("_old"))))
             .first()[0]
         )
-        strength = updated
+        strength = previous = updated
         if shift is not None and shift < tolerance:
             break
     return wins.join(strength, "horse").select(
