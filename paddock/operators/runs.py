@@ -15,8 +15,10 @@ order with the carried run:
 * ``closed``: whether anything after the first island restarted the run;
 * ``tail``: the run left at the end when ``closed``.
 
-Range bounds come from sampling, so the segmented rows are checkpointed to
-the shared folder: reruns and lost executors see the same segments.
+Range bounds come from sampling. Within one job they are fixed in the
+shuffle, and lost map output is recomputed against the same bounds; when the
+segmented rows feed two branches of a plan they are checkpointed to the shared
+folder (``freeze``) so both branches see the same segments.
 """
 
 from __future__ import annotations
@@ -31,11 +33,15 @@ from paddock.sources.storage import shared_folder
 SEGMENT = "_segment"
 
 
-def range_segments(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def range_segments(
+    df: DataFrame, key: str, order: Sequence[str], freeze: bool = False
+) -> DataFrame:
     """Rows range-partitioned by (key, order), tagged with their ``_segment``."""
+    tagged = df.repartitionByRange(key, *order).withColumn(SEGMENT, F.spark_partition_id())
+    if not freeze:
+        return tagged
     shared_folder(df.sparkSession)
-    ranged = df.repartitionByRange(key, *order)
-    return ranged.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
+    return tagged.checkpoint(eager=True)
 
 
 def segment_summary(
@@ -84,7 +90,7 @@ def running_totals(
     sizes and sums (at most one row per key and partition) then gives every
     segment the count and sum of the segments before it.
     """
-    segments = range_segments(df, key, order)
+    segments = range_segments(df, key, order, freeze=True)
     inside = Window.partitionBy(key, SEGMENT).orderBy(*order)
     local = segments.withColumns(
         {

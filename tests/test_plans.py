@@ -44,7 +44,9 @@ def test_streaks_window_by_segment_not_by_horse(runners):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_segment" in line for line in windows)
     assert "partial_collect_list" in plan
-    assert plan.count("Exchange hashpartitioning") <= 2
+    # Collapse copies, segment by range, window per segment, fold per horse.
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") <= 3
 
 
 def test_top_k_keeps_k_rows_per_task(runners):
