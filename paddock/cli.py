@@ -22,26 +22,21 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from paddock.plans import jobs
 from paddock.sources.counts import read_counts
+from paddock.sources.lines import read_result_lines
 from paddock.sources.storage import path_exists
 
 USAGE = "usage: python -m paddock.cli <job> <input> <output>"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every text line under ``path`` as a ``line`` column."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    return text.withColumnRenamed("value", "line")
-
-
 def _run(spark: SparkSession, job: str, source: str, output: str) -> None:
     if job == "partnership-ranking":
         jobs.run_partnership_ranking(read_counts(spark, source), output)
         return
-    lines = read_lines(spark, source)
+    lines = read_result_lines(spark, source)
     if job == "partnership-wins":
         jobs.run_partnership_wins(lines, output)
     elif job == "all-reports":

@@ -6,6 +6,7 @@ from paddock.sources.lines import (
     admission_flags,
     ingest_reason,
     named_fields,
+    read_result_lines,
     result_record,
     split_lines,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "admission_flags",
     "ingest_reason",
     "named_fields",
+    "read_result_lines",
     "result_record",
     "split_lines",
     "parse_counts",

@@ -8,7 +8,7 @@ their later fields; that is kept, not repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.text import clean, field, field_count, kept_width, split_fields
@@ -35,6 +35,16 @@ ADMISSION = {
 RECORD_WIDTH = len(RESULT_FIELDS)
 
 
+def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every text line under ``path`` (recursively) as ``file_name``, ``line``.
+
+    Lines keep everything but their newline; a trailing carriage return stays
+    part of the line, as it does in the result tables.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def split_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``fields`` (every comma splits), ``n_fields`` and ``n_fields_kept``."""
     return df.withColumns(

@@ -1,12 +1,13 @@
 """Command-line jobs: argument checks, refusal to overwrite, written reports."""
 
+import os
+
 from paddock import cli
+from paddock.sources import read_result_lines
 from tests.helpers import raw_line
 
 
 def _write_lines(folder, lines):
-    import os
-
     os.makedirs(folder)
     with open(f"{folder}/results_2020.csv", "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
@@ -51,3 +52,12 @@ def test_all_reports(spark, scratch):
         "Alba\tMaxConsecutive:3 TotalWins:3 Age:3 AvgWeight:120.0 MainJockey:Ana "
         "MainTrainer:Tor AvgRating:80.0"
     ]
+
+
+def test_read_result_lines_keeps_carriage_returns(spark, scratch):
+    os.makedirs(f"{scratch}/in/2021")
+    with open(f"{scratch}/in/2021/results.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("a,b\r\n\nc,,\n")
+    got = read_result_lines(spark, f"{scratch}/in").collect()
+    assert [r.line for r in got] == ["a,b\r", "", "c,,"]
+    assert {r.file_name for r in got} == {"results.csv"}
