@@ -109,11 +109,13 @@ def runner_features(results: DataFrame) -> DataFrame:
 
 
 def with_split(features: DataFrame) -> DataFrame:
-    """Add ``split``: `test` from the hold-out cut-off day on, else `train`."""
-    cut = features.agg(F.percentile_approx("day", HOLD_OUT_QUANTILE).alias("cut"))
-    return features.join(F.broadcast(cut), how="inner").withColumn(
-        "split", F.when(F.col("day") >= F.col("cut"), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("cut")
+    """Add ``split``: `test` from the hold-out cut-off day on, else `train`.
+
+    The cut-off is one number from a distributed quantile sketch.
+    """
+    cut = features.agg(F.percentile_approx("day", HOLD_OUT_QUANTILE)).first()[0]
+    test = F.col("day") >= F.lit(cut) if cut is not None else F.lit(False)
+    return features.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def _stages(estimator) -> Pipeline:
@@ -130,9 +132,9 @@ def win_probability_model(results: DataFrame) -> DataFrame:
     Returns runner_id, race_id, horse, split, won and p_win; ``p_race`` scales
     the chances of one race's runners to sum to one.
     """
-    data = with_split(runner_features(results)).withColumn("label", F.col("won").cast("double"))
     shared_folder(results.sparkSession)
-    data = data.checkpoint(eager=True)
+    features = runner_features(results).checkpoint(eager=True)
+    data = with_split(features).withColumn("label", F.col("won").cast("double"))
     model = _stages(LogisticRegression(maxIter=50, regParam=0.001)).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("p_win", vector_to_array("probability")[1])
     race = Window.partitionBy("race_id")
@@ -150,7 +152,7 @@ def finishing_position_model(results: DataFrame) -> DataFrame:
     horse, split, place and predicted_place.
     """
     shared_folder(results.sparkSession)
-    data = with_split(runner_features(results)).checkpoint(eager=True)
+    data = with_split(runner_features(results).checkpoint(eager=True))
     share = (F.col("place") - 1) / F.greatest(F.col("field_size") - 1, F.lit(1.0))
     train = data.where((F.col("split") == "train") & F.col("place").isNotNull()).withColumn(
         "label", F.least(share, F.lit(1.0))
