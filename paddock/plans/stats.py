@@ -239,15 +239,16 @@ def favourite_win_rates(results: DataFrame) -> DataFrame:
     """How often the favourite wins, per race type.
 
     The favourites of a race are its runners with the shortest decimal odds
-    (ties all count). A race has at most a few dozen runners, so the window
-    per race is small however many races there are.
+    (ties all count). The shortest price per race is a partial aggregate, and
+    the favourites are picked with a semi-join on (race, price), so even a
+    race id shared by a huge number of rows is never gathered into one task.
     """
     odds = F.when(F.col("dec_odds").rlike(r"^[0-9]+([.][0-9]+)?$"), F.col("dec_odds").cast("double"))
     priced = results.where(F.col("race_id") != "").withColumn("_odds", odds).where(
         F.col("_odds").isNotNull()
     )
-    shortest = F.min("_odds").over(Window.partitionBy("race_id"))
-    favourites = priced.withColumn("_best", shortest).where(F.col("_odds") == F.col("_best"))
+    shortest = priced.groupBy("race_id").agg(F.min("_odds").alias("_odds"))
+    favourites = priced.join(shortest, ["race_id", "_odds"], "left_semi")
     agg = favourites.groupBy("race_type").agg(
         F.count_distinct("race_id").alias("races"),
         F.count(F.lit(1)).alias("favourites"),
