@@ -9,22 +9,14 @@ twice. The stated results do not depend on how the feed is cut into batches.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions.money import prize_clp
 from paddock.functions.text import clean, field, leading_fields, split_fields
 from paddock.operators.partnerships import partnership_combos
 from paddock.operators.ranking import top_k
-from paddock.operators.streaks import win_order
+from paddock.operators.streaks import longest_runs, win_order
 from paddock.sources.lines import (
     ANALYSIS_FIELDS,
     RECORD_WIDTH,
@@ -34,6 +26,7 @@ from paddock.sources.lines import (
     result_record,
 )
 from paddock.sources.results import RESULT_FIELDS
+from paddock.sources.storage import path_exists, shared_folder
 from paddock.streaming.tables import (
     BATCH_COLUMN,
     columns,
@@ -45,11 +38,6 @@ from paddock.streaming.tables import (
 )
 
 
-# The per-group functions below run in Python workers; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _parsed(feed: DataFrame, *keep: str) -> DataFrame:
     """Feed rows with admission flags and the eleven fields (empty when absent)."""
     split = feed.select(*keep, "line", leading_fields("line", RECORD_WIDTH).alias("fields"))
@@ -287,70 +275,58 @@ def run_dedup_lines(spark: SparkSession, source: str, out: str, max_files: int |
     )
 
 
-STREAK_STATUS_SCHEMA = columns(
-    "horse STRING, max_consecutive BIGINT, total_wins BIGINT, alert BOOLEAN"
-)
-
+STREAK_STATUS_SCHEMA = columns("horse STRING, max_consecutive BIGINT, total_wins BIGINT")
 
-def longest_run(dates: list[str], copies: list[int]) -> int:
-    """Longest run over wins already in win order (``copies`` identical wins each)."""
-    best = run = 0
-    previous = None
-    for date, n in zip(dates, copies):
-        run = 1 if previous is not None and date == previous else run + 1
-        best = max(best, run)
-        if n > 1:
-            run = 1
-        previous = date
-    return best
-
-
-def _watch_streaks(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a horse's new wins into its state and report its longest run."""
-    (horse,) = key
-    wins: dict[str, int] = {}
-    alerted = False
-    if state.exists:
-        stored, alerted = state.get
-        wins = json.loads(stored)
-    for batch in batches:
-        for order, date in zip(batch["win_order"], batch["race_date"]):
-            slot = json.dumps([order, date])
-            wins[slot] = wins.get(slot, 0) + 1
-    ordered = sorted((json.loads(slot), n) for slot, n in wins.items())
-    best = longest_run([d for (_, d), _ in ordered], [n for _, n in ordered])
-    alert = best >= 3 and not alerted
-    state.update((json.dumps(wins), alerted or alert))
-    yield pd.DataFrame(
-        {"horse": [horse], "max_consecutive": [best], "total_wins": [sum(wins.values())], "alert": [alert]}
-    )
+# Win history buckets: a batch reads back only the buckets of the horses it touched.
+HISTORY_BUCKETS = 64
 
 
 def streak_watch_stream(feed: DataFrame) -> DataFrame:
-    """Per horse, after every batch that brings it a win: longest run and wins."""
+    """Admitted winning deliveries with a horse: horse, race_date, win_order."""
     wins = _parsed(feed).where(
         F.col("for_partnerships") & (F.col("pos") == "1") & (F.col("horse") != "")
     )
-    return wins.select("horse", "race_date", win_order().alias("win_order")).groupBy(
-        "horse"
-    ).applyInPandasWithState(
-        _watch_streaks,
-        outputStructType=STREAK_STATUS_SCHEMA,
-        stateStructType="wins STRING, alerted BOOLEAN",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return wins.select("horse", "race_date", win_order().alias("win_order"))
 
 
-def _streak_writer(out: str):
-    status = keyed_table_writer(f"{out}/table")
+def _latest_before(spark: SparkSession, path: str, batch_id: int, horses: DataFrame) -> DataFrame:
+    """Newest status row of the given horses written by batches before ``batch_id``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "horse string, _before bigint")
+    rows = spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+    rows = rows.join(horses, "horse", "left_semi")
+    return rows.groupBy("horse").agg(F.max_by("max_consecutive", BATCH_COLUMN).alias("_before"))
 
+
+def _streak_writer(out: str, min_streak: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        status(batch.drop("alert"), batch_id)
-        alerts = batch.where("alert").select("horse", "max_consecutive", "total_wins")
-        alerts.write.mode("overwrite").parquet(f"{out}/alerts/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("horse"), F.lit(HISTORY_BUCKETS)).alias("bucket")
+        fresh = batch.select("horse", "race_date", "win_order", bucket)
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out}/wins/{BATCH_COLUMN}={batch_id}"
+        )
+        landed = spark.read.parquet(f"{out}/wins/{BATCH_COLUMN}={batch_id}")
+        buckets = [r.bucket for r in landed.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        touched = landed.select("horse").distinct()
+        history = (
+            spark.read.parquet(f"{out}/wins")
+            .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(buckets))
+            .join(touched, "horse", "left_semi")
+        )
+        status = longest_runs(history).select("horse", "max_consecutive", "total_wins")
+        status = status.checkpoint(eager=True)
+        before = _latest_before(spark, f"{out}/table", batch_id, touched)
+        alerts = status.join(before, "horse", "left").where(
+            (F.col("max_consecutive") >= min_streak)
+            & (F.col("_before").isNull() | (F.col("_before") < min_streak))
+        )
+        status.write.mode("overwrite").parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+        alerts.drop("_before").write.mode("overwrite").parquet(
+            f"{out}/alerts/{BATCH_COLUMN}={batch_id}"
+        )
 
     return write
 
@@ -358,10 +334,19 @@ def _streak_writer(out: str):
 def run_streak_watch(
     spark: SparkSession, source: str, out: str, max_files: int | None = None, min_streak: int = 3
 ) -> DataFrame:
-    """Keep every horse's run status current; alerts land in ``<out>/alerts``."""
-    _start(streak_watch_stream(feed_stream(spark, source, max_files)), out, "update", _streak_writer(out))
-    schema = columns("horse STRING, max_consecutive BIGINT, total_wins BIGINT")
-    status = read_keyed_table(spark, f"{out}/table", ["horse"], schema)
+    """Keep every horse's run status current; alerts land in ``<out>/alerts``.
+
+    Every batch appends its wins to a history table bucketed by horse, then
+    recomputes the runs of the horses it touched from their whole history,
+    so a late win can fall inside a run. Runs are computed by the segmented
+    run operator in the JVM: a horse with a huge history is split over many
+    tasks. Writes go to folders named by batch id, so a replayed batch
+    replaces its own output; history reads stop at the batch's own id.
+    """
+    shared_folder(spark)
+    _start(streak_watch_stream(feed_stream(spark, source, max_files)), out, "append",
+           _streak_writer(out, min_streak))
+    status = read_keyed_table(spark, f"{out}/table", ["horse"], STREAK_STATUS_SCHEMA)
     return status.where(F.col("max_consecutive") >= min_streak)
 
 

@@ -82,8 +82,3 @@ def test_windowed_wins_close_hours(spark, feed_table, scratch):
     assert hours
     assert all(r.wins >= 1 and (r.hour_end - r.hour_start).total_seconds() == 3600 for r in hours)
 
-
-def test_longest_run_helper():
-    assert feed.longest_run(["a", "b", "b", "c"], [1, 1, 1, 1]) == 2
-    assert feed.longest_run(["a", "b", "c"], [2, 1, 1]) == 3
-    assert feed.longest_run(["a"], [3]) == 1
