@@ -317,13 +317,13 @@ def _streak_writer(out: str, min_streak: int):
             .join(touched, "horse", "left_semi")
         )
         status = longest_runs(history).select("horse", "max_consecutive", "total_wins")
-        status = status.checkpoint(eager=True)
+        status.write.mode("overwrite").parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+        status = spark.read.parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
         before = _latest_before(spark, f"{out}/table", batch_id, touched)
         alerts = status.join(before, "horse", "left").where(
             (F.col("max_consecutive") >= min_streak)
             & (F.col("_before").isNull() | (F.col("_before") < min_streak))
         )
-        status.write.mode("overwrite").parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
         alerts.drop("_before").write.mode("overwrite").parquet(
             f"{out}/alerts/{BATCH_COLUMN}={batch_id}"
         )
