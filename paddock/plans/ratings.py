@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.runs import SEGMENT, range_segments
 from paddock.sources.storage import shared_folder
 
 
@@ -48,8 +49,42 @@ def race_orders(results: DataFrame) -> DataFrame:
     ).where((F.col("runners") >= 2) & (F.col("placed") >= 1))
 
 
+# Races up to this many runners are numbered with one window each; a larger
+# race (say a placeholder id shared by many races) is cut into segments.
+RACE_WINDOW_LIMIT = 100_000
+
+
+def _prefix_within_race(rows: DataFrame, value: str, out: str, order: list) -> DataFrame:
+    """Add ``out``: running sum of ``value`` in race order, and ``_race_total``.
+
+    Races are range segments (see ``range_segments``); each segment sums its
+    own rows, and a table of segment sums (one row per race and partition)
+    gives every segment the sum of the segments before it.
+    """
+    inside = Window.partitionBy("race_id", SEGMENT).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = rows.withColumn("_local", F.sum(value).over(inside))
+    before = Window.partitionBy("race_id").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("race_id", SEGMENT).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("_seg"))
+    offsets = sums.select(
+        "race_id",
+        SEGMENT,
+        F.coalesce(F.sum("_seg").over(before), F.lit(0.0)).alias("_offset"),
+        F.sum("_seg").over(Window.partitionBy("race_id")).alias("_race_total"),
+    )
+    joined = local.join(offsets, ["race_id", SEGMENT])
+    return joined.withColumn(out, F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0.0))).drop(
+        "_local", "_offset"
+    )
+
+
 def plackett_luce_ratings(
-    results: DataFrame, iterations: int = 20, tolerance: float = 1e-4, check_every: int = 5
+    results: DataFrame,
+    iterations: int = 20,
+    tolerance: float = 1e-4,
+    check_every: int = 5,
+    race_window_limit: int = RACE_WINDOW_LIMIT,
 ) -> DataFrame:
     """Per horse: ``rating`` (log strength), ``races`` and ``stages_won``."""
     shared_folder(results.sparkSession)
@@ -64,6 +99,12 @@ def plackett_luce_ratings(
     )
     strength = previous = wins.select("horse", F.lit(1.0).alias("strength")).checkpoint(eager=True)
     order_key = F.coalesce(F.col("place"), F.col("runners"))
+    largest = orders.agg(F.max("runners")).first()[0] or 0
+    segmented = largest > race_window_limit
+    if segmented:
+        stages = range_segments(
+            stages.withColumn("_order", order_key), "race_id", ["_order", "horse"], freeze=True
+        )
     from_last = Window.partitionBy("race_id").orderBy(order_key.desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -72,10 +113,20 @@ def plackett_luce_ratings(
     )
     for step in range(1, iterations + 1):
         joined = stages.join(strength, "horse")
-        # Strength still running when this runner is chosen: it and all after it.
-        remaining = joined.withColumn("_left", F.sum("strength").over(from_last))
         inverse = F.when(F.col("won") == 1, 1.0 / F.col("_left"))
-        exposure = remaining.withColumn("_exposure", F.sum(inverse).over(from_first))
+        if segmented:
+            order = ["_order", "horse"]
+            summed = _prefix_within_race(joined, "strength", "_upto", order)
+            # Strength still running when this runner is chosen: it and all after it.
+            remaining = summed.withColumn(
+                "_left", F.col("_race_total") - F.col("_upto") + F.col("strength")
+            ).drop("_race_total")
+            exposure = _prefix_within_race(
+                remaining.withColumn("_inverse", inverse), "_inverse", "_exposure", order
+            )
+        else:
+            remaining = joined.withColumn("_left", F.sum("strength").over(from_last))
+            exposure = remaining.withColumn("_exposure", F.sum(inverse).over(from_first))
         exposed = exposure.groupBy("horse").agg(F.coalesce(F.sum("_exposure"), F.lit(0.0)).alias("_s"))
         # Cut the lineage in the shared folder every step (stacked steps plan slower).
         updated = wins.join(exposed, "horse").select(

@@ -118,3 +118,36 @@ def test_finishing_order_correlates_on_held_out_races(runners):
         if sx and sy:
             cors.append(sum((x - mx) * (y - my) for x, y in pairs) / (sx * sy))
     assert sum(cors) / len(cors) > 0.2
+
+
+def test_segmented_races_match_brute_force(spark):
+    rows = [("2020-01-01", race, pos, horse, "", "", "", "", "", "", "") for race, horse, pos in RACES]
+    got = ratings.plackett_luce_ratings(named(spark, rows), iterations=12, tolerance=0.0, race_window_limit=2)
+    want = brute_force(RACES, 12)
+    got = {r.horse: r.rating for r in got.collect()}
+    for horse, rating in want.items():
+        assert got[horse] == pytest.approx(rating, abs=1e-9)
+
+
+def test_one_huge_race_split_over_tasks(spark):
+    # Invented field: one race id shared by 300 runners, plus small races.
+    import random
+
+    rng = random.Random(5)
+    races = [("big", f"H{i}", str(p) if p <= 250 else "PU") for i, p in
+             enumerate(rng.sample(range(1, 301), 300))]
+    races += [(f"s{j}", f"H{rng.randrange(300)}", str(k + 1)) for j in range(40) for k in range(3)]
+    races = [r for i, r in enumerate(races) if (r[0], r[1]) not in {(x[0], x[1]) for x in races[:i]}]
+    rows = [("2020-01-01", race, pos, horse, "", "", "", "", "", "", "") for race, horse, pos in races]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = ratings.plackett_luce_ratings(named(spark, rows), iterations=6, tolerance=0.0, race_window_limit=50)
+        got = {r.horse: r.rating for r in got.collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = brute_force(races, 6)
+    assert set(got) == set(want)
+    for horse, rating in want.items():
+        assert got[horse] == pytest.approx(rating, abs=1e-9)
