@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.text import decimal_value
 from paddock.operators.partnerships import is_win
+from paddock.operators.runs import number_within
 from paddock.sources.storage import shared_folder
 
 FEATURES = [
@@ -137,10 +138,10 @@ def win_probability_model(results: DataFrame) -> DataFrame:
     data = with_split(features).withColumn("label", F.col("won").cast("double"))
     model = _stages(LogisticRegression(maxIter=50, regParam=0.001)).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("p_win", vector_to_array("probability")[1])
-    race = Window.partitionBy("race_id")
-    return scored.select(
+    per_race = scored.groupBy("race_id").agg(F.sum("p_win").alias("_race_p"))
+    return scored.join(per_race, "race_id").select(
         "runner_id", "race_id", "horse", "split", "won", "p_win",
-        (F.col("p_win") / F.sum("p_win").over(race)).alias("p_race"),
+        (F.col("p_win") / F.col("_race_p")).alias("p_race"),
     )
 
 
@@ -158,10 +159,7 @@ def finishing_position_model(results: DataFrame) -> DataFrame:
         "label", F.least(share, F.lit(1.0))
     )
     model = _stages(LinearRegression(maxIter=50, regParam=0.001)).fit(train)
-    scored = model.transform(data)
-    order = Window.partitionBy("race_id").orderBy(F.col("prediction").asc(), "runner_id")
-    return scored.select(
-        "runner_id", "race_id", "horse", "split", "place",
-        F.row_number().over(order).cast("long").alias("predicted_place"),
-    )
+    scored = model.transform(data).select("runner_id", "race_id", "horse", "split", "place", "prediction")
+    ordered = number_within(scored, "race_id", ["prediction", "runner_id"], "predicted_place")
+    return ordered.select("runner_id", "race_id", "horse", "split", "place", "predicted_place")
 

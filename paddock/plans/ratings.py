@@ -22,36 +22,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.runs import SEGMENT, range_segments
+from paddock.operators.runs import GROUP_WINDOW_LIMIT, SEGMENT, number_within, range_segments
 from paddock.sources.storage import shared_folder
 
 
-def race_orders(results: DataFrame) -> DataFrame:
+def race_orders(results: DataFrame, race_window_limit: int = GROUP_WINDOW_LIMIT) -> DataFrame:
     """One row per (race, horse): ``place`` (finish order, NULL when unplaced).
 
     Repeated rows of a runner collapse to its best place. Placed runners are
     numbered 1..m by finishing position (ties by name); ``runners`` is the
-    field size and ``placed`` the number of placed runners.
+    field size and ``placed`` the number of placed runners, both aggregated
+    per race and joined back.
     """
     rows = results.where((F.col("race_id") != "") & (F.col("horse") != ""))
     position = F.regexp_extract("pos", r"^[0-9]+", 0)
     per_runner = rows.groupBy("race_id", "horse").agg(
         F.min(F.when(position != "", position.cast("int"))).alias("_pos")
     )
-    race = Window.partitionBy("race_id")
-    ordered = Window.partitionBy("race_id").orderBy(F.col("_pos").asc_nulls_last(), "horse")
-    return per_runner.select(
-        "race_id",
-        "horse",
-        F.when(F.col("_pos").isNotNull(), F.row_number().over(ordered)).alias("place"),
-        F.count(F.lit(1)).over(race).alias("runners"),
-        F.count("_pos").over(race).alias("placed"),
+    sizes = per_runner.groupBy("race_id").agg(
+        F.count(F.lit(1)).alias("runners"), F.count("_pos").alias("placed")
     ).where((F.col("runners") >= 2) & (F.col("placed") >= 1))
+    placed = number_within(
+        per_runner.where(F.col("_pos").isNotNull()), "race_id", ["_pos", "horse"], "place",
+        race_window_limit,
+    )
+    unplaced = per_runner.where(F.col("_pos").isNull()).withColumn("place", F.lit(None).cast("long"))
+    return (
+        placed.unionByName(unplaced)
+        .join(sizes, "race_id")
+        .select("race_id", "horse", "place", "runners", "placed")
+    )
 
 
 # Races up to this many runners are numbered with one window each; a larger
 # race (say a placeholder id shared by many races) is cut into segments.
-RACE_WINDOW_LIMIT = 100_000
+RACE_WINDOW_LIMIT = GROUP_WINDOW_LIMIT
 
 
 def _prefix_within_race(rows: DataFrame, value: str, out: str, order: list) -> DataFrame:
@@ -88,7 +93,7 @@ def plackett_luce_ratings(
 ) -> DataFrame:
     """Per horse: ``rating`` (log strength), ``races`` and ``stages_won``."""
     shared_folder(results.sparkSession)
-    orders = race_orders(results).checkpoint(eager=True)
+    orders = race_orders(results, race_window_limit).checkpoint(eager=True)
     # A choice (stage) is real when at least two runners are still in it.
     stages = orders.withColumn(
         "won",
