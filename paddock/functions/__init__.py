@@ -5,7 +5,9 @@ from paddock.functions.text import (
     clean,
     decimal_value,
     field,
+    field_count,
     kept_width,
+    leading_fields,
     split_fields,
     value,
 )
@@ -21,7 +23,9 @@ __all__ = [
     "clean",
     "decimal_value",
     "field",
+    "field_count",
     "kept_width",
+    "leading_fields",
     "split_fields",
     "value",
     "EUR_TO_CLP",

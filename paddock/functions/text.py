@@ -32,12 +32,6 @@ def value(c: Column | str) -> Column:
     return F.coalesce(clean(c), F.lit(""))
 
 
-def empty_to_null(c: Column | str) -> Column:
-    """The empty string as NULL."""
-    c = _col(c)
-    return F.when(c != "", c)
-
-
 def split_fields(line: Column | str) -> Column:
     """Split at every comma, quotes meaning nothing, keeping trailing empties."""
     return F.split(_col(line), ",", -1)

@@ -50,12 +50,6 @@ def classify_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     return empty_as_null(split.select(*keep, ingest_reason().alias("reason"), *result_record()))
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines as a named results table keyed by ``line_id``."""
-    classified = classify_lines(lines, ["line_id"])
-    return classified.where(F.col("reason").isNull()).select("line_id", *RESULT_FIELDS)
-
-
 def ingest_result_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted lines to a named table and rejected ones to a quarantine.
 
