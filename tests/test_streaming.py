@@ -82,3 +82,21 @@ def test_windowed_wins_close_hours(spark, feed_table, scratch):
     assert hours
     assert all(r.wins >= 1 and (r.hour_end - r.hour_start).total_seconds() == 3600 for r in hours)
 
+
+
+@pytest.mark.parametrize("name", ["feed_partnership_wins", "feed_dedup_lines", "feed_streak_watch", "feed_ingest_named"])
+def test_replayed_batch_counts_once(spark, feed_table, duck, scratch, name):
+    """A crash after a batch wrote its output but before it committed makes
+    the restarted query run that batch again; the output must not change."""
+    source, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(feed_table, source, 0, PARTS)
+    RUNS[name](spark, source, out, max_files=1)
+    commits = f"{out}/_checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    got = RUNS[name](spark, source, out, max_files=1)
+    assert last in {int(n) for n in os.listdir(commits) if n.isdigit()}
+    want = duck.execute(reference_sql.BY_NAME[name]).fetchall()
+    assert rows_of(got.collect()) == rows_of(want)
