@@ -105,15 +105,50 @@ def earnings_stream(feed: DataFrame) -> DataFrame:
 EARNINGS_SCHEMA = columns("horse STRING, earnings_clp BIGINT")
 
 
+TOP_EARNERS_SCHEMA = columns("rank BIGINT, horse STRING, earnings_clp BIGINT")
+
+
+def _top_earners_writer(out: str, k: int):
+    """Write each batch's updated totals, then the new top k.
+
+    Totals only grow (a prize is never negative), so a horse can enter the
+    top k only in a batch that updated it: the new top k is the best k of
+    the previous top k and this batch's updated totals, ten rows and the
+    batch's own, never the whole table.
+    """
+    totals = keyed_table_writer(f"{out}/table")
+    order = [F.col("earnings_clp").desc(), F.col("horse").asc()]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals(batch, batch_id)
+        updated = spark.read.parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+        top_path = f"{out}/top"
+        if path_exists(spark, top_path):
+            earlier = spark.read.parquet(top_path).where(F.col(BATCH_COLUMN) < batch_id)
+            latest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
+            previous = earlier.where(F.col(BATCH_COLUMN) == latest).select("horse", "earnings_clp")
+            previous = previous.join(updated, "horse", "left_anti")
+            candidates = updated.select("horse", "earnings_clp").unionByName(previous)
+        else:
+            candidates = updated.select("horse", "earnings_clp")
+        best = top_k(candidates, order, k).select("rank", "horse", "earnings_clp")
+        best.write.mode("overwrite").parquet(f"{top_path}/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
 def run_top_earning_horses(
     spark: SparkSession, source: str, out: str, max_files: int | None = None, k: int = 10
 ) -> DataFrame:
-    """Keep pesos per horse current; returns the k best (rank, horse, earnings_clp)."""
+    """Keep pesos per horse and the k best current; returns rank, horse, earnings_clp."""
     _start(earnings_stream(feed_stream(spark, source, max_files)), out, "update",
-           keyed_table_writer(f"{out}/table"))
-    totals = read_keyed_table(spark, f"{out}/table", ["horse"], EARNINGS_SCHEMA)
-    order = [F.col("earnings_clp").desc(), F.col("horse").asc()]
-    return top_k(totals, order, k).select("rank", "horse", "earnings_clp")
+           _top_earners_writer(out, k))
+    if not path_exists(spark, f"{out}/top"):
+        return spark.createDataFrame([], TOP_EARNERS_SCHEMA)
+    tops = spark.read.parquet(f"{out}/top")
+    latest = tops.agg(F.max(BATCH_COLUMN)).first()[0]
+    return tops.where(F.col(BATCH_COLUMN) == latest).select("rank", "horse", "earnings_clp")
 
 
 def _race_day(text):

@@ -84,7 +84,10 @@ def test_windowed_wins_close_hours(spark, feed_table, scratch):
 
 
 
-@pytest.mark.parametrize("name", ["feed_partnership_wins", "feed_dedup_lines", "feed_streak_watch", "feed_ingest_named"])
+@pytest.mark.parametrize(
+    "name",
+    ["feed_partnership_wins", "feed_dedup_lines", "feed_streak_watch", "feed_ingest_named", "feed_top_earning_horses"],
+)
 def test_replayed_batch_counts_once(spark, feed_table, duck, scratch, name):
     """A crash after a batch wrote its output but before it committed makes
     the restarted query run that batch again; the output must not change."""
