@@ -4,6 +4,8 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paddock.operators.runs import SEGMENT, range_segments
@@ -154,3 +156,24 @@ def test_numbering_paths_agree(spark):
     assert by_window == by_segments
     big = sorted((r for r in rows if r[0] == "big"), key=lambda r: (-r[1], r[2]))
     assert [by_window[r[2]] for r in big] == list(range(1, len(big) + 1))
+
+
+# Invented win histories: per horse, a list of (day offset, copies).
+histories = st.dictionaries(
+    st.sampled_from(["H", "I", "J"]),
+    st.lists(st.tuples(st.integers(0, 40), st.integers(1, 3)), min_size=1, max_size=60),
+    min_size=1,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(histories)
+def test_segmented_runs_match_brute_force(spark, history):
+    rows = []
+    for horse, wins in history.items():
+        for n, (day, copies) in enumerate(wins):
+            d = (date(2015, 1, 1) + timedelta(days=day)).isoformat()
+            rows += [(d, f"r{n % 5}", "1", horse, "4", "130", "Ana", "Tor", "", "70", "Oak")] * copies
+    got = {r.horse: (r.total_wins, r.max_consecutive)
+           for r in results.longest_win_streak(named(spark, rows)).collect()}
+    assert got == brute_dates(rows)
