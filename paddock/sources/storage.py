@@ -1,24 +1,33 @@
 """Shared folders for intermediate tables and job outputs.
 
 Jobs that write intermediate results place them under the folder the cluster
-names in ``spark.checkpoint.dir``, which every executor can reach. Nothing is
-written to a machine-local temporary folder.
+names in ``spark.checkpoint.dir``, which every executor can reach. Only a session
+that runs in one process (a ``local`` master) may do without that setting.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    Where none is configured, a local session gets a new temporary folder and a
+    cluster session raises: its executors share no such folder.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
