@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import benchmark_hits
 from paddock.llm.exact_duplicates import exact_duplicates
+from paddock.llm.main_text import main_text
 from paddock.llm.mixing import mix_sources
+from paddock.llm.personal_data import BASE_KINDS, personal_data, span_list
 from paddock.llm.token_counts import token_counts
 
 
@@ -48,3 +51,24 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of all documents with its text."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, counted by kind and listed by position."""
+    found = personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["place"] < len(BASE_KINDS))
+    spans = found.select("doc_id", "spans", base.alias("base"))
+    counts = [
+        F.expr(f"cast(size(filter(base, s -> s.kind = '{kind.name}')) as bigint)").alias(f"n_{kind.name}")
+        for kind in BASE_KINDS
+    ]
+    return spans.select(
+        "doc_id", *counts,
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without what stands around it."""
+    return main_text(_table(spark, folder, "pages"))
