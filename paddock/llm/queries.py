@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import benchmark_hits
 from paddock.llm.exact_duplicates import exact_duplicates
+from paddock.llm.language_id import identify_languages, learn_languages
 from paddock.llm.main_text import main_text
 from paddock.llm.mixing import mix_sources
 from paddock.llm.personal_data import BASE_KINDS, personal_data, span_list
+from paddock.llm.quality import quality_scores
 from paddock.llm.token_counts import token_counts
 
 
@@ -72,3 +74,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page, without what stands around it."""
     return main_text(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    labelled = documents.where(F.coalesce(fold != 1, F.lit(True)))
+    model = learn_languages(labelled)
+    texts = documents.select("doc_id", "text", F.coalesce(fold == 1, F.lit(False)).alias("held_out"))
+    return identify_languages(texts, model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of the labels is held out from learning."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "text"
+    )
+    labels = _table(spark, folder, "labels").where(fold != 0)
+    return quality_scores(documents, labels.select("doc_id", F.col("quality").alias("label")))
