@@ -18,6 +18,7 @@ from paddock.llm.exact_duplicates import exact_duplicates
 from paddock.llm.language_id import identify_languages, learn_languages
 from paddock.llm.main_text import main_text
 from paddock.llm.mixing import mix_sources
+from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.personal_data import BASE_KINDS, personal_data, span_list
 from paddock.llm.quality import quality_scores
 from paddock.llm.token_counts import token_counts
@@ -94,3 +95,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
     labels = _table(spark, folder, "labels").where(fold != 0)
     return quality_scores(documents, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates: three-word shingles, 85% in common."""
+    return near_duplicates(_table(spark, folder, "documents"), width=3, share=85)
