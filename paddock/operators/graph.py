@@ -1,12 +1,13 @@
-"""Connected components of an edge table, as repeated joins and aggregates.
-
-Every vertex starts labelled with the smaller of itself and its neighbours.
-Each round takes the smallest label among a vertex's neighbours, then jumps
-one pointer (a vertex adopts its label's label). Labels only shrink and stay
-inside the component, so at the fixed point every vertex carries the
-smallest vertex of its component. Each round is checkpointed to the shared
-folder, which cuts the lineage and survives executor loss; only the count of
-changed labels reaches the driver.
+"""Connected components of an undirected graph.
+
+Every vertex starts with its own name as label. In each round it takes the
+smallest label of itself and its neighbours, and then the label that this label
+has by now (pointer jumping), so a long chain settles in few rounds. Labels only
+ever get smaller, so the rounds end by themselves.
+
+A hub, or the label of a component that holds nearly all vertices, is one key
+with very many rows. Joins on such keys are salted: the side with one row per
+key is repeated a few times and the other side is dealt over the repeats.
 """
 
 from __future__ import annotations
@@ -16,48 +17,51 @@ from pyspark.sql import functions as F
 
 from paddock.sources.storage import shared_folder
 
+SALTS = 16
+
+
+def join_unique(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
+    """``rows`` inner-joined with a table that has one row per ``key``, hot keys dealt out."""
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    repeated = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
-) -> DataFrame:
-    """Per vertex with an edge: ``component`` (its smallest vertex) and ``size``."""
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every vertex of ``edges`` (src, dst): vertex, component, size.
+
+    A component is named by its smallest vertex. Self-loops and repeated edges
+    are allowed; an empty table gives an empty result. Labels are checkpointed
+    in the shared folder after every round.
+    """
     shared_folder(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
-    adjacency = (
-        pairs.unionByName(pairs.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        .where(F.col("v") != F.col("u"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    vertices = pairs.select(F.col("v")).unionByName(pairs.select(F.col("u").alias("v"))).distinct()
-    labels = (
-        vertices.join(adjacency, "v", "left")
-        .groupBy("v")
-        .agg(F.least(F.min("v"), F.coalesce(F.min("u"), F.min("v"))).alias("label"))
-        .checkpoint(eager=True)
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("src").alias("v"), F.col("dst").alias("n")),
+            F.struct(F.col("dst").alias("v"), F.col("src").alias("n")),
+        )
     )
-    for _ in range(max_rounds):
-        neighbour = adjacency.join(
-            labels.select(F.col("v").alias("u"), F.col("label").alias("nl")), "u"
-        ).groupBy("v").agg(F.min("nl").alias("nl"))
-        stepped = labels.join(neighbour, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label")
+    both = edges.select(ends.alias("e")).select("e.v", "e.n").distinct().checkpoint()
+    labels = both.groupBy("v").agg(F.min("n").alias("n")).select("v", F.least("v", "n").alias("label"))
+    labels = labels.checkpoint()
+    while True:
+        near = join_unique(both, labels.select(F.col("v").alias("n"), "label"), "n")
+        lower = (
+            near.select("v", "label").unionByName(labels)
+            .groupBy("v").agg(F.min("label").alias("label"))
         )
-        jumped = stepped.join(
-            stepped.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.select("v", F.col("label").alias("old")), "v")
-            .where(F.col("label") != F.col("old"))
-            .count()
+        named = lower.select(F.col("v").alias("label"), F.col("label").alias("root"))
+        used = lower.select("label").distinct()
+        jumped = join_unique(lower, named.join(used, "label"), "label").select(
+            "v", F.least("label", "root").alias("label")
         )
-        labels = jumped
-        if changed == 0:
+        settled = labels.withColumnRenamed("label", "old")
+        jumped = jumped.join(settled, "v").checkpoint()
+        changed = not jumped.where("label != old").isEmpty()
+        labels = jumped.select("v", "label")
+        if not changed:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
+    return join_unique(labels, sizes, "label").select(
         F.col("v").alias("vertex"), F.col("label").alias("component"), "size"
     )
