@@ -21,6 +21,7 @@ from paddock.llm.mixing import mix_sources
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.personal_data import BASE_KINDS, personal_data, span_list
 from paddock.llm.quality import quality_scores
+from paddock.llm.repeated_text import remove_repeated
 from paddock.llm.token_counts import token_counts
 
 
@@ -100,3 +101,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates: three-word shingles, 85% in common."""
     return near_duplicates(_table(spark, folder, "documents"), width=3, share=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    return remove_repeated(_table(spark, folder, "documents")).drop("kept")
