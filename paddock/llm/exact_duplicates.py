@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import as_bytes, text_slices
+from paddock.llm.selection import row_key
 from paddock.sources.storage import new_folder
 
 FINGERPRINT_BITS = 40
@@ -98,12 +99,16 @@ def _fingerprinter(owners: int):
                     pa.array(normal, pa.binary()),
                     pa.array([d.hexdigest() for d in digests], pa.string()),
                     rows["row"],
-                    pa.array([rows["row"][0].as_py()] * n, pa.int64()),
+                    rows["place"],
+                    pa.array([rows["place"][0].as_py()] * n, pa.int64()),
                     pa.array(owner[inverse], pa.int32()),
                     pa.array(inverse - bounds[owner[inverse]], pa.int32()),
                     pa.array([messages] + [None] * (n - 1), _MESSAGES),
                 ],
-                ["doc_id", "n_chars", "normal", "text_sha256", "row", "block", "owner", "slot", "sent"],
+                [
+                    "doc_id", "n_chars", "normal", "text_sha256", "row", "place", "block", "owner",
+                    "slot", "sent",
+                ],
             )
 
     return fingerprint
@@ -150,8 +155,8 @@ def exact_duplicates(documents: DataFrame, owners: int | None = None) -> DataFra
     Texts are equal when the same characters are left after deleting blanks
     (space and U+0009 to U+000D); null counts as empty. The longest original
     text stays, then the smallest doc_id (null last), then any one row of fully
-    equal rows. Returns doc_id, keep_id, group_size, kept and text_sha256 (of
-    the text without blanks).
+    equal rows. Returns doc_id, keep_id, group_size, kept, text_sha256 (of the
+    text without blanks) and row (the key of ``selection.row_key``).
 
     ``owners`` is the number of value ranges that fingerprints are dealt to;
     by default the session's number of shuffle partitions. Normalised texts are
@@ -163,11 +168,12 @@ def exact_duplicates(documents: DataFrame, owners: int | None = None) -> DataFra
     kind = documents.schema["doc_id"].dataType.simpleString()
     staged_at = new_folder(spark, "fingerprints")
     documents.select(
-        "doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
+        "doc_id", F.col("text").cast("string").alias("text"),
+        F.monotonically_increasing_id().alias("place"), row_key().alias("row"),
     ).mapInArrow(
         _fingerprinter(owners),
         f"doc_id {kind}, n_chars bigint, normal binary, text_sha256 string, row bigint, "
-        f"block bigint, owner int, slot int, sent {_MESSAGES_SQL}",
+        f"place bigint, block bigint, owner int, slot int, sent {_MESSAGES_SQL}",
     ).write.parquet(staged_at)
     staged = spark.read.parquet(staged_at)
 
@@ -185,23 +191,23 @@ def exact_duplicates(documents: DataFrame, owners: int | None = None) -> DataFra
     byte = F.conv(F.hex(F.expr("substring(bitmap, 1 + slot div 8, 1)")), 16, 10).cast("int")
     suspected = F.coalesce(F.expr("bitmap is not null") & F.getbit(byte, 7 - F.col("slot") % 8).eqNullSafe(1), F.lit(False))
     marked = staged.drop("sent").join(answers, ["block", "owner"], "left").withColumn("suspected", suspected)
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")))
+    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("place")))
     groups = (
         marked.where("suspected")
         .groupBy("text_sha256", "normal")
         .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-        .select("text_sha256", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size")
+        .select("text_sha256", F.col("best.doc_id").alias("keep_id"), F.col("best.place").alias("keep_place"), "group_size")
     )
-    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "row"]
     repeated = (
         marked.where("suspected")
-        .select("doc_id", "row", "text_sha256")
+        .select("doc_id", "row", "place", "text_sha256")
         .join(groups, "text_sha256")
-        .withColumn("kept", F.col("row") == F.col("keep_row"))
+        .withColumn("kept", F.col("place") == F.col("keep_place"))
         .select(columns)
     )
     single = marked.where("not suspected").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "text_sha256",
+        F.lit(True).alias("kept"), "text_sha256", "row",
     )
     return single.unionByName(repeated)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import as_bytes, text_slices
+from paddock.llm.selection import row_key
 from paddock.operators.graph import connected_components, join_unique
 from paddock.sources.storage import shared_folder
 
@@ -189,8 +190,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
 
     Documents are linked when their sets of ``width``-word shingles have a
     similarity of at least ``share`` percent; groups are what links connect.
-    Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
-    and kept (whether the row is that document).
+    Returns doc_id, n_shingles, component_id (the smallest doc_id of the group),
+    kept (whether the row is that document) and row (the key of
+    ``selection.row_key``).
 
     Null and empty texts have no shingles and are linked with nothing. Rows with
     equal doc_id count as one document. A row without a doc_id is kept unless
@@ -199,7 +201,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     shared_folder(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-        F.xxhash64("doc_id", "text").alias("row"),
+        row_key().alias("row"),
     )
     described = texts.mapInArrow(
         _describe(width),
@@ -248,7 +250,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     )
     alone = described.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     grouped = described.where("n_shingles > 0").join(named, "digest", "left")
-    columns = ["doc_id", "n_shingles", "component_id"]
+    columns = ["doc_id", "n_shingles", "component_id", "row"]
     result = grouped.select(columns).unionByName(alone.select(columns))
     return result.withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())

@@ -54,7 +54,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of all documents with its text."""
-    return exact_duplicates(_table(spark, folder, "documents"))
+    return exact_duplicates(_table(spark, folder, "documents")).drop("row")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates: three-word shingles, 85% in common."""
-    return near_duplicates(_table(spark, folder, "documents"), width=3, share=85)
+    return near_duplicates(_table(spark, folder, "documents"), width=3, share=85).drop("row")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

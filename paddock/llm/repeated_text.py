@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import as_bytes, text_slices
+from paddock.llm.selection import row_key
 from paddock.sources.storage import new_folder, shared_folder
 
 ANCHOR = 16
@@ -410,7 +411,7 @@ def remove_repeated(documents: DataFrame, length: int = 100) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-        F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("string").alias("text"),
+        row_key().alias("row"), F.col("text").cast("string").alias("text"),
     )
     marks = (
         texts.select("id", "row", "text")
