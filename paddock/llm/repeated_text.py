@@ -60,7 +60,8 @@ def stretches(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     while 2 * width <= 64:
         grams = grams[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + grams[width:]
         width *= 2
-        hashes[width] = grams
+        if width in (ANCHOR, 64):
+            hashes[width] = grams
     least = _mixed(hashes[ANCHOR]) & ~_PLACE | np.arange(len(hashes[ANCHOR]), dtype=np.uint64)
     reach, covered = length - ANCHOR + 1, 1
     while 2 * covered <= reach:
@@ -189,7 +190,7 @@ def _send_hashes(length: int, parts: int):
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, limit=8 << 20):
+        for rows in text_slices(batches, limit=2 << 20):
             found = stretches(as_bytes(rows["text"]), length)
             ids = np.column_stack([rows["id"].to_numpy(), rows["row"].to_numpy()])
             _, rank = np.unique(ids, axis=0, return_inverse=True)
