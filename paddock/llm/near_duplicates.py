@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import as_bytes, text_slices
@@ -185,6 +185,29 @@ def _confirm(width: int, share: int):
     return confirm
 
 
+def _clusters(signatures: DataFrame) -> DataFrame:
+    """Documents connected by common keys: doc and cluster. Others are left out.
+
+    Every document takes the smallest document that it meets under any key as
+    its hub. Hubs that meet under a key are linked, so the graph to connect has
+    hubs for vertices, not documents or keys.
+    """
+    key, doc = Window.partitionBy("key"), Window.partitionBy("doc")
+    met = (
+        signatures.mapInArrow(_list_keys, "key bigint, doc bigint")
+        .withColumns({"least": F.min("doc").over(key), "most": F.max("doc").over(key)})
+        .where("least < most")
+        .select("key", "doc", F.min("least").over(doc).alias("hub"))
+        .checkpoint()
+    )
+    pairs = met.select("hub", F.min("hub").over(key).alias("other")).where("hub != other").distinct()
+    joined = connected_components(pairs.select(F.col("hub").alias("src"), F.col("other").alias("dst")))
+    hubs = met.groupBy("doc").agg(F.min("hub").alias("hub"))
+    return hubs.join(joined.withColumnRenamed("vertex", "hub"), "hub", "left").select(
+        "doc", F.coalesce("component", "hub").alias("cluster")
+    )
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> DataFrame:
     """Every document with its group of near duplicates.
 
@@ -218,14 +241,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
         .checkpoint()
     )
 
-    keys = distinct.select("signature", "doc").mapInArrow(_list_keys, "key bigint, doc bigint")
-    leaders = keys.groupBy("key").agg(F.min("doc").alias("src"), F.max("doc").alias("last"))
-    met = keys.join(leaders.where("src < last").select("key", "src"), "key")
-    met = met.where("src < doc").select("src", F.col("doc").alias("dst")).distinct()
-    clusters = connected_components(met)
+    clusters = _clusters(distinct.select("signature", "doc"))
 
     # Large clusters are cut into blocks, and every pair of blocks is compared in a task.
-    members = distinct.join(clusters.select(F.col("vertex").alias("doc"), F.col("component").alias("cluster")), "doc")
+    members = distinct.join(clusters, "doc")
     totals = members.groupBy("cluster").agg(F.sum("size").alias("total"))
     blocks = (F.lit(1) + F.floor(F.col("total") / BLOCK_SHINGLES)).cast("int")
     dealt = (
