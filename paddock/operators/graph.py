@@ -35,31 +35,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in the shared folder after every round.
     """
     shared_folder(edges.sparkSession)
-    ends = F.explode(
-        F.array(
-            F.struct(F.col("src").alias("v"), F.col("dst").alias("n")),
-            F.struct(F.col("dst").alias("v"), F.col("src").alias("n")),
-        )
+    ends = F.array(
+        F.struct(F.col("src").alias("v"), F.col("dst").alias("n")),
+        F.struct(F.col("dst").alias("v"), F.col("src").alias("n")),
+        F.struct(F.col("src").alias("v"), F.col("src").alias("n")),
+        F.struct(F.col("dst").alias("v"), F.col("dst").alias("n")),
     )
-    both = edges.select(ends.alias("e")).select("e.v", "e.n").distinct().checkpoint()
-    labels = both.groupBy("v").agg(F.min("n").alias("n")).select("v", F.least("v", "n").alias("label"))
-    labels = labels.checkpoint()
+    # Every vertex is a neighbour of its own, so its label takes part in the minimum.
+    both = edges.select(F.inline(ends)).distinct().checkpoint()
+    labels = both.groupBy("v").agg(F.min("n").alias("label"))
     while True:
         near = join_unique(both, labels.select(F.col("v").alias("n"), "label"), "n")
-        lower = (
-            near.select("v", "label").unionByName(labels)
-            .groupBy("v").agg(F.min("label").alias("label"))
-        )
+        own = F.when(F.col("v") == F.col("n"), F.col("label"))
+        lower = near.groupBy("v").agg(F.min("label").alias("label"), F.max(own).alias("old"))
         named = lower.select(F.col("v").alias("label"), F.col("label").alias("root"))
-        used = lower.select("label").distinct()
-        jumped = join_unique(lower, named.join(used, "label"), "label").select(
-            "v", F.least("label", "root").alias("label")
-        )
-        settled = labels.withColumnRenamed("label", "old")
-        jumped = jumped.join(settled, "v").checkpoint()
-        changed = not jumped.where("label != old").isEmpty()
+        named = named.join(lower.select("label").distinct(), "label")
+        jumped = join_unique(lower, named, "label").select("v", F.col("root").alias("label"), "old")
+        jumped = jumped.checkpoint()
         labels = jumped.select("v", "label")
-        if not changed:
+        if jumped.where("label != old").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return join_unique(labels, sizes, "label").select(
