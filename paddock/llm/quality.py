@@ -127,7 +127,7 @@ def fit_quality(labelled: DataFrame, kernel: Kernel, ridge: float = 1e-4):
         rows.where("part > 0").select("statistics", F.col("label").cast("double").alias("label"))
         .mapInArrow(add_up, "sums binary")
         .rdd.map(lambda r: np.frombuffer(r["sums"]))
-        .treeReduce(np.add)
+        .treeAggregate(np.zeros((kernel.features + 1) * (kernel.features + 2)), np.add, np.add)
         .reshape(kernel.features + 1, kernel.features + 2)
     )
     count = sums[-1, -2]
