@@ -17,7 +17,8 @@ from paddock.operators.partnerships import partnership_keys, winners
 from paddock.operators.sketches import heavy_hitters
 from paddock.plans.results import horse_earnings
 
-DISTINCT_RSD = 0.02
+# Buckets of a distinct-count sketch, as a power of two: a standard error of 1.2%.
+SKETCH_BITS = 13
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10000
 
@@ -25,7 +26,7 @@ QUANTILE_ACCURACY = 10000
 def _approx_distinct(results: DataFrame, group: str, value: str, name: str) -> DataFrame:
     rows = results.where((F.col(group) != "") & (F.col(value) != ""))
     return rows.groupBy(group).agg(
-        F.approx_count_distinct(value, rsd=DISTINCT_RSD).cast("double").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).cast("double").alias(name)
     )
 
 

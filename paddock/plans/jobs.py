@@ -188,9 +188,9 @@ def run_partnership_wins(lines: DataFrame, output: str) -> DataFrame:
 
 def run_partnership_ranking(tallies: DataFrame, output: str) -> DataFrame:
     """Rank tallies by wins and write them as one ordered text file."""
-    ranked = ranking_lines(tallies)
     refuse_existing(tallies.sparkSession, output)
-    write_counts(ranked.orderBy("rank"), output, single_file=True)
+    ranked = ranking_lines(tallies)
+    write_counts(ranked, output, order="rank")
     return ranked
 
 

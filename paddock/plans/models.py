@@ -96,7 +96,7 @@ def runner_features(results: DataFrame) -> DataFrame:
     return joined.select(
         "runner_id", "race_id", "horse", "day",
         (F.col("_won") == 1).alias("won"),
-        F.when(F.col("_place") != "", F.col("_place").cast("int")).alias("place"),
+        F.when(F.col("_place") != "", F.col("_place").try_cast("int")).alias("place"),
         F.coalesce("age_num", F.lit(4.0)).alias("age_num"),
         F.coalesce("weight_lbs", F.lit(140.0)).alias("weight_lbs"),
         F.coalesce("rating_num", F.lit(0.0)).alias("rating_num"),
@@ -136,7 +136,12 @@ def win_probability_model(results: DataFrame) -> DataFrame:
     shared_folder(results.sparkSession)
     features = runner_features(results).checkpoint(eager=True)
     data = with_split(features).withColumn("label", F.col("won").cast("double"))
-    model = _stages(LogisticRegression(maxIter=50, regParam=0.001)).fit(data.where(F.col("split") == "train"))
+    train, steps = data.where(F.col("split") == "train"), 50
+    while True:
+        model = _stages(LogisticRegression(maxIter=steps, regParam=0.001)).fit(train)
+        if model.stages[-1].summary.totalIterations < steps:
+            break
+        steps *= 2  # not settled yet
     scored = model.transform(data).withColumn("p_win", vector_to_array("probability")[1])
     per_race = scored.groupBy("race_id").agg(F.sum("p_win").alias("_race_p"))
     return scored.join(per_race, "race_id").select(

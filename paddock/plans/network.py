@@ -12,14 +12,17 @@ from paddock.operators.partnerships import winners
 def partnership_edges(results: DataFrame) -> DataFrame:
     """One edge per winning partnership: ``H:<horse>`` or ``T:<trainer>`` to ``J:<jockey>``."""
     wins = winners(results)
-    jockey = F.concat(F.lit("J:"), F.col("jockey"))
-    horse_edges = wins.where((F.col("horse") != "") & (F.col("jockey") != "")).select(
-        F.concat(F.lit("H:"), F.col("horse")).alias("src"), jockey.alias("dst")
+    partners = F.array_compact(
+        F.array(
+            F.when(F.col("horse") != "", F.concat(F.lit("H:"), F.col("horse"))),
+            F.when(F.col("trainer") != "", F.concat(F.lit("T:"), F.col("trainer"))),
+        )
     )
-    trainer_edges = wins.where((F.col("trainer") != "") & (F.col("jockey") != "")).select(
-        F.concat(F.lit("T:"), F.col("trainer")).alias("src"), jockey.alias("dst")
+    return (
+        wins.where(F.col("jockey") != "")
+        .select(F.explode(partners).alias("src"), F.concat(F.lit("J:"), F.col("jockey")).alias("dst"))
+        .distinct()
     )
-    return horse_edges.unionByName(trainer_edges).distinct()
 
 
 def partnership_components(results: DataFrame) -> DataFrame:

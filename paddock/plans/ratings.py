@@ -37,7 +37,7 @@ def race_orders(results: DataFrame, race_window_limit: int = GROUP_WINDOW_LIMIT)
     rows = results.where((F.col("race_id") != "") & (F.col("horse") != ""))
     position = F.regexp_extract("pos", r"^[0-9]+", 0)
     per_runner = rows.groupBy("race_id", "horse").agg(
-        F.min(F.when(position != "", position.cast("int"))).alias("_pos")
+        F.min(F.when(position != "", position.try_cast("int"))).alias("_pos")
     )
     sizes = per_runner.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("runners"), F.count("_pos").alias("placed")

@@ -556,7 +556,7 @@ DRAW_BIAS_BY_COURSE = RUNNERS_CTE + """
 SELECT course, CAST(draw AS INTEGER) AS draw, count(*)::BIGINT AS runners,
        count(*) FILTER (WHERE pos = '1')::BIGINT AS wins,
        (count(*) FILTER (WHERE pos = '1'))::DOUBLE / count(*) AS win_share
-FROM r WHERE race_type = 'Flat' AND course <> '' AND regexp_full_match(draw, '[0-9]{1,3}')
+FROM r WHERE race_type = 'Flat' AND course <> '' AND regexp_full_match(draw, '[0-9]+')
 GROUP BY course, CAST(draw AS INTEGER)
 """
 

@@ -221,13 +221,14 @@ def modal_partners(results: DataFrame, horses: DataFrame) -> DataFrame:
 def draw_bias_by_course(results: DataFrame) -> DataFrame:
     """Runners, wins and win share per (course, stall draw) in Flat races.
 
-    Only rows whose draw is a whole number of one to three digits count;
-    draws are compared as numbers, so ``07`` and ``7`` are one stall.
+    Only rows whose draw is a whole number count; draws are compared as
+    numbers, so ``07`` and ``7`` are one stall.
     """
     flat = results.where(
         (F.col("race_type") == "Flat")
         & (F.col("course") != "")
-        & F.col("draw").rlike(r"^[0-9]{1,3}$")
+        & F.col("draw").rlike(r"^[0-9]+$")
+        & F.col("draw").try_cast("int").isNotNull()
     )
     agg = flat.groupBy("course", F.col("draw").cast("int").alias("draw")).agg(
         F.count(F.lit(1)).alias("runners"), _win_count().alias("wins")
@@ -255,3 +256,63 @@ def favourite_win_rates(results: DataFrame) -> DataFrame:
         _win_count().alias("favourite_wins"),
     )
     return agg.withColumn("strike_rate", F.col("favourite_wins") / F.col("favourites"))
+
+
+def jockey_recent_form(results: DataFrame, days: int = 365) -> DataFrame:
+    """Starts and wins of each jockey in the ``days`` before every day they rode.
+
+    One row per (jockey, race_date); the day itself does not count. Rows
+    without a jockey or a valid ``YYYY-MM-DD`` date are ignored. The window runs
+    over one row per jockey and day, not over starts.
+    """
+    date = F.when(
+        F.col("race_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("race_date", "yyyy-MM-dd")
+    )
+    daily = (
+        results.where(F.col("jockey") != "")
+        .groupBy("jockey", date.alias("race_date"))
+        .agg(F.count(F.lit(1)).alias("_starts"), _win_count().alias("_wins"))
+        .where(F.col("race_date").isNotNull())
+    )
+    day = F.unix_date("race_date")
+    before = Window.partitionBy("jockey").orderBy(day).rangeBetween(-days, -1)
+    return daily.select(
+        "jockey", "race_date",
+        F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("starts"),
+        F.coalesce(F.sum("_wins").over(before), F.lit(0)).alias("wins"),
+    )
+
+
+def course_going_win_rates(results: DataFrame) -> DataFrame:
+    """Win share of favourites and of top-rated runners, by course and going.
+
+    A race is one (race_id, course, going). Its favourites have the smallest
+    decimal odds, its top-rated runners the greatest official rating; all tied
+    rows count. Rows of a race are first collapsed to one row per odds (or
+    rating) with their number and wins, so the best value is picked among few.
+    """
+    race = ["race_id", "course", "going"]
+    known = results.where((F.col("race_id") != "") & (F.col("course") != "") & (F.col("going") != ""))
+
+    def best(value: str, sign: int, rows: str, wins: str) -> DataFrame:
+        number = F.when(F.col(value).rlike(r"^[0-9]+([.][0-9]+)?$"), sign * F.col(value).cast("double"))
+        tied = known.groupBy(*race, number.alias("_value")).agg(
+            F.count(F.lit(1)).alias("_rows"), _win_count().alias("_wins")
+        )
+        first = tied.where("_value is not null").groupBy(*race).agg(
+            F.min(F.struct("_value", "_rows", "_wins")).alias("_first")
+        )
+        return first.groupBy("course", "going").agg(
+            F.sum("_first._rows").alias(rows), F.sum("_first._wins").alias(wins)
+        )
+
+    favourites = best("dec_odds", 1, "favourites", "favourite_wins")
+    rated = best("rating", -1, "top_rated", "top_rated_wins")
+    groups = known.select("course", "going").distinct()
+    joined = groups.join(favourites, ["course", "going"], "left").join(rated, ["course", "going"], "left")
+    joined = joined.fillna(0, ["favourites", "favourite_wins", "top_rated", "top_rated_wins"])
+    return joined.select(
+        "course", "going", "favourites", "favourite_wins",
+        F.try_divide("favourite_wins", "favourites").alias("favourite_win_share"),
+        "top_rated", "top_rated_wins", F.try_divide("top_rated_wins", "top_rated").alias("top_rated_win_share"),
+    )

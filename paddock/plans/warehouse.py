@@ -285,10 +285,9 @@ def write_partnership_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partnership_wins_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Partnership tallies from raw lines, written as text and read back."""
+    """Partnership tallies from raw lines, also written as text."""
     out = new_folder(spark, "partnership_wins")
-    jobs.run_partnership_wins(result_lines(spark, folder), out)
-    return read_counts(spark, out)
+    return jobs.run_partnership_wins(result_lines(spark, folder), out)
 
 
 def partnership_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,3 +454,13 @@ def draw_bias_by_course(spark: SparkSession, folder: str) -> DataFrame:
 def favourite_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often the shortest-priced runner wins, per race type."""
     return stats.favourite_win_rates(runners(spark, folder))
+
+
+def jockey_recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Starts and wins of each jockey in the year before every day they rode."""
+    return stats.jockey_recent_form(runners(spark, folder))
+
+
+def course_going_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often favourites and top-rated runners win, by course and going."""
+    return stats.course_going_win_rates(runners(spark, folder))

@@ -38,14 +38,14 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return parse_counts(spark.read.text(path), "value")
 
 
-def write_counts(counts: DataFrame, path: str, single_file: bool = False) -> None:
+def write_counts(counts: DataFrame, path: str, order: str | None = None) -> None:
     """Write ``combo<TAB>wins`` lines to a new folder; refuse an existing one.
 
-    Rows are written in the DataFrame's own order. ``single_file`` funnels the
-    rows through one writer task, for outputs that must be one ordered file.
+    With ``order``, all rows go to one file, sorted by that column in the task
+    that writes it.
     """
     refuse_existing(counts.sparkSession, path)
+    if order:
+        counts = counts.repartition(1).sortWithinPartitions(order)
     out = counts.select(F.concat_ws("\t", F.col("combo"), F.col("wins").cast("string")).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").text(path)

@@ -14,7 +14,8 @@ def write_report(report: DataFrame, path: str, single_file: bool = True) -> None
     a range-partitioned sort leaves in line order by file name.
     """
     refuse_existing(report.sparkSession, path)
-    out = report.orderBy("line_no").select("line")
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").text(path)
+        out = report.repartition(1).sortWithinPartitions("line_no")
+    else:
+        out = report.orderBy("line_no")
+    out.select("line").write.mode("errorifexists").text(path)

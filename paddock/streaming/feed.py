@@ -277,19 +277,21 @@ def dedup_lines_stream(feed: DataFrame) -> DataFrame:
     """Earliest delivery of every line touched by a batch, with batch stamps.
 
     The state keeps, per line text, the delivery with the smallest id and the
-    batch time at which that delivery arrived (``first_seen``). Every batch
+    time of the first batch that had the line (``first_seen``), whatever the
+    order of ids over files. Every batch
     emits the lines it touched with ``last_seen`` set to its own batch time,
     so a line is new in the batch exactly when the two stamps agree. The
     batch time is recorded in the checkpoint, so a replayed batch gets the
     same stamps. All of it runs in the JVM state store.
     """
     stamped = feed.withColumn("_batch_time", F.current_timestamp())
-    first = F.min(F.struct("feed_id", "received_at", "source", F.col("_batch_time").alias("first_seen")))
     return stamped.groupBy("line").agg(
-        first.alias("_first"), F.max("_batch_time").alias("last_seen")
+        F.min(F.struct("feed_id", "received_at", "source")).alias("_first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
     ).select(
         "_first.feed_id", "_first.received_at", "_first.source", "line",
-        (F.col("_first.first_seen") == F.col("last_seen")).alias("is_new"),
+        (F.col("first_seen") == F.col("last_seen")).alias("is_new"),
     )
 
 
@@ -341,7 +343,8 @@ def _streak_writer(out: str, min_streak: int):
         fresh.write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/wins/{BATCH_COLUMN}={batch_id}"
         )
-        landed = spark.read.parquet(f"{out}/wins/{BATCH_COLUMN}={batch_id}")
+        # A batch without a win leaves no file to take the columns from.
+        landed = spark.read.schema(fresh.schema).parquet(f"{out}/wins/{BATCH_COLUMN}={batch_id}")
         buckets = [r.bucket for r in landed.select("bucket").distinct().collect()]
         if not buckets:
             return

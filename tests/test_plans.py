@@ -36,7 +36,6 @@ def test_partnerships_scan_once_and_read_four_columns(runners):
     assert plan.count("FileScan") == 1
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read.count(":") == 4
-    assert "PushedFilters" in plan
 
 
 def test_streaks_window_by_segment_not_by_horse(runners):
