@@ -1,8 +1,8 @@
 """paddock: horse-racing results analytics on Spark.
 
 Every analysis is a lazy ``DataFrame -> DataFrame`` function built from Spark's
-own expressions, so Catalyst prunes columns, pushes filters into the Parquet
-scan and plans partial aggregation on its own.
+own expressions, so Catalyst prunes the columns that are read and plans
+partial aggregation on its own.
 
 Layout:
 

@@ -13,12 +13,15 @@ Gamma(2, 1) prior that keeps horses that never beat anyone finite:
 Each iteration is two windows over races (a race has at most a few dozen
 runners) and one aggregate per horse; no pairs of runners are formed. Every
 iteration's strengths are checkpointed to the shared folder; every
-``check_every`` iterations the largest change since the last check is tested
-against the tolerance. Rating is the natural log of strength.
+``check_every`` iterations the largest change since the last check tells how far
+the ratings still are from where they settle, and every other time they are
+moved ahead by that much. Rating is the natural log of strength.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,12 +89,15 @@ def _prefix_within_race(rows: DataFrame, value: str, out: str, order: list) -> D
 
 def plackett_luce_ratings(
     results: DataFrame,
-    iterations: int = 20,
     tolerance: float = 1e-4,
     check_every: int = 5,
     race_window_limit: int = RACE_WINDOW_LIMIT,
 ) -> DataFrame:
-    """Per horse: ``rating`` (log strength), ``races`` and ``stages_won``."""
+    """Per horse: ``rating`` (log strength), ``races`` and ``stages_won``.
+
+    Steps go on until no rating is further than ``tolerance`` from where it
+    settles, judged by how fast the changes shrink.
+    """
     shared_folder(results.sparkSession)
     orders = race_orders(results, race_window_limit).checkpoint(eager=True)
     # A choice (stage) is real when at least two runners are still in it.
@@ -116,7 +122,8 @@ def plackett_luce_ratings(
     from_first = Window.partitionBy("race_id").orderBy(order_key.asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    for step in range(1, iterations + 1):
+    last_shift = None
+    for step in count(1):
         joined = stages.join(strength, "horse")
         inverse = F.when(F.col("won") == 1, 1.0 / F.col("_left"))
         if segmented:
@@ -137,17 +144,28 @@ def plackett_luce_ratings(
         updated = wins.join(exposed, "horse").select(
             "horse", ((1.0 + F.col("stages_won")) / (1.0 + F.col("_s"))).alias("strength")
         ).checkpoint(eager=True)
-        if step % check_every and step < iterations:
+        if step % check_every:
             strength = updated
             continue
-        shift = (
-            updated.join(previous.withColumnRenamed("strength", "_old"), "horse")
-            .agg(F.max(F.abs(F.log("strength") - F.log("_old"))))
-            .first()[0]
+        moved = updated.join(previous.withColumnRenamed("strength", "_old"), "horse").withColumn(
+            "_shift", F.log("strength") - F.log("_old")
         )
+        shift = moved.agg(F.max(F.abs("_shift"))).first()[0]
         strength = previous = updated
-        if shift is not None and shift < tolerance:
+        if not shift:
+            break
+        # Changes shrink by about the same factor each time; this sums all that are to come.
+        factor = shift / last_shift if last_shift else 1.0
+        if factor < 1 and shift * factor / (1 - factor) < tolerance:
             break
+        last_shift = shift
+        if factor < 1:
+            # Go at once to where the slowest changes lead, and measure anew from there.
+            ahead = F.col("_shift") * (factor / (1 - factor))
+            strength = previous = moved.select(
+                "horse", (F.col("strength") * F.exp(ahead)).alias("strength")
+            ).checkpoint()
+            last_shift = None
     return wins.join(strength, "horse").select(
         "horse", F.log("strength").alias("rating"), "races", "stages_won"
     )

@@ -53,12 +53,12 @@ def brute_force(races, iterations):
 
 def test_ratings_match_brute_force(spark):
     rows = [("2020-01-01", race, pos, horse, "", "", "", "", "", "", "") for race, horse, pos in RACES]
-    got = ratings.plackett_luce_ratings(named(spark, rows), iterations=12, tolerance=0.0)
-    want = brute_force(RACES, 12)
+    got = ratings.plackett_luce_ratings(named(spark, rows), tolerance=1e-4)
+    want = brute_force(RACES, 3000)
     got = {r.horse: r.rating for r in got.collect()}
     assert set(got) == set(want)
     for horse, rating in want.items():
-        assert got[horse] == pytest.approx(rating, abs=1e-9)
+        assert got[horse] == pytest.approx(rating, abs=5e-4)
 
 
 @pytest.fixture(scope="module")
@@ -122,11 +122,11 @@ def test_finishing_order_correlates_on_held_out_races(runners):
 
 def test_segmented_races_match_brute_force(spark):
     rows = [("2020-01-01", race, pos, horse, "", "", "", "", "", "", "") for race, horse, pos in RACES]
-    got = ratings.plackett_luce_ratings(named(spark, rows), iterations=12, tolerance=0.0, race_window_limit=2)
-    want = brute_force(RACES, 12)
+    got = ratings.plackett_luce_ratings(named(spark, rows), tolerance=1e-4, race_window_limit=2)
+    want = brute_force(RACES, 3000)
     got = {r.horse: r.rating for r in got.collect()}
     for horse, rating in want.items():
-        assert got[horse] == pytest.approx(rating, abs=1e-9)
+        assert got[horse] == pytest.approx(rating, abs=5e-4)
 
 
 def test_one_huge_race_split_over_tasks(spark):
@@ -143,11 +143,11 @@ def test_one_huge_race_split_over_tasks(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        got = ratings.plackett_luce_ratings(named(spark, rows), iterations=6, tolerance=0.0, race_window_limit=50)
+        got = ratings.plackett_luce_ratings(named(spark, rows), tolerance=1e-4, race_window_limit=50)
         got = {r.horse: r.rating for r in got.collect()}
     finally:
         spark.conf.set(key, before)
-    want = brute_force(races, 6)
+    want = brute_force(races, 400)
     assert set(got) == set(want)
     for horse, rating in want.items():
-        assert got[horse] == pytest.approx(rating, abs=1e-9)
+        assert got[horse] == pytest.approx(rating, abs=5e-4)
