@@ -103,3 +103,20 @@ def test_replayed_batch_counts_once(spark, feed_table, duck, scratch, name):
     assert last in {int(n) for n in os.listdir(commits) if n.isdigit()}
     want = duck.execute(reference_sql.BY_NAME[name]).fetchall()
     assert rows_of(got.collect()) == rows_of(want)
+
+
+def test_streak_watch_takes_batches_without_wins(spark, scratch):
+    # Invented deliveries: the first and the third file hold no win.
+    from tests.helpers import raw_line
+
+    source, out = f"{scratch}/feed", f"{scratch}/out"
+    for i, pos in enumerate(["2", "1", "3", "1"]):
+        line = raw_line({"race_date": f"2020-01-0{i + 1}", "pos": pos, "horse": "Ada", "jockey": "Jo"})
+        row = spark.range(1).selectExpr(
+            f"{i}L AS feed_id", "TIMESTAMP_NTZ'2020-01-05 00:00:00' AS received_at", "'push-api' AS source",
+            f"'{line}' AS line",
+        )
+        row.coalesce(1).write.mode("append").parquet(source)
+        status = feed.run_streak_watch(spark, source, out, min_streak=1)  # each call is a restart
+        assert status.count() == (0 if i == 0 else 1)
+    assert status.first()["max_consecutive"] == 2
