@@ -121,36 +121,15 @@ def running_totals(
     )
 
 
-# Groups up to this many rows are numbered with one window each.
-GROUP_WINDOW_LIMIT = 100_000
-
-
-def number_within(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str | Column],
-    name: str,
-    window_limit: int = GROUP_WINDOW_LIMIT,
-) -> DataFrame:
+def number_within(df: DataFrame, key: str, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within ``key``.
 
-    The largest group is measured first (a partial aggregate). Groups of
-    bounded size are numbered with one window each; if some group is larger,
-    all groups are numbered by ordered segments, so no task holds a whole
-    group. ``order`` lists column names or value expressions, all sorted
-    ascending (negate a number to sort it descending), and must be a total
-    order within a key.
+    Rows are numbered by ordered segments, so no task holds a whole group.
+    ``order`` lists column names or value expressions, all sorted ascending
+    (negate a number to sort it descending), and must be a total order within a
+    key.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_limit:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
-    names = []
-    staged = df
-    for i, o in enumerate(order):
-        if isinstance(o, str):
-            names.append(o)
-        else:
-            staged = staged.withColumn(f"_o{i}", o)
-            names.append(f"_o{i}")
-    numbered = running_totals(staged.withColumn("_one", F.lit(1)), key, names, "_one", name, "_ones")
-    return numbered.drop("_one", "_ones", *[n for n in names if n.startswith("_o")])
+    names = [o if isinstance(o, str) else f"_o{i}" for i, o in enumerate(order)]
+    added = {n: o for n, o in zip(names, order) if not isinstance(o, str)}
+    staged = df.withColumns(added | {"_one": F.lit(1)})
+    return running_totals(staged, key, names, "_one", name, "_ones").drop("_one", "_ones", *added)

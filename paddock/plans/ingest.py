@@ -8,7 +8,6 @@ lines that are blank, repeated headers or cut short.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,18 +53,13 @@ def ingest_result_lines(lines: DataFrame, accepted_path: str, quarantine_path: s
     """Write accepted lines to a named table and rejected ones to a quarantine.
 
     Both tables are rewritten whole from the input, so running the ingest again
-    on the same lines leaves them unchanged. The lines are split and judged
-    once; the judged rows are kept (memory, then disk) for the two writes and
-    recomputed from the input should an executor be lost.
+    on the same lines leaves them unchanged. Each is written from its own reading
+    of the lines: nothing is kept on the executors, and the quarantine needs only
+    the reason, not the record.
     """
-    classified = classify_lines(lines, ["line_id", "file_name"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(F.col("reason").isNull()).select("line_id", *RESULT_FIELDS).write.mode(
-            "overwrite"
-        ).parquet(accepted_path)
-        classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = classify_lines(lines, ["line_id", "file_name"])
+    accepted = classified.where(F.col("reason").isNull()).select("line_id", *RESULT_FIELDS)
+    rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason")
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
     return lines.sparkSession.read.parquet(accepted_path)

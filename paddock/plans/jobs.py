@@ -112,7 +112,7 @@ def wins_by_age_report(parsed: DataFrame) -> DataFrame:
     per_age = analyses.wins_by_age(admitted_results(parsed, "for_ages"))
     ranked = global_rank(per_age, [F.col("age").asc()], "_pos")
     body = ranked.select("_pos", _tab("age", F.col("wins").cast("string")).alias("line"))
-    summary = per_age.agg(
+    summary = ranked.agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("age", F.struct(-F.col("wins"), F.col("age"))).alias("age"),
         F.max("wins").alias("wins"),

@@ -98,14 +98,13 @@ def horse_name_case_variants(results: DataFrame) -> DataFrame:
 def runners_dedup(runners: DataFrame, id_col: str = "runner_id") -> DataFrame:
     """One row per group of copies: the first-loaded row as stored, and ``copies``.
 
-    Copies agree on all 37 fields once trimmed, NULL and empty being equal. The
-    groups are counted with partial aggregation, so a group of millions of
-    copies is reduced in every task before the shuffle; the kept rows are then
-    fetched by id.
+    Copies agree on all 37 fields once trimmed, NULL and empty being equal. They
+    are grouped by a SHA-256 digest of those fields with partial aggregation, so a
+    group of millions of copies is reduced in every task before the shuffle; the
+    kept rows are then fetched by id.
     """
-    keys = [F.coalesce(clean(c), F.lit("")).alias(f"_k{i}") for i, c in enumerate(RESULT_FIELDS)]
-    groups = runners.select(F.col(id_col), *keys).groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(
+    fields = F.to_json(F.array(*[F.coalesce(clean(c), F.lit("")) for c in RESULT_FIELDS]))
+    groups = runners.groupBy(F.unhex(F.sha2(fields, 256)).alias("_digest")).agg(
         F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("copies")
     )
-    kept = groups.select(id_col, "copies")
-    return runners.join(kept, id_col).select(id_col, "copies", *RESULT_FIELDS)
+    return runners.join(groups.drop("_digest"), id_col).select(id_col, "copies", *RESULT_FIELDS)

@@ -10,8 +10,9 @@ Gamma(2, 1) prior that keeps horses that never beat anyone finite:
     strength_h <- (1 + stages won by h) / (1 + sum over h's races and the
                    choices h took part in of 1 / (total strength still running))
 
-Each iteration is two windows over races (a race has at most a few dozen
-runners) and one aggregate per horse; no pairs of runners are formed. Every
+Each iteration is two running sums over races and one aggregate per horse; no
+pairs of runners are formed. Races are cut into ordered segments, so a race of
+any size (say a placeholder id shared by many) is spread over tasks. Every
 iteration's strengths are checkpointed to the shared folder; every
 ``check_every`` iterations the largest change since the last check tells how far
 the ratings still are from where they settle, and every other time they are
@@ -25,11 +26,11 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.runs import GROUP_WINDOW_LIMIT, SEGMENT, number_within, range_segments
+from paddock.operators.runs import SEGMENT, number_within, range_segments
 from paddock.sources.storage import shared_folder
 
 
-def race_orders(results: DataFrame, race_window_limit: int = GROUP_WINDOW_LIMIT) -> DataFrame:
+def race_orders(results: DataFrame) -> DataFrame:
     """One row per (race, horse): ``place`` (finish order, NULL when unplaced).
 
     Repeated rows of a runner collapse to its best place. Placed runners are
@@ -46,8 +47,7 @@ def race_orders(results: DataFrame, race_window_limit: int = GROUP_WINDOW_LIMIT)
         F.count(F.lit(1)).alias("runners"), F.count("_pos").alias("placed")
     ).where((F.col("runners") >= 2) & (F.col("placed") >= 1))
     placed = number_within(
-        per_runner.where(F.col("_pos").isNotNull()), "race_id", ["_pos", "horse"], "place",
-        race_window_limit,
+        per_runner.where(F.col("_pos").isNotNull()), "race_id", ["_pos", "horse"], "place"
     )
     unplaced = per_runner.where(F.col("_pos").isNull()).withColumn("place", F.lit(None).cast("long"))
     return (
@@ -57,41 +57,42 @@ def race_orders(results: DataFrame, race_window_limit: int = GROUP_WINDOW_LIMIT)
     )
 
 
-# Races up to this many runners are numbered with one window each; a larger
-# race (say a placeholder id shared by many races) is cut into segments.
-RACE_WINDOW_LIMIT = GROUP_WINDOW_LIMIT
+def race_segments(stages: DataFrame) -> DataFrame:
+    """Stages cut into ordered segments; ``_cut`` marks races that span several.
+
+    A race is cut only where two segments meet, so there are fewer cut races
+    than partitions and their table can be broadcast.
+    """
+    rows = range_segments(stages, "race_id", ["_order", "horse"], freeze=True)
+    pieces = rows.select("race_id", SEGMENT).distinct().groupBy("race_id").count()
+    cut = pieces.where("count > 1").select("race_id", F.lit(True).alias("_cut"))
+    return rows.join(F.broadcast(cut), "race_id", "left").fillna(False, "_cut").checkpoint(eager=True)
 
 
-def _prefix_within_race(rows: DataFrame, value: str, out: str, order: list) -> DataFrame:
-    """Add ``out``: running sum of ``value`` in race order, and ``_race_total``.
+def _race_sum(rows: DataFrame, value: str, out: str, backwards: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` from the race's start (or end) up to the row.
 
-    Races are range segments (see ``range_segments``); each segment sums its
-    own rows, and a table of segment sums (one row per race and partition)
-    gives every segment the sum of the segments before it.
+    Every segment sums its own rows; those of a cut race add what the segments
+    before them hold, from a table with at most two rows for each partition.
     """
-    inside = Window.partitionBy("race_id", SEGMENT).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = rows.withColumn("_local", F.sum(value).over(inside))
-    before = Window.partitionBy("race_id").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy("race_id", SEGMENT).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("_seg"))
-    offsets = sums.select(
-        "race_id",
-        SEGMENT,
-        F.coalesce(F.sum("_seg").over(before), F.lit(0.0)).alias("_offset"),
-        F.sum("_seg").over(Window.partitionBy("race_id")).alias("_race_total"),
-    )
-    joined = local.join(offsets, ["race_id", SEGMENT])
-    return joined.withColumn(out, F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0.0))).drop(
-        "_local", "_offset"
+    def sort(*names: str) -> list:
+        return [F.col(n).desc() if backwards else F.col(n).asc() for n in names]
+
+    inside = Window.partitionBy("race_id", SEGMENT, "_cut").orderBy(*sort("_order", "horse"))
+    before = Window.partitionBy("race_id").orderBy(*sort(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.where("_cut").groupBy("race_id", SEGMENT).agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("race_id", SEGMENT, F.sum("_sum").over(before).alias("_offset"))
+    own = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        rows.withColumn(out, F.coalesce(own, F.lit(0.0)))
+        .join(F.broadcast(offsets), ["race_id", SEGMENT], "left")
+        .withColumn(out, F.col(out) + F.coalesce("_offset", F.lit(0.0)))
+        .drop("_offset")
     )
 
 
 def plackett_luce_ratings(
-    results: DataFrame,
-    tolerance: float = 1e-4,
-    check_every: int = 5,
-    race_window_limit: int = RACE_WINDOW_LIMIT,
+    results: DataFrame, tolerance: float = 1e-4, check_every: int = 5
 ) -> DataFrame:
     """Per horse: ``rating`` (log strength), ``races`` and ``stages_won``.
 
@@ -99,7 +100,7 @@ def plackett_luce_ratings(
     settles, judged by how fast the changes shrink.
     """
     shared_folder(results.sparkSession)
-    orders = race_orders(results, race_window_limit).checkpoint(eager=True)
+    orders = race_orders(results).checkpoint(eager=True)
     # A choice (stage) is real when at least two runners are still in it.
     stages = orders.withColumn(
         "won",
@@ -109,36 +110,14 @@ def plackett_luce_ratings(
         F.count(F.lit(1)).alias("races"), F.sum("won").cast("long").alias("stages_won")
     )
     strength = previous = wins.select("horse", F.lit(1.0).alias("strength")).checkpoint(eager=True)
-    order_key = F.coalesce(F.col("place"), F.col("runners"))
-    largest = orders.agg(F.max("runners")).first()[0] or 0
-    segmented = largest > race_window_limit
-    if segmented:
-        stages = range_segments(
-            stages.withColumn("_order", order_key), "race_id", ["_order", "horse"], freeze=True
-        )
-    from_last = Window.partitionBy("race_id").orderBy(order_key.desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    from_first = Window.partitionBy("race_id").orderBy(order_key.asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    stages = race_segments(stages.withColumn("_order", F.coalesce("place", "runners")))
     last_shift = None
     for step in count(1):
         joined = stages.join(strength, "horse")
+        # Strength still running when this runner is chosen: it and all after it.
+        remaining = _race_sum(joined, "strength", "_left", backwards=True)
         inverse = F.when(F.col("won") == 1, 1.0 / F.col("_left"))
-        if segmented:
-            order = ["_order", "horse"]
-            summed = _prefix_within_race(joined, "strength", "_upto", order)
-            # Strength still running when this runner is chosen: it and all after it.
-            remaining = summed.withColumn(
-                "_left", F.col("_race_total") - F.col("_upto") + F.col("strength")
-            ).drop("_race_total")
-            exposure = _prefix_within_race(
-                remaining.withColumn("_inverse", inverse), "_inverse", "_exposure", order
-            )
-        else:
-            remaining = joined.withColumn("_left", F.sum("strength").over(from_last))
-            exposure = remaining.withColumn("_exposure", F.sum(inverse).over(from_first))
+        exposure = _race_sum(remaining.withColumn("_inverse", inverse), "_inverse", "_exposure")
         exposed = exposure.groupBy("horse").agg(F.coalesce(F.sum("_exposure"), F.lit(0.0)).alias("_s"))
         # Cut the lineage in the shared folder every step (stacked steps plan slower).
         updated = wins.join(exposed, "horse").select(

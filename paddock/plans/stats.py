@@ -6,7 +6,7 @@ Inputs are trimmed tables with missing values as empty strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.money import prize_clp
@@ -21,6 +21,7 @@ from paddock.operators.runs import running_totals
 from paddock.operators.ranking import rank_with_ties, ties_at_top_per_group, top_k_per_group
 from paddock.operators.streaks import longest_runs
 from paddock.plans.results import horse_wins, paid_runs, starts
+from paddock.sources.storage import shared_folder
 
 
 def _win_count():
@@ -189,32 +190,31 @@ def age_win_share(results: DataFrame) -> DataFrame:
     return agg.withColumn("win_share", F.col("wins") / F.col("starts"))
 
 
-def _modal(wins: DataFrame, who: str, count_name: str) -> DataFrame:
-    per_name = count_by(wins.where(F.col(who) != ""), "horse", who, name=count_name)
-    order = [F.col(count_name).desc(), F.col(who).asc()]
-    return top_k_per_group(per_name, ["horse"], order, 1).drop("rank")
-
-
 def modal_partners(results: DataFrame, horses: DataFrame) -> DataFrame:
     """For the given horses, the jockey and trainer on most of their wins.
 
     A tie goes to the smallest name; a horse whose wins all lack a name gets
-    NULL with a count of 0.
+    NULL with a count of 0. The horses are computed once and written to the
+    shared folder; both partners come from one reading of the wins.
     """
-    wins = winners(results).join(horses.select("horse").distinct(), "horse", "left_semi")
-    jockeys = _modal(wins, "jockey", "jockey_wins")
-    trainers = _modal(wins, "trainer", "trainer_wins")
+    shared_folder(results.sparkSession)
+    horses = horses.select("horse").checkpoint(eager=True)
+    wins = winners(results).join(horses, "horse", "left_semi")
+    names = F.explode(F.create_map(F.lit("jockey"), "jockey", F.lit("trainer"), "trainer")).alias("role", "name")
+    per_name = count_by(wins.select("horse", names).where("name != ''"), "horse", "role", "name")
+    first = top_k_per_group(per_name, ["horse", "role"], [F.col("wins").desc(), F.col("name").asc()], 1)
+
+    def of(role: str, column: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(column)))
+
+    partners = first.groupBy("horse").agg(
+        of("jockey", "name").alias("main_jockey"), of("jockey", "wins").alias("jockey_wins"),
+        of("trainer", "name").alias("main_trainer"), of("trainer", "wins").alias("trainer_wins"),
+    )
     return (
-        horses.select("horse")
-        .join(jockeys, "horse", "left")
-        .join(trainers, "horse", "left")
-        .select(
-            "horse",
-            F.col("jockey").alias("main_jockey"),
-            F.coalesce("jockey_wins", F.lit(0).cast("long")).alias("jockey_wins"),
-            F.col("trainer").alias("main_trainer"),
-            F.coalesce("trainer_wins", F.lit(0).cast("long")).alias("trainer_wins"),
-        )
+        horses.join(partners, "horse", "left")
+        .fillna(0, ["jockey_wins", "trainer_wins"])
+        .select("horse", "main_jockey", "jockey_wins", "main_trainer", "trainer_wins")
     )
 
 

@@ -144,18 +144,16 @@ def test_running_earnings_exact_under_skew(spark):
     assert got == want
 
 
-def test_numbering_paths_agree(spark):
+def test_numbering_within_a_hot_group(spark):
     from paddock.operators.runs import number_within
 
     rng = random.Random(3)
     rows = [("big" if i % 4 else f"k{i % 7}", rng.randrange(100), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "grp string, score long, id long")
     order = [-F.col("score"), "id"]
-    by_window = {r.id: r.n for r in number_within(df, "grp", order, "n").collect()}
-    by_segments = {r.id: r.n for r in number_within(df, "grp", order, "n", window_limit=10).collect()}
-    assert by_window == by_segments
+    got = {r.id: r.n for r in number_within(df, "grp", order, "n").collect()}
     big = sorted((r for r in rows if r[0] == "big"), key=lambda r: (-r[1], r[2]))
-    assert [by_window[r[2]] for r in big] == list(range(1, len(big) + 1))
+    assert [got[r[2]] for r in big] == list(range(1, len(big) + 1))
 
 
 # Invented win histories: per horse, a list of (day offset, copies).
