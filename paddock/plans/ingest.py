@@ -8,10 +8,12 @@ lines that are blank, repeated headers or cut short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.text import leading_fields
+from paddock.functions.dates import valid_date
+from paddock.functions.money import prize_clp
+from paddock.functions.text import clean, leading_fields
 from paddock.sources.lines import (
     RECORD_WIDTH,
     ADMISSION,
@@ -63,3 +65,58 @@ def ingest_result_lines(lines: DataFrame, accepted_path: str, quarantine_path: s
     accepted.write.mode("overwrite").parquet(accepted_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     return lines.sparkSession.read.parquet(accepted_path)
+
+
+# One field with the comma before it: quoted up to a quote that ends a field, or plain.
+QUOTED_FIELD = r'(?s),(?:"(?:.*?)"(?=,|\z)|[^",][^,]*|(?=,|\z))'
+
+
+def repaired_lines(lines: DataFrame) -> DataFrame:
+    """Lines split with quotes heeded: ``fields`` and ``reason`` (NULL when kept).
+
+    Reasons are `unclosed` (a quoted field never ends), `width` (other than 37
+    fields) and `header`.
+    """
+    trimmed = lines.select("line_id", F.coalesce(clean("line"), F.lit("")).alias("line"))
+    marked = F.concat(F.lit(","), F.col("line"))
+    raw = F.regexp_extract_all(marked, F.lit(QUOTED_FIELD), F.lit(0))
+    plain = F.transform(raw, lambda f: clean(F.regexp_replace(f, r'(?s)^,(?:"(.*)"\z)?', "$1")))
+    split = trimmed.select("line_id", "line", plain.alias("fields"), F.regexp_replace(marked, QUOTED_FIELD, "").alias("_rest"))
+    reason = (
+        F.when(F.col("_rest") != "", "unclosed").when(F.size("fields") != RECORD_WIDTH, "width")
+        .when(F.get("fields", F.lit(15)) == "pos", "header")
+    )
+    return split.withColumn("reason", reason).drop("_rest")
+
+
+def typed_record() -> dict[str, Column]:
+    """The eleven analysis fields of ``fields`` with their types; NULL when unreadable."""
+    text = {name: F.nullif(F.get("fields", F.lit(i)), F.lit("")) for name, i in ANALYSIS_FIELDS.items()}
+
+    def whole(value: Column) -> Column:
+        return F.when(value.rlike(r"^[0-9]+\z"), value.try_cast("int"))
+
+    stones = F.regexp_extract(text["weight"], r"^([0-9]+)-([0-9]+)\z", 1).try_cast("int").cast("long")
+    pounds = F.regexp_extract(text["weight"], r"^([0-9]+)-([0-9]+)\z", 2).try_cast("int")
+    return {
+        "race_date": valid_date(text["race_date"]), "race_id": text["race_id"], "pos": text["pos"],
+        "horse": text["horse"], "age": whole(text["age"]),
+        "weight_lb": F.coalesce(whole(text["weight"]), (stones * 14 + pounds).try_cast("int")),
+        "jockey": text["jockey"], "trainer": text["trainer"], "prize_clp": prize_clp(text["prize"]),
+        "rating": whole(text["rating"]), "sire": text["sire"],
+    }
+
+
+def repair_result_lines(lines: DataFrame, results_path: str, quarantine_path: str) -> DataFrame:
+    """Write a typed results table from raw lines, and the rejected lines apart.
+
+    Commas inside quotes are kept, and of lines with the same text only the first
+    stays. Copies are found by a digest of the line and reduced in every task.
+    """
+    repaired = repaired_lines(lines)
+    record = F.struct("line_id", *[c.alias(n) for n, c in typed_record().items()])
+    kept = repaired.where("reason IS NULL").select(F.unhex(F.sha2("line", 256)).alias("_digest"), record.alias("_record"))
+    first = kept.groupBy("_digest").agg(F.min_by("_record", "_record.line_id").alias("_record"))
+    first.select("_record.*").write.mode("overwrite").parquet(results_path)
+    repaired.where("reason IS NOT NULL").select("line_id", "reason").write.mode("overwrite").parquet(quarantine_path)
+    return lines.sparkSession.read.parquet(results_path)

@@ -421,6 +421,15 @@ _LINE_COMBOS = """,
 
 PARTNERSHIP_WINS_JOB = "WITH " + _LINES + _LINE_COMBOS + "\nSELECT combo, wins FROM c\n"
 
+PARTNERSHIP_TALLY_AUDIT = "WITH " + _LINES + _LINE_COMBOS + ", t AS (" + READ_PARTNERSHIP_COUNTS + """),
+  g AS (SELECT combo, count(*) AS n, min(wins) AS low, max(wins) AS high FROM t GROUP BY combo)
+SELECT combo, coalesce(n, 0)::BIGINT AS recorded_lines, low AS recorded_min, high AS recorded_max,
+       coalesce(wins, 0)::BIGINT AS counted,
+       CASE WHEN n IS NULL THEN 'missing' WHEN wins IS NULL THEN 'unfounded'
+            WHEN low = wins AND high = wins THEN 'match' ELSE 'differs' END AS status
+FROM g FULL JOIN c USING (combo)
+"""
+
 PARTNERSHIP_RANKING_FROM_LINES = "WITH " + _LINES + _LINE_COMBOS + """
 SELECT row_number() OVER (ORDER BY wins DESC, combo)::BIGINT AS rank, combo, wins FROM c
 """
@@ -506,6 +515,32 @@ SELECT race_date, count(*)::BIGINT AS wins,
 FROM l WHERE for_partnerships AND pos = '1' GROUP BY race_date
 """
 
+FEED_LATE_RESULTS_REPORT = "WITH " + _lines("result_feed", "received_at, ") + f""",
+  w AS (SELECT *, CAST(received_at AS DATE) AS arrival_date FROM l WHERE for_partnerships AND pos = '1'
+        AND CAST(received_at AS DATE) > {_RACE_DAY.format(c='race_date')}),
+  t AS (SELECT arrival_date, 'race_day' AS total, race_date AS total_key FROM w
+        UNION ALL SELECT arrival_date, 'age', age FROM w WHERE age <> ''
+        UNION ALL SELECT arrival_date, 'partnership', 'HORSE_JOCKEY:' || horse || ' - ' || jockey
+        FROM w WHERE horse <> '' AND jockey <> ''
+        UNION ALL SELECT arrival_date, 'partnership', 'TRAINER_JOCKEY:' || trainer || ' - ' || jockey
+        FROM w WHERE trainer <> '' AND jockey <> '')
+SELECT arrival_date, total, total_key, count(*)::BIGINT AS added, any_value(n)::BIGINT AS late_wins
+FROM t JOIN (SELECT arrival_date, count(*) AS n FROM w GROUP BY arrival_date) USING (arrival_date)
+GROUP BY arrival_date, total, total_key
+"""
+
+FEED_RACE_COMPLETENESS = f"""
+WITH f AS (SELECT {_field(1)} AS race_id, {_field(19)} AS horse, received_at,
+                  CASE WHEN regexp_full_match({_field(14)}, '[0-9]+') THEN TRY_CAST({_field(14)} AS BIGINT) END AS n
+           FROM result_feed WHERE {_WIDTH} >= 37 AND {_field(14)} <> 'pos' AND {_field(1)} <> ''),
+  e AS (SELECT race_id, max(n) FILTER (WHERE n > 0) AS expected,
+               count(DISTINCT horse) FILTER (WHERE horse <> '') AS arrived FROM f GROUP BY race_id),
+  a AS (SELECT race_id, min(received_at) AS came FROM f WHERE horse <> '' GROUP BY race_id, horse),
+  o AS (SELECT race_id, came, row_number() OVER (PARTITION BY race_id ORDER BY came) AS expected FROM a)
+SELECT race_id, expected, arrived, arrived >= expected AS complete, came::TIMESTAMP AS completed_at
+FROM e LEFT JOIN o USING (race_id, expected)
+"""
+
 FEED_ARRIVAL_LAG = f"""
 WITH f AS (SELECT feed_id, received_at, {_field(0)} AS d FROM result_feed WHERE contains(line, ','))
 SELECT feed_id, {_RACE_DAY.format(c='d')} AS race_date, received_at::TIMESTAMP AS received_at,
@@ -627,7 +662,10 @@ BY_NAME = {
     "feed_wins_by_age": FEED_WINS_BY_AGE,
     "feed_top_earning_horses": FEED_TOP_EARNING_HORSES,
     "feed_wins_per_race_day": FEED_WINS_PER_RACE_DAY,
+    "feed_late_results_report": FEED_LATE_RESULTS_REPORT,
+    "feed_race_completeness": FEED_RACE_COMPLETENESS,
     "feed_arrival_lag": FEED_ARRIVAL_LAG,
+    "partnership_tally_audit": PARTNERSHIP_TALLY_AUDIT,
     "feed_dedup_lines": FEED_DEDUP_LINES,
     "feed_ingest_named": FEED_INGEST_NAMED,
     "feed_results_upsert": FEED_RESULTS_UPSERT,

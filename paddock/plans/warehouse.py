@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
-from paddock.plans import approx, ingest, jobs, models, network, quality, ratings, results, stats
+from paddock.plans import approx, comparisons, ingest, jobs, models, network, quality, ratings, results, stats
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
@@ -392,6 +392,16 @@ def feed_wins_per_race_day(spark: SparkSession, folder: str) -> DataFrame:
     return feed.run_wins_per_race_day(spark, _feed(folder), new_folder(spark, "feed_wins_per_race_day"))
 
 
+def feed_late_results_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late winning lines per arrival day and the running totals they changed."""
+    return feed.run_late_results(spark, _feed(folder), new_folder(spark, "feed_late_results"))
+
+
+def feed_race_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which feed races have all their runners in, and since when."""
+    return feed.run_race_completeness(spark, _feed(folder), new_folder(spark, "feed_race_completeness"))
+
+
 def feed_windowed_wins_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Feed wins per arrival hour, each hour closed by a watermark."""
     return feed.run_windowed_wins(spark, _feed(folder), new_folder(spark, "feed_windowed_wins"))
@@ -464,3 +474,31 @@ def jockey_recent_form(spark: SparkSession, folder: str) -> DataFrame:
 def course_going_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often favourites and top-rated runners win, by course and going."""
     return stats.course_going_win_rates(runners(spark, folder))
+
+
+def partnership_wins_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Partnership wins next to those the betting market expected."""
+    return comparisons.partnership_wins_vs_expected(runners(spark, folder))
+
+
+def partnership_tally_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored partnership tallies compared with a recount of the raw lines."""
+    return comparisons.partnership_tally_audit(tally_lines(spark, folder), result_lines(spark, folder))
+
+
+def prize_concentration_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly each year's prize money is spread over names."""
+    return comparisons.prize_concentration_by_season(runners(spark, folder))
+
+
+def results_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cube of participation, wins and prizes, written as a table for charts."""
+    out = new_folder(spark, "results_cube")
+    comparisons.results_cube(runners(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def repaired_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines as a typed table, quoted commas repaired and repeats dropped."""
+    root = new_folder(spark, "repaired_results")
+    return ingest.repair_result_lines(result_lines(spark, folder), f"{root}/results", f"{root}/quarantine")

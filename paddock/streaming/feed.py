@@ -9,13 +9,15 @@ twice. The stated results do not depend on how the feed is cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.dates import valid_date
 from paddock.functions.money import prize_clp
 from paddock.functions.text import clean, field, leading_fields, split_fields
 from paddock.operators.partnerships import partnership_combos
 from paddock.operators.ranking import top_k
+from paddock.operators.runs import number_within
 from paddock.operators.streaks import longest_runs, win_order
 from paddock.sources.lines import (
     ANALYSIS_FIELDS,
@@ -26,14 +28,15 @@ from paddock.sources.lines import (
     result_record,
 )
 from paddock.sources.results import RESULT_FIELDS
-from paddock.sources.storage import path_exists, shared_folder
+from paddock.sources.storage import shared_folder
 from paddock.streaming.tables import (
     BATCH_COLUMN,
+    batch_ids,
     columns,
     feed_stream,
     keyed_table_writer,
+    newest_rows,
     read_appended,
-    read_keyed_table,
     run_until_caught_up,
 )
 
@@ -75,8 +78,8 @@ PARTNERSHIP_WINS_SCHEMA = columns("combo STRING, wins BIGINT")
 def run_partnership_wins(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Keep partnership win totals in ``<out>/table``; returns the current totals."""
     _start(partnership_wins_stream(feed_stream(spark, source, max_files)), out, "update",
-           keyed_table_writer(f"{out}/table"))
-    return read_keyed_table(spark, f"{out}/table", ["combo"], PARTNERSHIP_WINS_SCHEMA)
+           keyed_table_writer(f"{out}/table", ["combo"], PARTNERSHIP_WINS_SCHEMA))
+    return newest_rows(spark, f"{out}/table", ["combo"], PARTNERSHIP_WINS_SCHEMA)
 
 
 def wins_by_age_stream(feed: DataFrame) -> DataFrame:
@@ -90,8 +93,8 @@ WINS_BY_AGE_SCHEMA = columns("age STRING, wins BIGINT")
 
 def run_wins_by_age(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     _start(wins_by_age_stream(feed_stream(spark, source, max_files)), out, "update",
-           keyed_table_writer(f"{out}/table"))
-    return read_keyed_table(spark, f"{out}/table", ["age"], WINS_BY_AGE_SCHEMA)
+           keyed_table_writer(f"{out}/table", ["age"], WINS_BY_AGE_SCHEMA))
+    return newest_rows(spark, f"{out}/table", ["age"], WINS_BY_AGE_SCHEMA)
 
 
 def earnings_stream(feed: DataFrame) -> DataFrame:
@@ -116,22 +119,20 @@ def _top_earners_writer(out: str, k: int):
     the previous top k and this batch's updated totals, ten rows and the
     batch's own, never the whole table.
     """
-    totals = keyed_table_writer(f"{out}/table")
+    totals = keyed_table_writer(f"{out}/table", ["horse"], EARNINGS_SCHEMA)
     order = [F.col("earnings_clp").desc(), F.col("horse").asc()]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         totals(batch, batch_id)
-        updated = spark.read.parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+        updated = spark.read.schema(EARNINGS_SCHEMA).parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
         top_path = f"{out}/top"
-        if path_exists(spark, top_path):
-            earlier = spark.read.parquet(top_path).where(F.col(BATCH_COLUMN) < batch_id)
-            latest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-            previous = earlier.where(F.col(BATCH_COLUMN) == latest).select("horse", "earnings_clp")
-            previous = previous.join(updated, "horse", "left_anti")
-            candidates = updated.select("horse", "earnings_clp").unionByName(previous)
-        else:
-            candidates = updated.select("horse", "earnings_clp")
+        candidates = updated.select("horse", "earnings_clp")
+        earlier = [n for n in batch_ids(spark, top_path) if n < batch_id]
+        if earlier:
+            previous = spark.read.schema(TOP_EARNERS_SCHEMA).parquet(f"{top_path}/{BATCH_COLUMN}={earlier[-1]}")
+            previous = previous.select("horse", "earnings_clp").join(updated, "horse", "left_anti")
+            candidates = candidates.unionByName(previous)
         best = top_k(candidates, order, k).select("rank", "horse", "earnings_clp")
         best.write.mode("overwrite").parquet(f"{top_path}/{BATCH_COLUMN}={batch_id}")
 
@@ -144,22 +145,16 @@ def run_top_earning_horses(
     """Keep pesos per horse and the k best current; returns rank, horse, earnings_clp."""
     _start(earnings_stream(feed_stream(spark, source, max_files)), out, "update",
            _top_earners_writer(out, k))
-    if not path_exists(spark, f"{out}/top"):
+    written = batch_ids(spark, f"{out}/top")
+    if not written:
         return spark.createDataFrame([], TOP_EARNERS_SCHEMA)
-    tops = spark.read.parquet(f"{out}/top")
-    latest = tops.agg(F.max(BATCH_COLUMN)).first()[0]
-    return tops.where(F.col(BATCH_COLUMN) == latest).select("rank", "horse", "earnings_clp")
-
-
-def _race_day(text):
-    """A `YYYY-MM-DD` text as a date; NULL when it is not a valid date so written."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    return spark.read.schema(TOP_EARNERS_SCHEMA).parquet(f"{out}/top/{BATCH_COLUMN}={written[-1]}")
 
 
 def wins_per_race_day_stream(feed: DataFrame) -> DataFrame:
     """Running wins per race-date text, and how many arrived after race day."""
     wins = _parsed(feed, "received_at").where(F.col("for_partnerships") & (F.col("pos") == "1"))
-    late = F.coalesce(F.to_date("received_at") > _race_day(F.col("race_date")), F.lit(False))
+    late = F.coalesce(F.to_date("received_at") > valid_date("race_date"), F.lit(False))
     return wins.groupBy("race_date").agg(
         F.count(F.lit(1)).alias("wins"), F.sum(late.cast("long")).alias("late_wins")
     )
@@ -168,10 +163,80 @@ def wins_per_race_day_stream(feed: DataFrame) -> DataFrame:
 WINS_PER_RACE_DAY_SCHEMA = columns("race_date STRING, wins BIGINT, late_wins BIGINT")
 
 
-def run_wins_per_race_day(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def run_wins_pervalid_date(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     _start(wins_per_race_day_stream(feed_stream(spark, source, max_files)), out, "update",
-           keyed_table_writer(f"{out}/table"))
-    return read_keyed_table(spark, f"{out}/table", ["race_date"], WINS_PER_RACE_DAY_SCHEMA)
+           keyed_table_writer(f"{out}/table", ["race_date"], WINS_PER_RACE_DAY_SCHEMA))
+    return newest_rows(spark, f"{out}/table", ["race_date"], WINS_PER_RACE_DAY_SCHEMA)
+
+
+def late_results_stream(feed: DataFrame) -> DataFrame:
+    """What late winning lines add to each running total, per day of arrival.
+
+    A line is late when it arrives after its race day. It adds one to the total of
+    its race day, of its age and of each of its partnerships, where known.
+    """
+    wins = _parsed(feed, "received_at").where(F.col("for_partnerships") & (F.col("pos") == "1"))
+    arrival = F.to_date("received_at")
+    late = wins.where(arrival > valid_date("race_date"))
+
+    def change(total: str, key: Column) -> Column:
+        return F.struct(F.lit(total).alias("total"), key.alias("total_key"))
+
+    changes = F.concat(
+        F.array(change("race_day", F.col("race_date"))),
+        F.when(F.col("age") != "", F.array(change("age", F.col("age")))).otherwise(F.array()),
+        F.transform(partnership_combos(), lambda combo: change("partnership", combo)),
+    )
+    rows = late.select(arrival.alias("arrival_date"), F.inline(changes))
+    return rows.groupBy("arrival_date", "total", "total_key").agg(F.count(F.lit(1)).alias("added"))
+
+
+LATE_RESULTS_SCHEMA = columns("arrival_date DATE, total STRING, total_key STRING, added BIGINT")
+
+
+def run_late_results(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Keep the late additions current; each row also has its day's late wins."""
+    keys = ["arrival_date", "total", "total_key"]
+    _start(late_results_stream(feed_stream(spark, source, max_files)), out, "update",
+           keyed_table_writer(f"{out}/table", keys, LATE_RESULTS_SCHEMA))
+    table = newest_rows(spark, f"{out}/table", keys, LATE_RESULTS_SCHEMA)
+    # Every late line adds to exactly one race day.
+    late_wins = table.where("total = 'race_day'").groupBy("arrival_date").agg(F.sum("added").alias("late_wins"))
+    return table.join(late_wins, "arrival_date").select(*LATE_RESULTS_SCHEMA.names, "late_wins")
+
+
+def race_arrivals_stream(feed: DataFrame) -> DataFrame:
+    """Per race and horse: the first arrival, and the largest field size stated."""
+    split = feed.select("received_at", leading_fields("line", RECORD_WIDTH).alias("fields"))
+    size = field("fields", 14)
+    rows = split.where((F.size("fields") >= RECORD_WIDTH) & (size != "pos") & (field("fields", 1) != ""))
+    stated = F.when(size.rlike(r"^[0-9]+\z"), size.try_cast("long"))
+    return rows.groupBy(field("fields", 1).alias("race_id"), field("fields", 19).alias("horse")).agg(
+        F.min("received_at").alias("first_at"), F.max(F.when(stated > 0, stated)).alias("expected")
+    )
+
+
+RACE_ARRIVALS_SCHEMA = columns("race_id STRING, horse STRING, first_at TIMESTAMP_NTZ, expected BIGINT")
+
+
+def run_race_completeness(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Which races have all their runners in, and since when.
+
+    A race is complete once as many different horses have arrived as its largest
+    stated field size; NULL where no line states one.
+    """
+    keys = ["race_id", "horse"]
+    _start(race_arrivals_stream(feed_stream(spark, source, max_files)), out, "update",
+           keyed_table_writer(f"{out}/table", keys, RACE_ARRIVALS_SCHEMA))
+    table = newest_rows(spark, f"{out}/table", keys, RACE_ARRIVALS_SCHEMA)
+    races = table.groupBy("race_id").agg(
+        F.max("expected").alias("expected"), F.count_if(F.col("horse") != "").alias("arrived")
+    )
+    arrivals = number_within(table.where("horse != ''").drop("expected"), "race_id", ["first_at", "horse"], "expected")
+    completing = arrivals.select("race_id", "expected", F.col("first_at").cast("timestamp").alias("completed_at"))
+    return races.join(completing, ["race_id", "expected"], "left").select(
+        "race_id", "expected", "arrived", (F.col("arrived") >= F.col("expected")).alias("complete"), "completed_at"
+    )
 
 
 def results_upsert_stream(feed: DataFrame) -> DataFrame:
@@ -199,8 +264,8 @@ RESULTS_UPSERT_SCHEMA = columns(
 def run_results_upsert(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Merge every batch into a table keyed by (race_id, horse)."""
     _start(results_upsert_stream(feed_stream(spark, source, max_files)), out, "update",
-           keyed_table_writer(f"{out}/table"))
-    table = read_keyed_table(spark, f"{out}/table", ["race_id", "horse"], RESULTS_UPSERT_SCHEMA)
+           keyed_table_writer(f"{out}/table", ["race_id", "horse"], RESULTS_UPSERT_SCHEMA))
+    table = newest_rows(spark, f"{out}/table", ["race_id", "horse"], RESULTS_UPSERT_SCHEMA)
     return table.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
@@ -210,7 +275,7 @@ def run_results_upsert(spark: SparkSession, source: str, out: str, max_files: in
 def arrival_lag_stream(feed: DataFrame) -> DataFrame:
     """Days from race date (field 0) to arrival, for every line with a comma."""
     rows = feed.where(F.col("line").contains(","))
-    race_date = _race_day(clean(F.get(split_fields("line"), F.lit(0))))
+    race_date = valid_date(clean(F.get(split_fields("line"), F.lit(0))))
     return rows.select(
         "feed_id",
         race_date.alias("race_date"),
@@ -326,16 +391,9 @@ def streak_watch_stream(feed: DataFrame) -> DataFrame:
     return wins.select("horse", "race_date", win_order().alias("win_order"))
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int, horses: DataFrame) -> DataFrame:
-    """Newest status row of the given horses written by batches before ``batch_id``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "horse string, _before bigint")
-    rows = spark.read.parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
-    rows = rows.join(horses, "horse", "left_semi")
-    return rows.groupBy("horse").agg(F.max_by("max_consecutive", BATCH_COLUMN).alias("_before"))
-
-
 def _streak_writer(out: str, min_streak: int):
+    keep_status = keyed_table_writer(f"{out}/table", ["horse"], STREAK_STATUS_SCHEMA)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64("horse"), F.lit(HISTORY_BUCKETS)).alias("bucket")
@@ -347,6 +405,7 @@ def _streak_writer(out: str, min_streak: int):
         landed = spark.read.schema(fresh.schema).parquet(f"{out}/wins/{BATCH_COLUMN}={batch_id}")
         buckets = [r.bucket for r in landed.select("bucket").distinct().collect()]
         if not buckets:
+            keep_status(spark.createDataFrame([], STREAK_STATUS_SCHEMA), batch_id)
             return
         touched = landed.select("horse").distinct()
         history = (
@@ -355,9 +414,10 @@ def _streak_writer(out: str, min_streak: int):
             .join(touched, "horse", "left_semi")
         )
         status = longest_runs(history).select("horse", "max_consecutive", "total_wins")
-        status.write.mode("overwrite").parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
-        status = spark.read.parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
-        before = _latest_before(spark, f"{out}/table", batch_id, touched)
+        keep_status(status, batch_id)
+        status = spark.read.schema(STREAK_STATUS_SCHEMA).parquet(f"{out}/table/{BATCH_COLUMN}={batch_id}")
+        known = newest_rows(spark, f"{out}/table", ["horse"], STREAK_STATUS_SCHEMA, before=batch_id)
+        before = known.select("horse", F.col("max_consecutive").alias("_before"))
         alerts = status.join(before, "horse", "left").where(
             (F.col("max_consecutive") >= min_streak)
             & (F.col("_before").isNull() | (F.col("_before") < min_streak))
@@ -384,7 +444,7 @@ def run_streak_watch(
     shared_folder(spark)
     _start(streak_watch_stream(feed_stream(spark, source, max_files)), out, "append",
            _streak_writer(out, min_streak))
-    status = read_keyed_table(spark, f"{out}/table", ["horse"], STREAK_STATUS_SCHEMA)
+    status = newest_rows(spark, f"{out}/table", ["horse"], STREAK_STATUS_SCHEMA)
     return status.where(F.col("max_consecutive") >= min_streak)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import reference_sql
 from paddock.streaming import feed
+from paddock.streaming.tables import columns, keyed_table_writer, newest_rows
 from tests.helpers import rows_of
 
 RUNS = {
@@ -20,6 +21,8 @@ RUNS = {
     "feed_top_earning_horses": feed.run_top_earning_horses,
     "feed_arrival_lag": feed.run_arrival_lag,
     "feed_wins_per_race_day": feed.run_wins_per_race_day,
+    "feed_late_results_report": feed.run_late_results,
+    "feed_race_completeness": feed.run_race_completeness,
 }
 PARTS = 4
 
@@ -58,6 +61,18 @@ def test_restart_matches_batch(spark, feed_table, duck, scratch, name):
     assert rows_of(got.collect()) == rows_of(want)
 
 
+def test_snapshots_keep_totals_and_shorten_reads(spark, scratch):
+    # Invented totals: batch n sets the keys a and k<n> to n; batch 3 runs twice.
+    schema = columns("key STRING, total BIGINT")
+    write = keyed_table_writer(f"{scratch}/table", ["key"], schema, snapshot_every=2)
+    for n in [0, 1, 2, 3, 3, 4]:
+        write(spark.createDataFrame([("a", n), (f"k{n}", n)], schema), n)
+    got = newest_rows(spark, f"{scratch}/table", ["key"], schema)
+    assert rows_of(got.collect()) == [("a", 4)] + [(f"k{n}", n) for n in range(5)]
+    folders = {os.path.relpath(os.path.dirname(f), f"file://{scratch}") for f in got.inputFiles()}
+    assert folders == {"table_snapshots/batch_id=3", "table/batch_id=4"}
+
+
 def test_dedup_never_writes_a_line_twice(spark, feed_table, scratch):
     source, out = f"{scratch}/landing", f"{scratch}/out"
     _land(feed_table, source, 0, PARTS)
