@@ -93,7 +93,7 @@ BASE_KINDS = (
         context=("ip", "address", "host"),
     ),
     Kind(
-        "card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][0-9 -]{10}[0-9]", passes_luhn,
+        "card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9](?:[ -]?[0-9]){11}", passes_luhn,
         context=("card", "visa", "credit"),
     ),
     Kind(

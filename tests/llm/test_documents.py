@@ -126,6 +126,14 @@ def test_personal_data(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+def test_card_numbers_with_a_blank_or_hyphen_after_every_digit(spark):
+    # Public example numbers for tests.
+    texts = [" ".join("4111111111111111"), "-".join("4111111111111111"), " ".join("4111111111111112")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r[0]: r[1] for r in personal_data(rows).select("doc_id", span_list(F.col("spans"))).collect()}
+    assert got == {0: "card:0:31", 1: "card:0:31", 2: ""}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     make = lambda bad: " ".join(rng.choice(["word", "text", "line", "more"]) + ("###" if bad else "") for _ in range(40))
