@@ -32,6 +32,8 @@ from paddock.llm.selection import row_key
 from paddock.sources.storage import new_folder, shared_folder
 
 ANCHOR = 16
+#: Longer texts are cut into overlapping pieces; places in a piece must fit the bits of _PLACE.
+PIECE_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -47,6 +49,21 @@ def stretches(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     first string, count of strings, shift from the start to the anchor, hash of
     the anchor and hash of the whole stretch.
     """
+    if sum(map(len, texts)) <= PIECE_BYTES:
+        return _piece_stretches(texts, length)
+    found = []
+    for document, text in enumerate(texts):
+        # Every string starts in one piece and lies whole in it.
+        for begin in range(0, len(text) - length + 1, PIECE_BYTES - length + 1):
+            piece = _piece_stretches([text[begin : begin + PIECE_BYTES]], length)
+            found.append(piece | {"document": piece["document"] + document, "start": piece["start"] + begin})
+    if not found:
+        return _piece_stretches([], length)
+    return {k: np.concatenate([piece[k] for piece in found]) for k in found[0]}
+
+
+def _piece_stretches(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
+    """The stretches of texts with at most ``PIECE_BYTES`` bytes together."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint64)
     total = len(data)

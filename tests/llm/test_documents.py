@@ -12,7 +12,7 @@ from paddock.llm.mixing import mix_sources
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.personal_data import personal_data, span_list
 from paddock.llm.quality import quality_scores
-from paddock.llm.repeated_text import remove_repeated
+from paddock.llm.repeated_text import remove_repeated, stretches
 from tests.llm import brute
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string, label int, size string"
@@ -93,6 +93,20 @@ def test_remove_repeated(documents, texts):
         assert hashlib.sha256(r["kept"]).hexdigest() == r["kept_sha256"]
 
 
+def test_anchors_far_into_a_long_text():
+    import numpy as np
+
+    # Invented bytes; the passage starts after the first 16 MiB.
+    rng = np.random.default_rng(6)
+    passage = rng.bytes(5000)
+    begin = (1 << 24) + 1000
+    found = stretches([rng.bytes(begin) + passage], 100)
+    alone = stretches([passage], 100)
+    places = lambda s: set(zip((s["start"] + s["shift"]).tolist(), s["anchor"].tolist()))
+    assert {(place + begin, anchor) for place, anchor in places(alone)} <= places(found)
+    assert found["count"].sum() == begin + 5000 - 99
+
+
 def test_mix_sources(documents, texts):
     rows = mix_sources(documents).collect()
     again = mix_sources(documents.repartition(5)).collect()
