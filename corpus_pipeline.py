@@ -21,8 +21,13 @@ from paddock.sources.storage import new_folder
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in some language; those without a letter go."""
+    """Documents written in some language; those without a letter go.
+
+    If no document is labelled, there is no language to tell and letters decide alone.
+    """
     model = learn_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from paddock.llm.batches import as_bytes, text_slices
 
 UNKNOWN = "und"
-#: Texts per language to learn from, about, and the longest that are used for it.
+#: Texts per language to learn from, about, and the longest that are used whole.
 SAMPLE_ROWS = 150
 SAMPLE_BYTES = 20_000
+#: Characters used of longer ones, from the first letter on.
+EXCERPT_CHARS = 5_000
 TABLE_BITS = 16
 LEXICON_WORDS = 20_000
 STEPS = 15
@@ -186,18 +188,19 @@ def learn_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageMod
     """A model of the languages in column ``lang``, learned from column ``text``.
 
     About ``rows`` texts per language, chosen by a hash over all rows, go into
-    it; texts without words or over ``SAMPLE_BYTES`` are not used for learning.
+    it, those over ``SAMPLE_BYTES`` with an excerpt. Texts without words are not used.
     Fitting a bounded sample is the only step outside Spark's tasks.
     """
-    usable = labelled.where(
-        F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES)
-    )
+    usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen = F.lit(False)
     draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000))
     for lang, count in counts.items():
         chosen = chosen | ((F.col("lang") == lang) & (draw < 1_000_000 * rows / count))
-    sample = usable.where(chosen).select("text", "lang", F.xxhash64("text").alias("order"))
+    begin = F.greatest(F.regexp_instr("text", F.lit(r"(\p{L})")), F.lit(1))
+    excerpt = F.substr(F.col("text"), begin, F.lit(EXCERPT_CHARS))
+    used = F.when(F.octet_length("text") > SAMPLE_BYTES, excerpt).otherwise(F.col("text"))
+    sample = usable.where(chosen).select(used.alias("text"), "lang", F.xxhash64("text").alias("order"))
     found = sorted(sample.limit(2 * rows * max(1, len(counts))).collect(), key=lambda r: (r["order"], r["text"]))
     found = [(r["text"].encode("utf-8"), r["lang"]) for r in found]
     found = [(t, lang) for t, lang in found if has_letter(t)]

@@ -68,6 +68,14 @@ def test_no_languages_to_learn(spark):
     assert identify_languages(one, model).first()["lang_pred"] == "und"
 
 
+def test_languages_of_long_texts_only(spark):
+    # Invented words; every text is longer than those that are learned from whole.
+    rows = [(i, "1234 " * 5000 + w * 5000, lang) for i, (w, lang) in enumerate([("the house ", "en"), ("das haus ", "de")] * 4)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    new = spark.createDataFrame([(1, "the house"), (2, "das haus")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(new, model).collect()} == {1: "en", 2: "de"}
+
+
 def test_main_text(spark):
     # Invented pages.
     marked = (
