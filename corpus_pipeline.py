@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that the stage before has kept and
 the folder of tables, and returns the documents it keeps with all their columns.
 The last one returns the mix: a row for each copy of a document, numbered in
-``copy``.
+``copy`` (``copy_`` if the documents have a column of that name).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from paddock.llm.exact_duplicates import exact_duplicates
 from paddock.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_duplicates import near_duplicates
-from paddock.llm.selection import keep_rows
+from paddock.llm.selection import free_name, keep_rows, packed, unpacked
 from paddock.sources.storage import new_folder
 
 
@@ -28,7 +28,8 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = learn_languages(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify_languages(packed(docs, "doc_id", "text"), model)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(unpacked(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,14 +45,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return benchmark_hits(docs, benchmark).where("not contaminated").select(docs.columns)
+    found = benchmark_hits(packed(docs, "doc_id", "text"), benchmark)
+    return found.where("not contaminated").select(unpacked(docs))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources, with a row for each copy that it takes of a document."""
-    taken = mix_sources(docs).where("copies > 0")
-    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return copies.select(*docs.columns, "copy")
+    taken = mix_sources(packed(docs, "doc_id", "text", "source")).where("copies > 0")
+    number = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return taken.select(*unpacked(docs), number.alias(free_name(docs, "copy")))
 
 
 STAGES = [

@@ -7,3 +7,16 @@ def test_unlabelled_documents_with_letters_stay(spark):
     rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "日本", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_columns_named_like_results_keep_their_values(spark, scratch):
+    # Invented documents.
+    names = ["score", "n_words", "size", "taken", "copy", "_row", "lang_pred"]
+    rows = [(i, f"{w} goes its own way", "en", "web", *[f"{n} {i}" for n in names]) for i, w in enumerate(["one", "two", "six"])]
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "nothing of this")], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, scratch)
+    assert mix.columns == ["doc_id", "text", "lang", "source", *names, "copy_"]
+    found = mix.collect()
+    assert found and {tuple(r)[:-1] for r in found} <= set(rows)
