@@ -30,16 +30,19 @@ TOKENS = re.compile(
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "head"}
 #: Elements that stand around the article.
-CHROME = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+CHROME = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu"}
 MAIN = {"article", "main"}
-#: Words in class or id that mark a part as no article text.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notices?|comments?"
-    r"|sidebar|menu|nav\w*|breadcrumbs?|footer|header|share|social|related|newsletter|popup|modal)"
-    r"(?:$|[\s_-])",
-    re.I,
+_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|cookies?|consent|notices?|comments?|sidebar"
+    r"|menu|nav[a-z]*|breadcrumbs?|footer|header|share|social|related|newsletter|popup|modal)"
 )
-ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Names in class, id or role that mark a part as no article text: made of such words only.
+MARKED = re.compile(rf"{_WORD}(?:[_-]+{_WORD})*", re.I)
+ATTRIBUTE = re.compile(
+    r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I
+)
+#: Elements whose id is often made from a title, so that it says nothing about their purpose.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section", "p", "li", "dt", "a", "span"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
@@ -47,6 +50,54 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 PAGE, ARTICLE, DROPPED = 0, 1, 2
+#: Until the whole page is known: in a form, in a part marked by a name, in an article inside of one.
+FORM, WRAPPED, INNER = 3, 4, 5
+
+
+def _marked(name: str, rest: str, at: int) -> bool:
+    """Whether the attributes of an element mark it as no article text."""
+    if name in {"html", "body"} | MAIN:
+        return False
+    for attribute, *values in ATTRIBUTE.findall(rest):
+        if attribute.lower() == "id" and name in TITLED:
+            continue
+        for word in "".join(values).split():
+            # An article's own header has its title.
+            if MARKED.fullmatch(word) and not (word.lower() == "header" and at in (ARTICLE, INNER)):
+                return True
+    return False
+
+
+def _inside(name: str, rest: str, at: int) -> int:
+    """Where the content of an element stands if the element itself stands at ``at``."""
+    if at == DROPPED:
+        return at
+    if name in MAIN:
+        return INNER if at in (WRAPPED, INNER) and name == "article" else ARTICLE
+    if name in CHROME and not (name == "header" and at in (ARTICLE, INNER)):
+        return DROPPED
+    if at == WRAPPED:
+        return at
+    if _marked(name, rest, at):
+        return WRAPPED
+    if name == "form":
+        return FORM if at in (PAGE, FORM) else DROPPED
+    return at
+
+
+def _settled(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """Lines in forms and marked parts, once the whole page is known.
+
+    A form with more text than the rest of the page is wrapped around the page.
+    An article in a marked part is the page's own if there is none elsewhere;
+    otherwise it is a comment or a teaser.
+    """
+    size = lambda place: sum(len(line) for line, at in lines if at == place)
+    settled = {
+        FORM: PAGE if size(FORM) > size(PAGE) else DROPPED, WRAPPED: DROPPED,
+        INNER: DROPPED if size(ARTICLE) else ARTICLE,
+    }
+    return [(line, settled.get(at, at)) for line, at in lines]
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
@@ -84,13 +135,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             closing = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, position)
             position = closing.end() if closing else len(html)
         elif name not in VOID and not token["rest"].endswith("/"):
-            inside = at
-            if at != DROPPED:
-                marks = " ".join("".join(m) for m in ATTRIBUTE.findall(token["rest"]))
-                if name in CHROME and not (name == "header" and at == ARTICLE) or MARKED.search(marks):
-                    inside = DROPPED
-                elif name in MAIN:
-                    inside = ARTICLE
+            inside = _inside(name, token["rest"], at)
             if inside != at:
                 close()
             if name not in {"p", "li", "b", "i"} or inside != at:
@@ -98,7 +143,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             at = inside
     parts.append(html[position:])
     close()
-    return lines
+    return _settled(lines)
 
 
 def shared_lines(left: list[str], right: list[str]) -> tuple[set[int], set[int]]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paddock.llm.language_id import forward_backward, identify_languages, learn_languages
-from paddock.llm.main_text import main_text, shared_lines
+from paddock.llm.main_text import ARTICLE, DROPPED, main_text, page_lines, shared_lines
 from paddock.llm.token_counts import token_counts
 
 
@@ -97,6 +97,20 @@ def test_main_text(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_parts_of_a_page_by_their_markup():
+    # Invented pages.
+    kept = lambda html: [line for line, at in page_lines(html) if at != DROPPED]
+    assert kept("<body class='has-sidebar'><p>Story</p><div class='sidebar wide'>Links</div></body>") == ["Story"]
+    assert kept("<form id=f><p>A long story</p><select><option>1</select></form>") == ["A long story"]
+    assert kept("<p>A long story</p><form>Search</form>") == ["A long story"]
+    inside = "<header class='entry-header'><h1>Title</h1></header><h2 id='social-effects'>Effects</h2>"
+    inside += "<section id='related-work'><p>Work</p></section><div class='cookie-notice'>Cookies</div>"
+    for page in ("<article>{}</article>", "<form><article>{}</article></form>", "<div class=menu><article>{}</article></div>"):
+        assert kept(page.format(inside)) == ["Title", "Effects", "Work"]
+    comments = "<article>Story</article><div class=comments><article>Me too</article></div>"
+    assert page_lines(comments) == [("Story", ARTICLE), ("Me too", DROPPED)]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
