@@ -2,7 +2,8 @@
 
 Pages of one template repeat its menus and notices. Pages are put in order of
 host and URL path, each is aligned with its neighbours by the longest common
-subsequence of their text lines, and lines that both have are template. Lines
+subsequence of their text lines, and lines that both have are template. Copies of
+a page are no neighbours: each is compared with the nearest different page. Lines
 inside elements that name their purpose need no guess: what an article element
 holds is kept even if another page repeats it, and navigation, forms, adverts
 or comments are dropped even if they are unique.
@@ -52,6 +53,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 PAGE, ARTICLE, DROPPED = 0, 1, 2
 #: Until the whole page is known: in a form, in a part marked by a name, in an article inside of one.
 FORM, WRAPPED, INNER = 3, 4, 5
+#: Share of a page's text from which on it counts as a copy of the page that has it, too.
+COPIED = 0.8
+#: Different pages that a task remembers, to find one that a copy of the last can be compared with.
+KEPT_PAGES = 4
 
 
 def _marked(name: str, rest: str, at: int) -> bool:
@@ -175,40 +180,74 @@ def shared_lines(left: list[str], right: list[str]) -> tuple[set[int], set[int]]
     return ours, theirs
 
 
+class Page:
+    """A page with its lines, those that its neighbours share and whether it met a different one."""
+
+    def __init__(self, row: dict, html: str):
+        self.row, self.lines = row, page_lines(html)
+        self.marked = any(at == ARTICLE for _, at in self.lines)
+        self.doubt = [] if self.marked else [i for i, (_, at) in enumerate(self.lines) if at == PAGE]
+        self.size = sum(len(line) for line, at in self.lines if at != DROPPED)
+        self.shared: set[int] = set()
+        self.compared = False
+
+
+def compare(a: Page, b: Page) -> bool:
+    """Notes the lines that two pages share, unless one is nearly all in the other.
+
+    Such pages are copies, and what they share is their text, not their template.
+    """
+    if not (a.doubt or b.doubt):
+        return True
+    if a.lines == b.lines:
+        return False
+    ours, theirs = shared_lines([line for line, _ in a.lines], [line for line, _ in b.lines])
+    for page, places in ((a, ours), (b, theirs)):
+        common = sum(len(page.lines[i][0]) for i in places if page.lines[i][1] != DROPPED)
+        if page.size and common >= COPIED * page.size:
+            return False
+    for i, j in zip(sorted(ours), sorted(theirs)):
+        if ARTICLE not in (a.lines[i][1], b.lines[j][1]):
+            a.shared.add(i)
+            b.shared.add(j)
+    a.compared = b.compared = True
+    return True
+
+
 def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages in order of host and path: each is compared with the one before and after."""
-    held = None  # row, host, lines, places in doubt, shared places
+    """Pages in order of host and path: each is compared with the nearest different ones around it."""
+    site = None
+    before: list[Page] = []  # the last pages that differ from each other
+    waiting: list[Page] = []  # pages since the last of them, and it
     for rows in text_slices(batches, "html"):
         done = []
         for row, host, html in zip(*(rows[c].to_pylist() for c in ("row", "host", "html"))):
-            lines = page_lines(html)
-            known = any(at == ARTICLE for _, at in lines)
-            doubt = [] if known else [i for i, (_, at) in enumerate(lines) if at == PAGE]
-            page = (row, host, lines, doubt, set())
-            if held and held[1] == host and host is not None and (held[3] or doubt):
-                # Compared over all lines outside articles, so that a bare page can meet a marked one.
-                ours, theirs = (
-                    [i for i, (_, at) in enumerate(p[2]) if at != ARTICLE] for p in (held, page)
-                )
-                a, b = shared_lines([held[2][i][0] for i in ours], [lines[i][0] for i in theirs])
-                held[4].update(ours[i] for i in a)
-                page[4].update(theirs[i] for i in b)
-            if held:
-                done.append(held)
-            held = page
+            page = Page(row, html)
+            if host is None or host != site:
+                done += waiting
+                site, before, waiting = host, [], []
+            if before and not compare(before[-1], page):
+                # A copy of the last page: its neighbour is the one before that.
+                any(compare(other, page) for other in before[-2::-1])
+                waiting.append(page)
+                continue
+            for other in waiting:
+                if other is not before[-1]:
+                    compare(other, page)
+            done += waiting
+            before, waiting = [*before[1 - KEPT_PAGES :], page], [page]
         yield _extracted(done)
-    if held:
-        yield _extracted([held])
+    yield _extracted(waiting)
 
 
-def _extracted(pages: list[tuple]) -> pa.RecordBatch:
+def _extracted(pages: list[Page]) -> pa.RecordBatch:
     texts = []
-    for _, _, lines, doubt, shared in pages:
-        kept = set(doubt) - shared
-        texts.append("\n".join(x for i, (x, at) in enumerate(lines) if at == ARTICLE or i in kept))
+    for page in pages:
+        kept = set(page.doubt) - page.shared
+        texts.append("\n".join(x for i, (x, at) in enumerate(page.lines) if at == ARTICLE or i in kept))
     return pa.RecordBatch.from_arrays(
-        [pa.array([p[0]["page_id"] for p in pages], pa.int64()),
-         pa.array([p[0]["url"] for p in pages], pa.string()), pa.array(texts, pa.string())],
+        [pa.array([p.row["page_id"] for p in pages], pa.int64()),
+         pa.array([p.row["url"] for p in pages], pa.string()), pa.array(texts, pa.string())],
         ["page_id", "url", "text"],
     )
 

@@ -97,6 +97,19 @@ def test_main_text(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_pages_keep_their_text(spark):
+    # Invented pages without an article element.
+    page = "<div>Menu here</div><div>Imprint</div>" + "".join(f"<p>{{0}} has line {i}</p>" for i in range(8))
+    rows = [(i, f"http://a.example/1?v={i}", page.format("First")) for i in range(3)]
+    rows += [(3, "http://a.example/1?v=3", page.format("First") + "<p>New</p>"), (4, "http://a.example/2", page.format("Other"))]
+    rows += [(5, "http://b.example/", page.format("Lone")), (5, "http://b.example/", page.format("Lone"))]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = sorted((r["page_id"], r["text"]) for r in main_text(pages.coalesce(1)).collect())
+    text = lambda name: "\n".join(f"{name} has line {i}" for i in range(8))
+    assert [t for _, t in got[:5]] == [text("First")] * 3 + [text("First") + "\nNew", text("Other")]
+    assert [t for _, t in got[5:]] == ["Menu here\nImprint\n" + text("Lone")] * 2
+
+
 def test_parts_of_a_page_by_their_markup():
     # Invented pages.
     kept = lambda html: [line for line, at in page_lines(html) if at != DROPPED]
