@@ -6,17 +6,19 @@ subsequence of their text lines, and lines that both have are template. Copies o
 a page are no neighbours: each is compared with the nearest different page. Lines
 inside elements that name their purpose need no guess: what an article element
 holds is kept even if another page repeats it, and navigation, forms, adverts
-or comments are dropped even if they are unique.
+or comments are dropped even if they are unique. All others, in a main element
+and around articles too, are kept if no neighbour has them.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +55,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 PAGE, ARTICLE, DROPPED = 0, 1, 2
 #: Until the whole page is known: in a form, in a part marked by a name, in an article inside of one.
 FORM, WRAPPED, INNER = 3, 4, 5
+MAIN_PART = 6
 #: Share of a page's text from which on it counts as a copy of the page that has it, too.
 COPIED = 0.8
 #: Different pages that a task remembers, to find one that a copy of the last can be compared with.
 KEPT_PAGES = 4
+#: Slices of the order of pages for each shuffle partition, and sampled pages for each slice.
+SLICES = 4
+SAMPLED = 20
 
 
 def _marked(name: str, rest: str, at: int) -> bool:
@@ -68,7 +74,7 @@ def _marked(name: str, rest: str, at: int) -> bool:
             continue
         for word in "".join(values).split():
             # An article's own header has its title.
-            if MARKED.fullmatch(word) and not (word.lower() == "header" and at in (ARTICLE, INNER)):
+            if MARKED.fullmatch(word) and not (word.lower() == "header" and at in (ARTICLE, INNER, MAIN_PART)):
                 return True
     return False
 
@@ -78,15 +84,17 @@ def _inside(name: str, rest: str, at: int) -> int:
     if at == DROPPED:
         return at
     if name in MAIN:
-        return INNER if at in (WRAPPED, INNER) and name == "article" else ARTICLE
-    if name in CHROME and not (name == "header" and at in (ARTICLE, INNER)):
+        if at in (ARTICLE, INNER):
+            return at
+        return MAIN_PART if name == "main" else INNER if at == WRAPPED else ARTICLE
+    if name in CHROME and not (name == "header" and at in (ARTICLE, INNER, MAIN_PART)):
         return DROPPED
     if at == WRAPPED:
         return at
     if _marked(name, rest, at):
         return WRAPPED
     if name == "form":
-        return FORM if at in (PAGE, FORM) else DROPPED
+        return FORM if at in (PAGE, FORM, MAIN_PART) else DROPPED
     return at
 
 
@@ -99,14 +107,14 @@ def _settled(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
     """
     size = lambda place: sum(len(line) for line, at in lines if at == place)
     settled = {
-        FORM: PAGE if size(FORM) > size(PAGE) else DROPPED, WRAPPED: DROPPED,
-        INNER: DROPPED if size(ARTICLE) else ARTICLE,
+        FORM: PAGE if size(FORM) > size(PAGE) + size(MAIN_PART) + size(ARTICLE) else DROPPED,
+        WRAPPED: DROPPED, INNER: DROPPED if size(ARTICLE) or size(MAIN_PART) else ARTICLE,
     }
     return [(line, settled.get(at, at)) for line, at in lines]
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """Text lines of a page, each with where it stands: article, dropped part or elsewhere."""
+    """Text lines of a page, each with where it stands: article, main or dropped part, or elsewhere."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
@@ -183,14 +191,20 @@ def shared_lines(left: list[str], right: list[str]) -> tuple[set[int], set[int]]
 class Page:
     """A page with its lines, those that its neighbours share and whether it met a different one."""
 
-    def __init__(self, row: dict, html: str):
+    def __init__(self, row: dict | None, html: str):
         self.row, self.lines = row, page_lines(html)
-        self.marked = any(at == ARTICLE for _, at in self.lines)
-        self.doubt = [] if self.marked else [i for i, (_, at) in enumerate(self.lines) if at == PAGE]
+        self.doubt = [i for i, (_, at) in enumerate(self.lines) if at in (PAGE, MAIN_PART)]
         self.size = sum(len(line) for line, at in self.lines if at != DROPPED)
         self.shared: set[int] = set()
         self.compared = False
 
+    def text(self) -> str:
+        """Lines of articles and those that no neighbour has; without a neighbour, markup decides."""
+        kept = set(self.doubt) - self.shared
+        if not self.compared and any(at in (ARTICLE, MAIN_PART) for _, at in self.lines):
+            kept = {i for i in kept if self.lines[i][1] == MAIN_PART}
+        return "\n".join(x for i, (x, at) in enumerate(self.lines) if at == ARTICLE or i in kept)
+
 
 def compare(a: Page, b: Page) -> bool:
     """Notes the lines that two pages share, unless one is nearly all in the other.
@@ -215,17 +229,21 @@ def compare(a: Page, b: Page) -> bool:
 
 
 def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages in order of host and path: each is compared with the nearest different ones around it."""
+    """Pages in order of slice, host and path: each is compared with the nearest different ones around it.
+
+    Guests of a slice are there to be compared with and do not come out.
+    """
     site = None
     before: list[Page] = []  # the last pages that differ from each other
     waiting: list[Page] = []  # pages since the last of them, and it
     for rows in text_slices(batches, "html"):
         done = []
-        for row, host, html in zip(*(rows[c].to_pylist() for c in ("row", "host", "html"))):
-            page = Page(row, html)
-            if host is None or host != site:
+        columns = ("row", "guest", "slice", "host", "html")
+        for row, guest, number, host, html in zip(*(rows[c].to_pylist() for c in columns)):
+            page = Page(None if guest else row, html)
+            if host is None or (number, host) != site:
                 done += waiting
-                site, before, waiting = host, [], []
+                site, before, waiting = (number, host), [], []
             if before and not compare(before[-1], page):
                 # A copy of the last page: its neighbour is the one before that.
                 any(compare(other, page) for other in before[-2::-1])
@@ -241,10 +259,8 @@ def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extracted(pages: list[Page]) -> pa.RecordBatch:
-    texts = []
-    for page in pages:
-        kept = set(page.doubt) - page.shared
-        texts.append("\n".join(x for i, (x, at) in enumerate(page.lines) if at == ARTICLE or i in kept))
+    pages = [p for p in pages if p.row is not None]
+    texts = [p.text() for p in pages]
     return pa.RecordBatch.from_arrays(
         [pa.array([p.row["page_id"] for p in pages], pa.int64()),
          pa.array([p.row["url"] for p in pages], pa.string()), pa.array(texts, pa.string())],
@@ -252,28 +268,64 @@ def _extracted(pages: list[Page]) -> pa.RecordBatch:
     )
 
 
+def _slicer(places: DataFrame, count: int):
+    """A function that gives each place in the order of pages its slice, then those it is a guest of.
+
+    Slices are cut at sampled pages. A cut between hosts needs no guests; where it
+    goes through a host, the sampled pages around it are guests on the other side.
+    """
+    hashed = F.xxhash64("place")
+    sample = sorted({r["place"] for r in places.orderBy(hashed, "place").limit(count * SAMPLED).collect()})
+    host = lambda place: place.split("\0", 1)[0]
+    cuts: list[str] = []
+    guests: dict[str, list[int]] = defaultdict(list)
+    for k in range(SAMPLED, len(sample), SAMPLED):
+        site = host(sample[k])
+        if host(sample[k - 1]) != site:
+            cuts.append(f"{site}\0")
+            continue
+        cuts.append(sample[k])
+        for other in sample[k - KEPT_PAGES : k + KEPT_PAGES]:
+            if host(other) == site:
+                guests[other].append(len(cuts) - (other >= sample[k]))
+    guests = dict(guests)
+
+    @F.pandas_udf("array<int>")
+    def slices(own: pd.Series) -> pd.Series:
+        return own.map(lambda place: [bisect_right(cuts, place), *guests.get(place, ())])
+
+    return slices
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The article text of every page: page_id, url, text, n_chars.
 
     Blocks are separated by line feeds; inside one, white space is a single
-    space and character references are decoded. Pages are range-partitioned by
-    host and path, so a site of any size spreads over many tasks; the first page
-    of a task is compared with its next neighbour only.
+    space and character references are decoded. The order of pages by host and path
+    is cut into slices, so a site of any size spreads over many tasks; pages at
+    a cut are compared with sampled pages from beyond it.
 
     Null and empty pages have an empty text. Pages without a URL are not
     compared; repeated rows are kept, each with its text. Other columns are
     ignored.
     """
     url = F.col("url").cast("string")
-    ordered = (
+    rows = (
         pages.select(
             F.struct(F.col("page_id").cast("long").alias("page_id"), url.alias("url")).alias("row"),
             F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"),
             F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1).alias("path"),
             F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
         )
-        .repartitionByRange("host", "path", "row")
-        .sortWithinPartitions("host", "path", "row")
+        .withColumn("place", F.concat_ws("\0", F.coalesce("host", F.lit("")), "path", "row.url", "row.page_id"))
+    )
+    count = SLICES * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _slicer(rows.select("place"), count)
+    ordered = (
+        rows.withColumn("slices", slices("place"))
+        .select("row", "host", "path", "html", F.posexplode("slices").alias("guest", "slice"))
+        .repartition("slice")
+        .sortWithinPartitions("slice", "host", "path", "row")
     )
     texts = ordered.mapInArrow(_difference, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -110,6 +110,20 @@ def test_copies_of_pages_keep_their_text(spark):
     assert [t for _, t in got[5:]] == ["Menu here\nImprint\n" + text("Lone")] * 2
 
 
+def test_shared_lines_are_gone_wherever_pages_are_cut(spark):
+    # Invented pages: one long site and many with two pages.
+    page = "<div>Menu here</div><main><p>Sign up now</p><p>Story number {}</p></main>"
+    marked = "<div>Menu here</div><article>Same</article><p>Note number {}</p>"
+    urls = [f"http://a.example/{i:03}" for i in range(150)] + [f"http://b{i // 2:02}.example/{i}" for i in range(100)]
+    rows = [(i, url, (marked if i % 5 == 4 and i < 150 else page).format(i)) for i, url in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = main_text(pages).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        i = r["page_id"]
+        assert r["text"] == (f"Same\nNote number {i}" if i % 5 == 4 and i < 150 else f"Story number {i}")
+
+
 def test_parts_of_a_page_by_their_markup():
     # Invented pages.
     kept = lambda html: [line for line, at in page_lines(html) if at != DROPPED]
