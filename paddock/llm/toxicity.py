@@ -1,6 +1,7 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
-A text is the set of its terms, known by their hashes. Besides a weight, every term has
+A text is the set of its terms: its words and how they begin, so that inflected forms and
+compounds meet in a common term. Terms are known by their hashes. Besides a weight, each has
 a short vector, and each pair of terms adds the product of their vectors to the score.
 An insult next to the mention of a group can so weigh more than both do alone.
 
@@ -11,8 +12,9 @@ All texts are then scored where they lie; nothing but the model travels.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,34 @@ SAMPLE_ROWS = 20_000
 #: Terms that the model knows at most, those that tell the most first.
 MOST_TERMS = 4096
 FACTORS = 4
+#: Bytes of a word's beginnings that are terms of their own.
+BEGINNINGS = (4, 6)
+#: Words whose terms a task remembers.
+REMEMBERED_WORDS = 1_000_000
 
 
-def hashed_terms(text: bytes) -> set[int]:
-    """64-bit hashes of the distinct terms: runs of letters and digits, A-Z lower-cased."""
-    return {xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in set(words_of(text))}
+def terms_of(word: bytes) -> tuple[int, ...]:
+    """64-bit hashes of a word and of its beginnings."""
+    forms = [word, *(word[:size] + b"-" for size in BEGINNINGS if len(word) > size)]
+    return tuple(xxhash.xxh3_64_intdigest(form) - (1 << 63) for form in forms)
+
+
+class Remembered(dict):
+    """Values of a function of words, computed once for words that come again."""
+
+    def __init__(self, function: Callable[[bytes], tuple[int, ...]]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = self.function(word)
+        return found
+
+    def of_text(self, text: bytes) -> set[int]:
+        """The distinct values of all words of a text: runs of letters and digits, A-Z lower-cased."""
+        return set(chain.from_iterable(map(self.__getitem__, set(words_of(text)))))
 
 
 @dataclass
@@ -44,12 +69,20 @@ class Machine:
     base: float
     weights: np.ndarray  # one row for each term: its weight, then its vector
 
-    def __call__(self, texts: list[bytes]) -> np.ndarray:
-        """Probability of each text to be toxic."""
-        found = [[self.places[t] for t in hashed_terms(text) if t in self.places] for text in texts]
-        terms = np.array([t for own in found for t in own], dtype=np.int64)
-        rows = np.repeat(np.arange(len(texts)), [len(own) for own in found])
-        return chances(self.base + margins(self.weights, terms, rows, len(texts))[0])
+    def known(self, word: bytes) -> tuple[int, ...]:
+        """Places of the terms of a word that the machine knows."""
+        return tuple(self.places[t] for t in terms_of(word) if t in self.places)
+
+    def __call__(self, held: list[set[int]]) -> np.ndarray:
+        """Probability to be toxic for each text, given the places of its known terms."""
+        terms, rows = flat(held)
+        return chances(self.base + margins(self.weights, terms, rows, len(held))[0])
+
+
+def flat(held: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All members of some sets, and the number of the set of each."""
+    rows = np.repeat(np.arange(len(held)), [len(own) for own in held])
+    return np.fromiter(chain.from_iterable(held), dtype=np.int64, count=len(rows)), rows
 
 
 def chances(margin: np.ndarray) -> np.ndarray:
@@ -140,8 +173,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = Remembered(terms_of)
         for rows in text_slices(batches):
-            found = [sorted(hashed_terms(t)) for t in as_bytes(rows["text"])]
+            found = [sorted(terms.of_text(t)) for t in as_bytes(rows["text"])]
             yield pa.RecordBatch.from_arrays(
                 [rows["label"], pa.array(found, pa.list_(pa.int64()))], ["label", "terms"]
             )
@@ -156,12 +190,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     places = {term: i for i, term in enumerate(terms)}
     useful = F.array_intersect("terms", F.array(*map(F.lit, terms)))
     fitted = rows.select("label", useful.alias("terms")).collect()
-    held = [[places[t] for t in r["terms"]] for r in fitted]
-    base, weights = fit_machine(
-        np.array([t for own in held for t in own], dtype=np.int64),
-        np.repeat(np.arange(len(held)), [len(own) for own in held]),
-        np.array([r["label"] for r in fitted], dtype=np.float64), len(terms),
-    )
+    held = flat([{places[t] for t in r["terms"]} for r in fitted])
+    base, weights = fit_machine(*held, np.array([r["label"] for r in fitted], dtype=np.float64), len(terms))
     return Machine(places, base, weights)
 
 
@@ -178,8 +208,10 @@ def toxicity_scores(documents: DataFrame, machine: Machine, threshold: float = 0
     shared = documents.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Remembered(shared.value.known)
         for rows in text_slices(batches):
-            columns = [*rows.columns[:-1], pa.array(shared.value(as_bytes(rows["text"])), pa.float64())]
+            scores = shared.value([known.of_text(t) for t in as_bytes(rows["text"])])
+            columns = [*rows.columns[:-1], pa.array(scores, pa.float64())]
             names = rows.schema.names
             del columns[place]
             yield pa.RecordBatch.from_arrays(columns, names[:place] + names[place + 1 :])
