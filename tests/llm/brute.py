@@ -1,6 +1,7 @@
 """Plain Python versions of the corpus operators, for comparison on small tables."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -102,3 +103,43 @@ def repeated_bytes(documents, length=100):
 
 def counts(rows):
     return Counter(tuple(r) for r in rows)
+
+
+def ranked(documents, items, top=20):
+    """[(item, rank, doc, score)] by scoring every document for every item; ids must not be null."""
+    terms = lambda t: Counter(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(t)))
+    docs = [(doc, terms(text)) for doc, text in documents]
+    count = sum(1 for _, own in docs if own)
+    total = sum(sum(own.values()) for _, own in docs)
+    result = []
+    for item, text in items:
+        scores = []
+        for doc, own in docs:
+            score = 0
+            for term, times in terms(text).items():
+                if term in own:
+                    holders = sum(1 for _, other in docs if term in other)
+                    weight = math.floor(1000 * math.log((2 * count + 2) / (2 * holders + 1)))
+                    length = 75 + 25 * sum(own.values()) * count // total
+                    score += times * weight * (10**9 * own[term] // (1000 * own[term] + 12 * length))
+            if score:
+                scores.append((-score, doc))
+        result += [(item, i + 1, doc, -score) for i, (score, doc) in enumerate(sorted(scores)[:top])]
+    return result
+
+
+def periodic_runs(words, shortest=6, repeats=4):
+    """[(start, length, period)] by comparing words at every distance."""
+    found = []
+    for period in range(1, len(words) // repeats + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end + period - start
+            smaller = any(words[start : start + length - p] == words[start + p : start + length] for p in range(1, period))
+            if end > start and length >= max(shortest, repeats * period) and not smaller:
+                found.append((start, length, period))
+            start = max(end, start + 1)
+    return sorted(found, key=lambda run: (run[0], run[2]))
