@@ -74,3 +74,11 @@ def decimal_value(c: Column | str) -> Column:
     """The value as a double when it reads as a decimal number, else NULL."""
     c = _col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
+def seconds_of(c: Column | str) -> Column:
+    """Seconds of a time written ``1:23.45`` (minutes, two-digit seconds below 60, maybe decimals), else NULL."""
+    c = _col(c)
+    minutes = F.split_part(c, F.lit(":"), F.lit(1)).try_cast("double")
+    seconds = F.split_part(c, F.lit(":"), F.lit(2)).try_cast("double")
+    return F.when(c.rlike(r"^[0-9]+:[0-5][0-9]([.][0-9]+)?\z"), minutes * 60 + seconds)

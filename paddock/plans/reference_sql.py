@@ -606,6 +606,33 @@ FROM f GROUP BY race_type
 """
 
 # Reference SQL by analysis name.
+_DAY = "CASE WHEN regexp_full_match(race_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(race_date AS DATE) END"
+
+LAST_RUN_BEFORE_EACH_RACE = RUNNERS_CTE + f""",
+  s AS (SELECT * FROM (SELECT runner_id, horse, pos, {_DAY} AS d FROM r WHERE horse <> '') WHERE d IS NOT NULL),
+  l AS (SELECT a.runner_id, any_value(a.d) AS d, max(b.d) AS last_date
+        FROM s a LEFT JOIN s b ON a.horse = b.horse AND b.d < a.d GROUP BY a.runner_id)
+SELECT l.runner_id, last_date, min(p.runner_id) AS last_runner_id,
+       nullif(arg_min(p.pos, p.runner_id), '') AS last_pos, (l.d - last_date)::INT AS days_off
+FROM l JOIN s USING (runner_id) LEFT JOIN s p ON p.horse = s.horse AND p.d = l.last_date
+GROUP BY l.runner_id, last_date, l.d
+"""
+
+_RACE_SECONDS = """CASE WHEN regexp_full_match(race_time, '[0-9]+:[0-5][0-9]([.][0-9]+)?')
+  THEN split_part(race_time, ':', 1)::DOUBLE * 60 + split_part(race_time, ':', 2)::DOUBLE ELSE 0 END"""
+
+JOCKEYS_BOOKED_TWICE = RUNNERS_CTE + f""",
+  s AS (SELECT DISTINCT jockey, race_id, {_DAY} AS d,
+          (split_part(off_time, ':', 1)::INT + 1) % 12 * 3600 + split_part(off_time, ':', 2)::INT * 60 AS o,
+          {_RACE_SECONDS} AS t
+        FROM r WHERE jockey <> '' AND race_id <> '' AND regexp_full_match(off_time, '([1-9]|1[0-2]):[0-5][0-9]'))
+SELECT a.jockey, a.d AS race_date, a.race_id AS first_race_id, b.race_id AS second_race_id,
+       max(least(a.o + a.t, b.o + b.t) - greatest(a.o, b.o)) AS overlap_seconds
+FROM s a JOIN s b ON a.jockey = b.jockey AND a.d = b.d AND a.race_id < b.race_id
+  AND a.o <= b.o + b.t AND b.o <= a.o + a.t
+GROUP BY ALL
+"""
+
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
     "ranked_combinations": RANKED_COMBINATIONS,
@@ -671,6 +698,8 @@ BY_NAME = {
     "feed_results_upsert": FEED_RESULTS_UPSERT,
     "feed_streak_watch": FEED_STREAK_WATCH,
     "partnership_components": PARTNERSHIP_COMPONENTS,
+    "last_run_before_each_race": LAST_RUN_BEFORE_EACH_RACE,
+    "jockeys_booked_twice": JOCKEYS_BOOKED_TWICE,
     "draw_bias_by_course": DRAW_BIAS_BY_COURSE,
     "favourite_win_rates": FAVOURITE_WIN_RATES,
 }

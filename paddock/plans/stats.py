@@ -244,7 +244,7 @@ def favourite_win_rates(results: DataFrame) -> DataFrame:
     the favourites are picked with a semi-join on (race, price), so even a
     race id shared by a huge number of rows is never gathered into one task.
     """
-    odds = F.when(F.col("dec_odds").rlike(r"^[0-9]+([.][0-9]+)?$"), F.col("dec_odds").cast("double"))
+    odds = F.when(F.col("dec_odds").rlike(r"^[0-9]+([.][0-9]+)?\z"), F.col("dec_odds").try_cast("double"))
     priced = results.where(F.col("race_id") != "").withColumn("_odds", odds).where(
         F.col("_odds").isNotNull()
     )
@@ -295,7 +295,7 @@ def course_going_win_rates(results: DataFrame) -> DataFrame:
     known = results.where((F.col("race_id") != "") & (F.col("course") != "") & (F.col("going") != ""))
 
     def best(value: str, sign: int, rows: str, wins: str) -> DataFrame:
-        number = F.when(F.col(value).rlike(r"^[0-9]+([.][0-9]+)?$"), sign * F.col(value).cast("double"))
+        number = F.when(F.col(value).rlike(r"^[0-9]+([.][0-9]+)?\z"), sign * F.col(value).try_cast("double"))
         tied = known.groupBy(*race, number.alias("_value")).agg(
             F.count(F.lit(1)).alias("_rows"), _win_count().alias("_wins")
         )

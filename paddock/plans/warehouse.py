@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
-from paddock.plans import approx, comparisons, ingest, jobs, models, network, quality, ratings, results, stats
+from paddock.plans import (
+    approx, comparisons, form, identity, ingest, jobs, models, network, quality, ratings, results, stats,
+)
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
 from paddock.sources.storage import new_folder
@@ -195,6 +197,16 @@ def modal_partners_of_streak_winners(spark: SparkSession, folder: str) -> DataFr
     return stats.modal_partners(named, results.consecutive_winners(named))
 
 
+def last_run_before_each_race(spark: SparkSession, folder: str) -> DataFrame:
+    """Every start with the horse's last earlier run."""
+    return form.last_run_before_each_race(runners(spark, folder))
+
+
+def horse_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity of the horse on every row, across spellings and namesakes."""
+    return identity.horse_identities(runners(spark, folder))
+
+
 # --- data quality ------------------------------------------------------------------------
 
 
@@ -213,6 +225,11 @@ def prize_parse_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.prize_parse_outcomes(runners(spark, folder))
 
 
+def jockeys_booked_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Jockeys recorded in two races at the same time."""
+    return form.jockeys_booked_twice(runners(spark, folder))
+
+
 def horses_under_several_sires(spark: SparkSession, folder: str) -> DataFrame:
     """Horse names recorded under two or more sires."""
     return quality.horses_under_several_sires(runners(spark, folder))
