@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.sources.storage import shared_folder
+from paddock.sources.storage import shared_folder, stored
 
 SALTS = 16
 
@@ -59,3 +59,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_unique(labels, sizes, "label").select(
         F.col("v").alias("vertex"), F.col("label").alias("component"), "size"
     )
+
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """Links left once those whose child has no child, or whose parent no parent, are gone."""
+    size = links.count()
+    while True:
+        kept = links.join(links.select(F.col("parent").alias("child")).distinct(), "child", "left_semi")
+        kept = kept.join(kept.select(F.col("child").alias("parent")).distinct(), "parent", "left_semi")
+        links, before = stored(kept), size
+        size = links.count()
+        if size == before:
+            return links
+
+
+def _ancestor_labels(links: DataFrame) -> DataFrame:
+    """The greatest name among every vertex and its ancestors: vertex, label."""
+    labels = links.select(F.col("child").alias("vertex"), F.col("child").alias("label")).distinct()
+    while True:
+        above = join_unique(links, labels.withColumnRenamed("vertex", "parent"), "parent")
+        passed = above.groupBy(F.col("child").alias("vertex")).agg(F.max("label").alias("passed"))
+        joined = stored(labels.join(passed, "vertex"))
+        labels = joined.select("vertex", F.greatest("label", "passed").alias("label"))
+        if joined.where("passed > label").isEmpty():
+            return labels
+
+
+def links_in_cycles(links: DataFrame) -> DataFrame:
+    """Links (child, parent) whose parent is the child itself or descends from it.
+
+    What cannot lie on a cycle is trimmed off first. Every vertex then takes the greatest
+    name among its ancestors as label. A vertex with its own label leads a cycle if it is an
+    ancestor of itself; the members are those of its label from which it descends. They are
+    taken out, and the rest is searched again until nothing is left.
+    """
+    links = stored(links.select("child", "parent").distinct())
+    found = links.where("child = parent")
+    rest = _trimmed(links.where("child != parent"))
+    while not rest.isEmpty():
+        labels = stored(_ancestor_labels(rest))
+        ends = join_unique(rest, labels.select(F.col("vertex").alias("child"), F.col("label").alias("low")), "child")
+        ends = join_unique(ends, labels.select(F.col("vertex").alias("parent"), F.col("label").alias("high")), "parent")
+        inside = stored(ends.where("low = high").select("child", "parent"))
+        members = labels.where("vertex = label").select("vertex")
+        size, before = members.count(), 0
+        while size > before:
+            up = inside.join(members.select(F.col("vertex").alias("child")), "child", "left_semi")
+            members = stored(members.unionByName(up.select(F.col("parent").alias("vertex"))).distinct())
+            size, before = members.count(), size
+        children, parents = (members.select(F.col("vertex").alias(end)) for end in ("child", "parent"))
+        found = found.unionByName(inside.join(children, "child", "left_semi").join(parents, "parent", "left_semi"))
+        rest = _trimmed(rest.join(children, "child", "left_anti").join(parents, "parent", "left_anti"))
+    return found

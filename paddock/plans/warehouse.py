@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
 from paddock.plans import (
-    approx, comparisons, form, identity, ingest, jobs, models, network, quality, ratings, results, stats,
+    approx, comparisons, form, identity, ingest, jobs, models, network, pedigree, quality, ratings, results, stats,
 )
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
@@ -207,6 +207,11 @@ def horse_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identity.horse_identities(runners(spark, folder))
 
 
+def inbreeding_by_pedigree(spark: SparkSession, folder: str) -> DataFrame:
+    """How inbred every horse is, from all recorded ancestors."""
+    return pedigree.inbreeding(runners(spark, folder))
+
+
 # --- data quality ------------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +40,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(table: DataFrame, name: str = "step") -> DataFrame:
+    """The table, written to the shared folder and read again.
+
+    For steps that build on each other: Spark estimates the size of a join from those of its
+    sides, and only a written table has a size of its own. Estimates that carry on through
+    many steps grow into numbers that take minutes to multiply.
+    """
+    path = new_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
