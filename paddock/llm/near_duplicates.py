@@ -8,7 +8,8 @@ listed under its 12 x 6 chunks with a gap, and all pairs within that distance
 meet under a common key. At a similarity of 0.85, some chunk is close enough
 for all but one in 60 million pairs.
 
-Documents that meet, directly or through others, form a cluster of suspects.
+Signatures of documents that meet are compared. Those that differ in no more places
+than similar documents do are linked, and links form clusters of suspects.
 Links are confirmed inside clusters on the full shingle sets, in blocks of
 bounded size, and only as many links leave a task as its documents need to stay
 connected. Documents with equal sets are one from the start, so groups of copies
@@ -33,6 +34,8 @@ from paddock.sources.storage import shared_folder
 CHUNKS, SYMBOLS = 12, 6
 #: Shingles in a block of documents that are compared in one task.
 BLOCK_SHINGLES = 400_000
+#: Documents of a block whose signatures, or texts, are compared with each other.
+BLOCK_SIGNATURES = 4096
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -185,27 +188,100 @@ def _confirm(width: int, share: int):
     return confirm
 
 
-def _clusters(signatures: DataFrame) -> DataFrame:
-    """Documents connected by common keys: doc and cluster. Others are left out.
+def most_apart(share: int) -> int:
+    """Places in which signatures of documents with ``share`` percent in common may differ.
 
-    Every document takes the smallest document that it meets under any key as
-    its hub. Hubs that meet under a key are linked, so the graph to connect has
-    hubs for vertices, not documents or keys.
+    Six standard deviations above what is to be expected; one such pair in a billion differs more.
     """
-    key, doc = Window.partitionBy("key"), Window.partitionBy("doc")
+    places, apart = CHUNKS * SYMBOLS, 1 - share / 100
+    return int(places * apart + 6 * (places * apart * (1 - apart)) ** 0.5)
+
+
+def signature_links(
+    groups: np.ndarray, docs: np.ndarray, signatures: np.ndarray, across: np.ndarray, sides: np.ndarray, most: int
+) -> list[tuple[int, int]]:
+    """Links that connect all documents of a group whose signatures differ in at most ``most`` places.
+
+    Rows are sorted by group. Where ``across`` is set, only rows of different ``sides`` are
+    compared. Pairs that are connected already are left out of the result.
+    """
+    _, labels = np.unique(docs, return_inverse=True)
+    parents = list(range(len(docs)))
+
+    def root(i: int) -> int:
+        while parents[i] != i:
+            parents[i] = i = parents[parents[i]]
+        return i
+
+    links = []
+    firsts, step = np.arange(len(groups) - 1), 1
+    while len(firsts := firsts[firsts + step < len(groups)]):
+        firsts = firsts[groups[firsts] == groups[firsts + step]]
+        open_ = firsts[(labels[firsts] != labels[firsts + step])]
+        open_ = open_[~across[open_] | (sides[open_] != sides[open_ + step])]
+        known = len(links)
+        for part in np.array_split(open_, 1 + len(open_) // 100_000):
+            near = part[(signatures[part] != signatures[part + step]).sum(axis=1) <= most]
+            for i in near.tolist():
+                a, b = root(labels[i]), root(labels[i + step])
+                if a != b:
+                    parents[b] = a
+                    links.append((int(docs[i]), int(docs[i + step])))
+        if len(links) > known:  # rows that are connected by now need no comparison
+            roots = np.array(parents)
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            parents, labels = roots.tolist(), roots[labels]
+        step += 1
+    return links
+
+
+def _compare(most: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("key", "ascending"), ("left", "ascending"), ("right", "ascending"), ("doc", "ascending")])
+        key, left, right, doc, block = (rows[c].to_numpy() for c in ("key", "left", "right", "doc", "block"))
+        fresh = np.append(True, (np.diff(key) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0))
+        data = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint8).reshape(len(doc), -1)
+        links = signature_links(np.cumsum(fresh), doc, data, left != right, block, most)
+        return pa.table({
+            "src": pa.array([a for a, _ in links], pa.int64()),
+            "dst": pa.array([b for _, b in links], pa.int64()),
+        })
+
+    return compare
+
+
+def _clusters(signatures: DataFrame, most: int) -> DataFrame:
+    """Documents connected by near signatures: doc and cluster. Others are left out.
+
+    Signatures are compared among the documents under a key. Of keys with the same
+    documents one is enough; a key with very many is cut into blocks, and every pair of
+    blocks is compared on its own.
+    """
+    key = Window.partitionBy("key")
     met = (
         signatures.mapInArrow(_list_keys, "key bigint, doc bigint")
-        .withColumns({"least": F.min("doc").over(key), "most": F.max("doc").over(key)})
-        .where("least < most")
-        .select("key", "doc", F.min("least").over(doc).alias("hub"))
+        .withColumns({"n": F.count(F.lit(1)).over(key), "all": F.bit_xor(F.xxhash64("doc")).over(key)})
+        .where("n > 1")
         .checkpoint()
     )
-    pairs = met.select("hub", F.min("hub").over(key).alias("other")).where("hub != other").distinct()
-    joined = connected_components(pairs.select(F.col("hub").alias("src"), F.col("other").alias("dst")))
-    hubs = met.groupBy("doc").agg(F.min("hub").alias("hub"))
-    return hubs.join(joined.withColumnRenamed("vertex", "hub"), "hub", "left").select(
-        "doc", F.coalesce("component", "hub").alias("cluster")
+    single = met.groupBy("n", "all").agg(F.min("key").alias("key")).select("key")
+    blocks = (F.lit(1) + F.floor((F.col("n") - 1) / BLOCK_SIGNATURES)).cast("int")
+    dealt = (
+        met.join(single, "key", "left_semi").join(signatures, "doc")
+        .withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(
+            "key", "doc", "signature", "block",
+            F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        )
+    )
+    tables = 1 + met.count() // (8 * BLOCK_SIGNATURES)
+    links = (
+        dealt.groupBy(F.pmod(F.xxhash64("key", "left", "right"), F.lit(tables)).alias("table"))
+        .applyInArrow(_compare(most), "src bigint, dst bigint")
     )
+    return connected_components(links).select(F.col("vertex").alias("doc"), F.col("component").alias("cluster"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> DataFrame:
@@ -241,12 +317,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
         .checkpoint()
     )
 
-    clusters = _clusters(distinct.select("signature", "doc"))
+    clusters = _clusters(distinct.select("signature", "doc"), most_apart(share))
 
     # Large clusters are cut into blocks, and every pair of blocks is compared in a task.
     members = distinct.join(clusters, "doc")
-    totals = members.groupBy("cluster").agg(F.sum("size").alias("total"))
-    blocks = (F.lit(1) + F.floor(F.col("total") / BLOCK_SHINGLES)).cast("int")
+    totals = members.groupBy("cluster").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
+    full = F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_SIGNATURES)
+    blocks = (F.lit(1) + F.floor(full)).cast("int")
     dealt = (
         join_unique(members.select("cluster", "doc", "row"), totals, "cluster")
         .withColumn("blocks", blocks)

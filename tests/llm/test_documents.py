@@ -169,3 +169,37 @@ def test_empty_tables(spark, documents):
         personal_data(empty), quality_scores(empty, empty.select("doc_id", "label")),
     ):
         assert result.count() == 0
+
+
+def test_weakly_similar_documents_form_no_cluster(spark, monkeypatch):
+    import numpy as np
+
+    from paddock.llm import near_duplicates as near
+
+    # Invented texts: pairs of all have 30% of their shingles in common, but for planted near copies.
+    rng = random.Random(7)
+    prose = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(10**6)}" for _ in range(n))
+    shared = prose(100)
+    texts = [f"{shared} {prose(110)}" for _ in range(600)]
+    texts += [t + " end" for t in texts[:20]] + [f"{t} more" for t in texts[10:20]]
+    sets = near.shingle_sets([t.encode() for t in texts], 3)
+    signatures = [near.signature(s) for s in sets]
+    table = spark.createDataFrame(list(enumerate(map(bytearray, signatures))), "doc bigint, signature binary")
+    want = {frozenset({i, 600 + i} | ({610 + i} if i > 9 else set())) for i in range(20)}
+    for size in (4096, 7):  # under few keys, and with every key cut into blocks
+        monkeypatch.setattr(near, "BLOCK_SIGNATURES", size)
+        found = near._clusters(table, near.most_apart(85)).groupBy("cluster").agg(F.collect_set("doc").alias("docs"))
+        assert {frozenset(r["docs"]) for r in found.collect()} == want
+    # The documents do meet under common keys.
+    keys = near.chunk_keys(np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(texts), -1))
+    assert np.unique(keys, return_counts=True)[1].max() > 3
+
+
+def test_near_duplicates_in_small_blocks(documents, texts, monkeypatch):
+    from paddock.llm import near_duplicates as near
+
+    monkeypatch.setattr(near, "BLOCK_SIGNATURES", 2)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 150)
+    want = brute.near_duplicates(texts, 3, 85)
+    for r in near_duplicates(documents, 3, 85).collect():
+        assert (r["n_shingles"], r["component_id"]) == want[r["doc_id"]]
