@@ -258,14 +258,14 @@ def _clusters(signatures: DataFrame, most: int) -> DataFrame:
     documents one is enough; a key with very many is cut into blocks, and every pair of
     blocks is compared on its own.
     """
-    key = Window.partitionBy("key")
     met = (
         signatures.mapInArrow(_list_keys, "key bigint, doc bigint")
-        .withColumns({"n": F.count(F.lit(1)).over(key), "all": F.bit_xor(F.xxhash64("doc")).over(key)})
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key")))
         .where("n > 1")
         .checkpoint()
     )
-    single = met.groupBy("n", "all").agg(F.min("key").alias("key")).select("key")
+    sets = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("all"))
+    single = sets.groupBy("n", "all").agg(F.min("key").alias("key")).select("key")
     blocks = (F.lit(1) + F.floor((F.col("n") - 1) / BLOCK_SIGNATURES)).cast("int")
     dealt = (
         met.join(single, "key", "left_semi").join(signatures, "doc")
