@@ -1,8 +1,8 @@
-"""When and how runners were last seen: form lines, and bookings that cannot be."""
+"""When runners were seen: form lines, lengths of careers, and bookings that cannot be."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import valid_date
@@ -57,3 +57,33 @@ def jockeys_booked_twice(results: DataFrame) -> DataFrame:
         )
         .agg(F.max(shared).alias("overlap_seconds"))
     )
+
+
+def career_survival(results: DataFrame, quiet: int = 365) -> DataFrame:
+    """How long careers last, by the race type they began with (the product-limit estimate).
+
+    A career has ended if its last start lies more than ``quiet`` days before the latest
+    start of any horse; others are still open and count only as long as they were seen.
+    One row for each first_type and number of days at which careers ended: at_risk careers
+    lasted at least as long, ended of them ended then, and survival is the share expected
+    to last longer.
+    """
+    starts = results.select("horse", "race_type", valid_date("race_date").alias("day"))
+    starts = starts.where("horse != '' and day is not null")
+    careers = starts.groupBy("horse").agg(
+        F.min(F.struct("day", "race_type")).alias("first"), F.max("day").alias("last")
+    )
+    latest = starts.agg(F.max("day").alias("latest"))  # one row
+    gone = F.date_diff("latest", "last") > quiet
+    # One row for each length in days, of which the calendar has few.
+    lengths = careers.crossJoin(F.broadcast(latest)).groupBy(
+        F.col("first.race_type").alias("first_type"), F.date_diff("last", "first.day").alias("days")
+    ).agg(F.count(F.lit(1)).alias("careers"), F.count_if(gone).alias("ended"))
+    own = Window.partitionBy("first_type")
+    at_risk = F.sum("careers").over(own.orderBy(F.desc("days")))
+    left = 1 - F.col("ended") / F.col("at_risk")
+    return (
+        lengths.withColumn("at_risk", at_risk).where("ended > 0")
+        .withColumn("survival", F.product(left).over(own.orderBy("days")))
+        .select("first_type", "days", "at_risk", "ended", "survival")
+    )

@@ -618,6 +618,17 @@ FROM l JOIN s USING (runner_id) LEFT JOIN s p ON p.horse = s.horse AND p.d = l.l
 GROUP BY l.runner_id, last_date, l.d
 """
 
+CAREER_SURVIVAL = RUNNERS_CTE + f""",
+  s AS (SELECT * FROM (SELECT horse, race_type, {_DAY} AS d FROM r WHERE horse <> '') WHERE d IS NOT NULL),
+  c AS (SELECT horse, min(d) AS a, max(d) AS b FROM s GROUP BY horse),
+  t AS (SELECT (b - a)::INT AS days, (SELECT max(d) FROM s) - b > 365 AS gone,
+          (SELECT min(race_type) FROM s WHERE s.horse = c.horse AND s.d = c.a) AS first_type FROM c),
+  e AS (SELECT first_type, days, count(*)::BIGINT AS ended FROM t WHERE gone GROUP BY ALL),
+  k AS (SELECT *, (SELECT count(*) FROM t WHERE t.first_type = e.first_type AND t.days >= e.days)::BIGINT AS at_risk FROM e)
+SELECT first_type, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY first_type ORDER BY days) AS survival FROM k
+"""
+
 _RACE_SECONDS = """CASE WHEN regexp_full_match(race_time, '[0-9]+:[0-5][0-9]([.][0-9]+)?')
   THEN split_part(race_time, ':', 1)::DOUBLE * 60 + split_part(race_time, ':', 2)::DOUBLE ELSE 0 END"""
 
@@ -699,6 +710,7 @@ BY_NAME = {
     "feed_streak_watch": FEED_STREAK_WATCH,
     "partnership_components": PARTNERSHIP_COMPONENTS,
     "last_run_before_each_race": LAST_RUN_BEFORE_EACH_RACE,
+    "career_survival": CAREER_SURVIVAL,
     "jockeys_booked_twice": JOCKEYS_BOOKED_TWICE,
     "draw_bias_by_course": DRAW_BIAS_BY_COURSE,
     "favourite_win_rates": FAVOURITE_WIN_RATES,

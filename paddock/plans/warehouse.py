@@ -202,6 +202,11 @@ def last_run_before_each_race(spark: SparkSession, folder: str) -> DataFrame:
     return form.last_run_before_each_race(runners(spark, folder))
 
 
+def career_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long careers last that began on the flat or over jumps."""
+    return form.career_survival(runners(spark, folder))
+
+
 def horse_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The identity of the horse on every row, across spellings and namesakes."""
     return identity.horse_identities(runners(spark, folder))

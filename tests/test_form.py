@@ -66,3 +66,14 @@ def test_odds_before_a_line_separator_do_not_count(spark):
     })
     assert stats.favourite_win_rates(table).first()["favourite_wins"] == 1
     assert stats.course_going_win_rates(table).first()["favourite_wins"] == 1
+
+
+def test_career_survival_by_hand(spark):
+    # Lengths 0, 10 and 10 ended, 20 is open; the horse over jumps ended after 5 days.
+    careers = {"a": (1, 1), "b": (1, 11), "c": (2, 12), "e": (3, 8)}
+    rows = [row(f"2020-01-{day:02}", "1", "1", horse) for horse, days in careers.items() for day in days]
+    rows += [row("2021-01-11", "1", "1", "d"), row("2021-01-31", "1", "1", "d"), row("x", "1", "1", "b"), row("2020-05-01", "1", "1", "")]
+    table = named(spark, rows).withColumn("race_type", F.when(F.col("horse") == "e", "Hurdle").otherwise("Flat"))
+    assert rows_of(form.career_survival(table).collect()) == rows_of([
+        ("Flat", 0, 4, 1, 0.75), ("Flat", 10, 3, 2, 0.25), ("Hurdle", 5, 1, 1, 0.0),
+    ])
