@@ -644,6 +644,27 @@ FROM s a JOIN s b ON a.jockey = b.jockey AND a.d = b.d AND a.race_id < b.race_id
 GROUP BY ALL
 """
 
+UNBEATEN_PROFILES = RUNNERS_CTE + f""",
+  s AS (SELECT year({_DAY}) AS year, horse, pos, CASE WHEN prize <> '' THEN {PRIZE_CLP} ELSE 0 END AS clp,
+          CASE WHEN regexp_full_match(age, '[0-9]+') THEN TRY_CAST(age AS INT) END AS age FROM r WHERE horse <> ''),
+  h AS (SELECT year, horse, (count(*) FILTER (WHERE pos = '1'))::BIGINT AS wins, sum(clp)::BIGINT AS earnings_clp,
+          max(age) AS age FROM s WHERE year IS NOT NULL AND age IS NOT NULL GROUP BY year, horse)
+SELECT * FROM h a WHERE NOT EXISTS (
+  SELECT 1 FROM h b WHERE a.year = b.year AND b.wins >= a.wins AND b.earnings_clp >= a.earnings_clp AND b.age <= a.age
+    AND (b.wins, b.earnings_clp, b.age) <> (a.wins, a.earnings_clp, a.age))
+"""
+
+SPEED_FIGURES = RUNNERS_CTE + f""",
+  s AS (SELECT runner_id, course, race_type, distance, pos, {_DAY} AS d, {_RACE_SECONDS} AS t
+        FROM r WHERE course <> '' AND race_type <> '' AND distance <> ''),
+  p AS (SELECT course, race_type, distance, median(t) AS par FROM s
+        WHERE pos = '1' AND t > 0 AND d IS NOT NULL GROUP BY ALL),
+  g AS (SELECT course, d, median(t / par) AS going FROM s JOIN p USING (course, race_type, distance)
+        WHERE pos = '1' AND t > 0 GROUP BY ALL)
+SELECT runner_id, par AS par_seconds, going AS going_factor, 100 * par * going / t AS figure
+FROM s JOIN p USING (course, race_type, distance) JOIN g USING (course, d) WHERE t > 0
+"""
+
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
     "ranked_combinations": RANKED_COMBINATIONS,
@@ -712,6 +733,8 @@ BY_NAME = {
     "last_run_before_each_race": LAST_RUN_BEFORE_EACH_RACE,
     "career_survival": CAREER_SURVIVAL,
     "jockeys_booked_twice": JOCKEYS_BOOKED_TWICE,
+    "unbeaten_profiles": UNBEATEN_PROFILES,
+    "speed_figures": SPEED_FIGURES,
     "draw_bias_by_course": DRAW_BIAS_BY_COURSE,
     "favourite_win_rates": FAVOURITE_WIN_RATES,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
 from paddock.plans import (
-    approx, comparisons, form, identity, ingest, jobs, models, network, pedigree, quality, ratings, results, stats,
+    approx, comparisons, form, identity, ingest, jobs, merit, models, network, pedigree, quality, ratings, results, stats,
 )
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
@@ -518,6 +518,16 @@ def prize_concentration_by_season(spark: SparkSession, folder: str) -> DataFrame
     return comparisons.prize_concentration_by_season(runners(spark, folder))
 
 
+def unbeaten_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's horses that no other beats in wins, prize money and youth at once."""
+    return merit.unbeaten_profiles(runners(spark, folder))
+
+
+def speed_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run rated by the clock, allowing for course, distance and ground."""
+    return merit.speed_figures(runners(spark, folder))
+
+
 def results_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cube of participation, wins and prizes, written as a table for charts."""
     out = new_folder(spark, "results_cube")
