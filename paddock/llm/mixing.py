@@ -3,8 +3,9 @@
 Each source gets a target number of words by its weight. Every document of a
 source is taken as often, in whole copies, as the target holds the source; for
 the part that is left, documents are ranked by random odds over inclusion odds
-and taken in that order until their words reach the target. The random numbers
-come from the documents, so reruns and other partitionings agree.
+and taken in that order until their words reach the target. Inclusion odds grow with
+the length of a document, so a mix repeats connected text rather than fragments. The
+random numbers come from the documents, so reruns and other partitionings agree.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from paddock.sources.storage import new_folder, shared_folder
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a slice of the random order, on average, of which one per source is sorted.
 SLICE_ROWS = 4096
+#: Inclusion odds of the shortest documents next to the longest, and the words at half way between.
+SHORT_ODDS = 0.25
+HALF_WAY = 200
 
 
 def word_count(text: Column) -> Column:
@@ -24,6 +28,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def inclusion_odds(size: Column) -> Column:
+    """Odds of a document for one more copy, up to a factor that its source's target settles."""
+    return F.lit(SHORT_ODDS) + F.lit(1 - SHORT_ODDS) * size / (size + F.lit(HALF_WAY))
+
+
 def targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
     """Adds ``target`` to one row per source (source, source_size).
 
@@ -62,7 +71,8 @@ def mix_sources(
     Adds size (words), source_size, target, copies (0, 1, 2, ...) and taken
     (size times copies). The words taken from a source differ from its target
     by at most half of one document's. No document is taken more than ``most``
-    times, rounded up.
+    times, rounded up. Within a source, the odds of documents for the copy that not
+    all get are to each other as their ``inclusion_odds``.
 
     A null source is a source of its own, last in order. Null and empty texts
     have size 0. Fully equal rows share one random number and are taken
@@ -75,10 +85,11 @@ def mix_sources(
     kept = documents.drop(*added)
     # 53 random bits as a number strictly between 0 and 1.
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
-    sized = kept.withColumns({
-        "size": word_count(F.col("text")), "_u": (bits + F.lit(0.5)) / F.lit(float(1 << 53)),
-    })
-    measured = sized.select("source", "size", "_u").checkpoint()
+    u = (bits + F.lit(0.5)) / F.lit(float(1 << 53))
+    # The rank q = (u / (1 - u)) / odds as q / (1 + q), which lies between 0 and 1.
+    rank = u / (u + (1 - u) * inclusion_odds(F.col("size")))
+    sized = kept.withColumn("size", word_count(F.col("text"))).withColumn("_rank", rank)
+    measured = sized.select("source", "size", "_rank").checkpoint()
     rows = measured.count()
 
     sources = targets(
@@ -87,14 +98,13 @@ def mix_sources(
     times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = (
         sources.withColumn("certain", F.floor(times).cast("long"))
-        .withColumn("odds", F.try_divide(times - F.col("certain"), 1 - (times - F.col("certain"))))
         .withColumn("left", F.col("target") - F.col("certain") * F.col("source_size"))
     )
     sources = _written(sources, "mixture")
 
     # Where the order reaches the words left: first the slice, then the document in it.
     slices = 1 + rows // SLICE_ROWS
-    sliced = measured.withColumn("slice", F.floor(F.col("_u") * slices))
+    sliced = measured.withColumn("slice", F.floor(F.col("_rank") * slices))
     in_order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     reached = (
         sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -103,27 +113,25 @@ def mix_sources(
         .where((F.col("before") < F.col("left")) & (F.col("before") + F.col("words") >= F.col("left")))
         .select("s", F.col("slice").alias("at"), "before", "left")
     )
-    up_to = Window.partitionBy("s").orderBy("_u").rangeBetween(Window.unboundedPreceding, 0)
+    up_to = Window.partitionBy("s").orderBy("_rank").rangeBetween(Window.unboundedPreceding, 0)
     inside = (
         sliced.join(reached, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("at")))
         .withColumn("after", F.col("before") + F.sum("size").over(up_to))
     )
-    start = reached.select("s", (F.col("at") / slices).alias("_u"), F.abs(F.col("left") - F.col("before")).alias("off"))
+    start = reached.select("s", (F.col("at") / slices).alias("_rank"), F.abs(F.col("left") - F.col("before")).alias("off"))
     cuts = (
-        inside.select("s", "_u", F.abs(F.col("left") - F.col("after")).alias("off"))
+        inside.select("s", "_rank", F.abs(F.col("left") - F.col("after")).alias("off"))
         .unionByName(start)
         .groupBy("s")
-        .agg(F.min(F.struct("off", "_u")).getField("_u").alias("cut"))
+        .agg(F.min(F.struct("off", "_rank")).getField("_rank").alias("cut"))
     )
     plan = _written(
         sources.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            F.col("source").alias("_source"), "source_size", "target", "certain", "odds",
-            F.try_divide(F.col("cut") / (1 - F.col("cut")), "odds").alias("last"),
+            F.col("source").alias("_source"), "source_size", "target", "certain", "cut",
         ),
         "mixture",
     )
-    rank = F.try_divide(F.col("_u") / (1 - F.col("_u")), "odds")
-    extra = F.coalesce((rank <= F.col("last")).cast("long"), F.lit(0))
+    extra = F.coalesce((F.col("_rank") <= F.col("cut")).cast("long"), F.lit(0))
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", F.col("certain") + extra)

@@ -123,6 +123,25 @@ def test_mix_sources(documents, texts):
         assert abs(sum(r["taken"] for r in own) - target) <= max(r["size"] for r in own) / 2
 
 
+def test_longer_documents_are_taken_with_their_odds(spark):
+    # Invented texts of four lengths in one source, which the mix takes one and a half times.
+    lengths, each = [1, 50, 200, 1000], 3000
+    rows = spark.range(len(lengths) * each).select(
+        F.col("id").alias("doc_id"), F.lit("web").alias("source"),
+        F.repeat(F.lit("w "), F.get(F.array(*map(F.lit, lengths)), (F.col("id") % 4).cast("int"))).alias("text"),
+    )
+    found = {r[0]: r[1] for r in mix_sources(rows).groupBy("size").agg(F.avg(F.col("copies") - 1)).collect()}
+    odds = {n: 0.25 + 0.75 * n / (n + 200) for n in lengths}
+    chance = lambda n, factor: factor * odds[n] / (1 + factor * odds[n])
+    low, high = 0.0, 100.0
+    for _ in range(60):  # the factor with which the expected words are half of all
+        factor = (low + high) / 2
+        few = sum(n * chance(n, factor) for n in lengths) < sum(lengths) / 2
+        low, high = (factor, high) if few else (low, factor)
+    assert found == {n: pytest.approx(chance(n, factor), abs=0.04) for n in lengths}
+    assert found[1000] > found[1] + 0.2
+
+
 def test_personal_data(spark):
     # Invented contact details; the card and account numbers are public examples for tests.
     text = (
