@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a match in which context words count.
 CONTEXT_CHARS = 40
+#: Matches whose spans are gathered in one array before arrays are joined.
+BLOCK = 256
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -25,6 +27,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _positions(text: Column) -> Column:
     return F.sequence(F.lit(1), F.length(text))
 
@@ -116,39 +123,52 @@ SPAN = "struct<start: int, place: int, kind: string, end: int, score: double>"
 
 
 def _spans(kind: Kind, place: int, threshold: float) -> Column:
-    """Confirmed matches of one kind in column ``text``, as an array of spans."""
+    """Confirmed matches of one kind in column ``text``, as an array of spans.
+
+    Matches are walked in blocks, each with its own array of spans, and the characters
+    before a match are carried along, so time grows with the text and not with its square.
+    """
     text = F.col("text")
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pieces = F.arrays_zip(matches.alias("match"), F.split(text, kind.pattern, -1).alias("gap"))
+    words = rf"(?i)\b(?:{'|'.join(kind.context)})"
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def last(*texts: Column) -> Column:
+        """The end of joined texts, as far as context reaches."""
+        reach = F.lit(CONTEXT_CHARS)
+        return F.right(F.concat(*[F.right(t, reach) for t in texts]), reach)
 
     def walk(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        found = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"))
+        match = F.coalesce(piece["match"], F.lit(""))
+        nearby = last(state["before"], piece["gap"])
+        score = F.lit(kind.score) + F.when(nearby.rlike(words), 0.3).otherwise(0.0)
+        found = F.struct(
+            start.alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"),
+            (start + F.length(match)).alias("end"), score.alias("score"),
+        )
+        counts = piece["match"].isNotNull() & F.coalesce(kind.check(match), F.lit(False)) & (score >= threshold)
         return F.struct(
-            end.alias("at"),
-            F.when(F.coalesce(kind.check(piece["match"]), F.lit(False)) & piece["match"].isNotNull(),
-                   F.concat(state["spans"], F.array(found))).otherwise(state["spans"]).alias("spans"),
+            (start + F.length(match)).alias("at"), last(nearby, match).alias("before"),
+            F.when(counts, F.concat(state["spans"], F.array(found))).otherwise(state["spans"]).alias("spans"),
         )
 
+    def walk_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), state["before"].alias("before"), none.alias("spans"))
+        return _with(F.aggregate(block, begin, walk), lambda end: F.struct(
+            end["at"].alias("at"), end["before"].alias("before"),
+            F.concat(state["blocks"], F.array(end["spans"])).alias("blocks"),
+        ))
+
     nothing = F.struct(
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<start: int, end: int, match: string>>").alias("spans"),
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks")
     )
-    words = rf"(?i)\b(?:{'|'.join(kind.context)})"
-
-    def scored(span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        nearby = F.substr(text, begin + 1, span["start"] - begin)
-        score = F.lit(kind.score) + F.when(nearby.rlike(words), 0.3).otherwise(0.0)
-        return F.struct(
-            span["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"),
-            span["end"].alias("end"), score.alias("score"),
-        )
-
-    spans = F.transform(F.aggregate(pieces, nothing, walk, lambda s: s["spans"]), scored)
-    spans = F.filter(spans, lambda s: s["score"] >= threshold)
-    return F.when(text.rlike(kind.needs), spans).otherwise(F.array()).cast(f"array<{SPAN}>")
+    blocks = _with(pieces, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: F.slice(p, first, F.lit(BLOCK))
+    ))
+    spans = F.aggregate(blocks, nothing, walk_block, lambda end: F.flatten(end["blocks"]))
+    return F.when(text.rlike(kind.needs), spans).otherwise(none)
 
 
 def personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -143,3 +143,24 @@ def periodic_runs(words, shortest=6, repeats=4):
                 found.append((start, length, period))
             start = max(end, start + 1)
     return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def personal_spans(text):
+    """Spans of addresses, cards and phones as (start, kind, end), by plain patterns and checks."""
+    digits = lambda match: [int(c) for c in match if c in "0123456789"]
+
+    def luhn(match):
+        own = digits(match)[::-1]
+        return 12 <= len(own) <= 19 and (sum(own[::2]) + sum(sum(divmod(2 * d, 10)) for d in own[1::2])) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", luhn),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [
+        (m.start(), place, kind, m.end())
+        for place, (kind, pattern, check) in enumerate(kinds) for m in re.finditer(pattern, text) if check(m[0])
+    ]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))

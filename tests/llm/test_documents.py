@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from paddock.llm.decontamination import benchmark_hits
 from paddock.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode
 from paddock.llm.mixing import mix_sources
 from paddock.llm.near_duplicates import near_duplicates
-from paddock.llm.personal_data import personal_data, span_list
+from paddock.llm.personal_data import BASE_KINDS, personal_data, span_list
 from paddock.llm.quality import quality_scores
 from paddock.llm.repeated_text import remove_repeated, stretches
 from tests.llm import brute
@@ -159,6 +160,37 @@ def test_personal_data(spark):
     assert got[2] == got[3] == got[4] == ""
 
 
+def test_personal_data_equals_plain_patterns(spark):
+    # Invented texts in which addresses, cards and phones touch, overlap and fail their checks.
+    rng = random.Random(11)
+    parts = ["a.b@c.d", "@", ".", "x", "é ", "10.0.0.1", "256.1.1.1.7", "4111 1111 1111 1111", "4 1 1 1-1 1 1 1 1 1 1 1 1 1 1 1",
+             "+1 (555) 010-9999", "+", "-", " ", "0", "7", "12", "\n", "mail ", "card "]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(400)]
+    texts += [" ".join(f"u{i}@host{i % 7}.example" for i in range(600))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    base = F.filter("spans", lambda s: s["place"] < len(BASE_KINDS))
+    found = personal_data(rows).select("doc_id", span_list(base)).collect()
+    assert {r[0]: r[1] for r in found} == {i: brute.personal_spans(text) for i, text in enumerate(texts)}
+
+
+def test_context_of_personal_data_reaches_over_other_matches(spark):
+    # Invented numbers; the word stands before the first, within reach of the second but not of the last.
+    text = "ssn 078-05-1120 078-05-1121 078-05-1122 078-05-1123 078-05-1124"
+    found = personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()["spans"]
+    assert [s["start"] for s in found if s["kind"] == "ssn"] == [4, 16, 28, 40]
+
+
+def test_a_log_with_very_many_addresses(spark):
+    # An invented server log.
+    count = 60_000
+    rows = spark.range(1).select(F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(count)), lambda i: F.concat(F.lit("10.0.0."), (i % 256).cast("string"), F.lit(" GET"))
+    ), "\n").alias("text"))
+    began = time.monotonic()
+    assert personal_data(rows).select(F.size("spans")).first()[0] == count
+    assert time.monotonic() - began < 60
+
+
 def test_card_numbers_with_a_blank_or_hyphen_after_every_digit(spark):
     # Public example numbers for tests.
     texts = [" ".join("4111111111111111"), "-".join("4111111111111111"), " ".join("4111111111111112")]
