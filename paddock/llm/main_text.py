@@ -35,12 +35,17 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe",
 #: Elements that stand around the article.
 CHROME = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu"}
 MAIN = {"article", "main"}
-_WORD = (
-    r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|cookies?|consent|notices?|comments?|sidebar"
-    r"|menu|nav[a-z]*|breadcrumbs?|footer|header|share|social|related|newsletter|popup|modal)"
+#: Words in class, id or role that say that a part is no article text.
+PURPOSE = re.compile(
+    r"ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|cookies?|consent|notices?|comments?|sidebar"
+    r"|menu|nav[a-z]*|breadcrumbs?|footer|header|share|sharing|social|related|newsletter|popup|modal"
 )
-#: Names in class, id or role that mark a part as no article text: made of such words only.
-MARKED = re.compile(rf"{_WORD}(?:[_-]+{_WORD})*", re.I)
+#: Words that only say what kind of box it is or where it stands; any other word makes the name one of content.
+BOX = re.compile(
+    r"site|global|box|block|bar|slot|unit|container|wrapper|wrap|inner|outer|area|section|widget|panel|list|items?"
+    r"|body|form|posts|articles|stories|links|buttons|icons|signup|subscribe|thread|reply|left|right|top|bottom|[0-9]+"
+)
+WORDS_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^\W\d_]+")
 ATTRIBUTE = re.compile(
     r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I
 )
@@ -65,6 +70,13 @@ SLICES = 4
 SAMPLED = 20
 
 
+def _purposes(name: str) -> set[str]:
+    """The words of a name that mark a part, if all others only describe a box."""
+    words = {word.lower() for word in WORDS_OF_NAME.findall(name)}
+    purposes = {word for word in words if PURPOSE.fullmatch(word)}
+    return purposes if all(BOX.fullmatch(word) for word in words - purposes) else set()
+
+
 def _marked(name: str, rest: str, at: int) -> bool:
     """Whether the attributes of an element mark it as no article text."""
     if name in {"html", "body"} | MAIN:
@@ -74,7 +86,8 @@ def _marked(name: str, rest: str, at: int) -> bool:
             continue
         for word in "".join(values).split():
             # An article's own header has its title.
-            if MARKED.fullmatch(word) and not (word.lower() == "header" and at in (ARTICLE, INNER, MAIN_PART)):
+            own = {"header"} if at in (ARTICLE, INNER, MAIN_PART) else set()
+            if _purposes(word) - own:
                 return True
     return False
 

@@ -138,6 +138,25 @@ def test_parts_of_a_page_by_their_markup():
     assert page_lines(comments) == [("Story", ARTICLE), ("Me too", DROPPED)]
 
 
+@pytest.mark.parametrize("name", [
+    "comment-list", "comments-section", "comment-body", "related-posts", "share-buttons", "social-links",
+    "newsletter-signup", "ad-slot", "ad-container", "sidebar-right", "site-footer", "cookie-banner", "commentList",
+    "ad_2", "comment-list__item",
+])
+def test_parts_named_for_what_stands_around_an_article(name):
+    page = f"<article><p>Story</p><div class='x {name}'><p>Other</p></div><p>End</p></article>"
+    assert [line for line, at in page_lines(page) if at != DROPPED] == ["Story", "End"]
+
+
+@pytest.mark.parametrize("name", [
+    "post-body", "has-sidebar", "entry-header", "article-header", "header", "header-top", "shared-memory", "address", "list", "content",
+    "social-history", "no-comments-yet", "",
+])
+def test_names_of_content(name):
+    page = f"<article><p>Story</p><div class='{name}'><p>More</p></div></article>"
+    assert [line for line, at in page_lines(page) if at != DROPPED] == ["Story", "More"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
