@@ -6,6 +6,8 @@ a function says otherwise.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,15 +99,25 @@ def results_cube(results: DataFrame) -> DataFrame:
     """Starts, wins, names and pesos by year, region, race type and age.
 
     All subtotals are included; a dimension that a row sums over is NULL, a missing
-    value is the empty string.
+    value is the empty string. Starts are reduced to one row per name before they are
+    copied into the subtotals.
     """
     year = F.when(valid_date("race_date").isNotNull(), F.substring("race_date", 1, 4)).otherwise("")
-    starts = results.where("horse != ''").select(
-        year.alias("year"), "region", "race_type", "age", "pos", "horse", "jockey", "trainer", _pesos().alias("_clp")
+    dimensions, roles = ["year", "region", "race_type", "age"], ["horse", "jockey", "trainer"]
+    named = F.inline(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("name")) for r in roles]))
+    names = (
+        results.where("horse != ''")
+        .select(year.alias("year"), "region", "race_type", "age", "pos", _pesos().alias("_clp"), named)
+        .where("name != ''").groupBy(*dimensions, "role", "name")
+        .agg(F.count(F.lit(1)).alias("starts"), _wins(), F.sum("_clp").alias("prize_clp"))
+    )
+    subsets = [[*some, "role"] for n in range(len(dimensions) + 1) for some in combinations(dimensions, n)]
+    by_role = names.groupingSets(subsets, *dimensions, "role").agg(
+        *[F.sum(c).alias(c) for c in ("starts", "wins", "prize_clp")], F.count_distinct("name").alias("names")
     )
-    return starts.cube("year", "region", "race_type", "age").agg(
-        F.count(F.lit(1)).alias("starts"), _wins(), F.count_distinct("horse").alias("horses"),
-        F.count_distinct(F.nullif("jockey", F.lit(""))).alias("jockeys"),
-        F.count_distinct(F.nullif("trainer", F.lit(""))).alias("trainers"),
-        F.sum("_clp").alias("prize_clp"),
+    # Every start has a horse, so the horses' rows add up to all starts.
+    of = lambda role, c: F.coalesce(F.sum(F.when(F.col("role") == role, F.col(c))), F.lit(0).cast("long"))
+    return by_role.groupBy(*dimensions).agg(
+        of("horse", "starts").alias("starts"), of("horse", "wins").alias("wins"),
+        *[of(role, "names").alias(f"{role}s") for role in roles], of("horse", "prize_clp").alias("prize_clp"),
     )
