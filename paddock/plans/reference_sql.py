@@ -665,6 +665,28 @@ SELECT runner_id, par AS par_seconds, going AS going_factor, 100 * par * going /
 FROM s JOIN p USING (course, race_type, distance) JOIN g USING (course, d) WHERE t > 0
 """
 
+_RACE_FIELDS = ", ".join(RESULT_FIELDS[: RESULT_FIELDS.index("ran") + 1])
+
+RACE_AUDIT = RUNNERS_CTE + f""",
+  d AS (SELECT DISTINCT * EXCLUDE runner_id FROM r WHERE race_id <> ''),
+  n AS (SELECT *, CASE WHEN regexp_full_match(pos, '[0-9]+') THEN pos::HUGEINT END AS place,
+          CASE WHEN regexp_full_match(ran, '[0-9]+') THEN ran::HUGEINT END AS field FROM d),
+  a AS (SELECT race_id, count(*)::BIGINT AS runners, count(DISTINCT ({_RACE_FIELDS})) > 1 AS race_fields,
+          NOT coalesce(bool_and(field IS NOT NULL), false)
+            OR min(field) <> count(DISTINCT nullif(horse, '')) OR max(field) <> count(DISTINCT nullif(horse, '')) AS field_size,
+          count(nullif(horse, '')) > count(DISTINCT nullif(horse, '')) AS horse_twice,
+          count(nullif(jockey, '')) > count(DISTINCT nullif(jockey, '')) AS jockey_twice,
+          NOT bool_or(pos = '1') AS lost FROM n GROUP BY race_id),
+  p AS (SELECT race_id, bool_or(place <> k) AS misplaced FROM (
+          SELECT race_id, place, rank() OVER (PARTITION BY race_id ORDER BY place) AS k FROM n WHERE place IS NOT NULL)
+        GROUP BY race_id)
+SELECT race_id, unnest(list_filter([
+    CASE WHEN race_fields THEN 'race_fields' END, CASE WHEN field_size THEN 'field_size' END,
+    CASE WHEN horse_twice THEN 'horse_twice' END, CASE WHEN jockey_twice THEN 'jockey_twice' END,
+    CASE WHEN lost OR misplaced THEN 'positions' END], lambda x: x IS NOT NULL)) AS problem, runners
+FROM a LEFT JOIN p USING (race_id)
+"""
+
 BY_NAME = {
     "winning_combinations": WINNING_COMBINATIONS,
     "ranked_combinations": RANKED_COMBINATIONS,
@@ -733,6 +755,7 @@ BY_NAME = {
     "last_run_before_each_race": LAST_RUN_BEFORE_EACH_RACE,
     "career_survival": CAREER_SURVIVAL,
     "jockeys_booked_twice": JOCKEYS_BOOKED_TWICE,
+    "race_audit_job": RACE_AUDIT,
     "unbeaten_profiles": UNBEATEN_PROFILES,
     "speed_figures": SPEED_FIGURES,
     "draw_bias_by_course": DRAW_BIAS_BY_COURSE,

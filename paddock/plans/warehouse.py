@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.operators.partnerships import partnership_keys as partnership_key_rows
 from paddock.operators.partnerships import winners
 from paddock.plans import (
-    approx, comparisons, form, identity, ingest, jobs, merit, models, network, pedigree, quality, ratings, results, stats,
+    approx, audit, comparisons, form, identity, ingest, jobs, merit, models, network, pedigree, quality, ratings, results, stats,
 )
 from paddock.sources.counts import parse_counts, read_counts, write_counts
 from paddock.sources.results import named_results
@@ -528,6 +528,11 @@ def speed_figures(spark: SparkSession, folder: str) -> DataFrame:
     return merit.speed_figures(runners(spark, folder))
 
 
+def race_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of every race; its results are written as accepted or quarantined."""
+    return audit.audit_races(runners(spark, folder), new_folder(spark, "race_audit"))
+
+
 def results_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cube of participation, wins and prizes, written as a table for charts."""
     out = new_folder(spark, "results_cube")
