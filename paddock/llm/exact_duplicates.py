@@ -23,6 +23,8 @@ from paddock.sources.storage import new_folder
 
 FINGERPRINT_BITS = 40
 _BLANKS = b" \t\n\x0b\x0c\r"
+#: Fingerprints that an owner compares at once.
+OWNED = 1_000_000
 
 
 def golomb_encode(values: np.ndarray, span: int) -> tuple[int, bytes]:
@@ -158,13 +160,16 @@ def exact_duplicates(documents: DataFrame, owners: int | None = None) -> DataFra
     equal rows. Returns doc_id, keep_id, group_size, kept, text_sha256 (of the
     text without blanks) and row (the key of ``selection.row_key``).
 
-    ``owners`` is the number of value ranges that fingerprints are dealt to;
-    by default the session's number of shuffle partitions. Normalised texts are
+    ``owners`` is the number of value ranges that fingerprints are dealt to. By default
+    it grows with the documents, so that no owner holds much more than ``OWNED`` of them,
+    and is at least the session's number of shuffle partitions. Normalised texts are
     written once to the shared folder, so that the fingerprints, the answers
     and the comparison all see the same blocks whatever happens to executors.
     """
     spark = documents.sparkSession
-    owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), -(-documents.select("doc_id").count() // OWNED)
+    )
     kind = documents.schema["doc_id"].dataType.simpleString()
     staged_at = new_folder(spark, "fingerprints")
     documents.select(
