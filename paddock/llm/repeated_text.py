@@ -92,7 +92,8 @@ def _piece_stretches(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     start, at = whole[new], places[new]
     last = start + count - 1 + length - 64
     parts = _mixed(hashes[64][start]) * np.uint64(3) + hashes[64][last] + count.astype(np.uint64)
-    for step in range(60, length, 60):
+    # The longest stretch holds every string that covers one anchor.
+    for step in range(60, 2 * length - ANCHOR - 64, 60):
         parts = _mixed(parts) + hashes[64][np.minimum(start + step, last)]
     document = np.searchsorted(np.cumsum(sizes), start, side="right")
     return {
@@ -413,7 +414,7 @@ def _remove(length: int):
 def remove_repeated(documents: DataFrame, length: int = 100) -> DataFrame:
     """Every document without the bytes of passages that occur earlier.
 
-    Each byte in a string of ``length`` bytes (80 to 300) that also starts
+    Each byte in a string of ``length`` bytes (80 to 255) that also starts
     earlier is removed: in a document with a smaller doc_id, or earlier in the
     same one. Strings are judged on the input. Returns doc_id, n_bytes,
     n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the
@@ -423,6 +424,8 @@ def remove_repeated(documents: DataFrame, length: int = 100) -> DataFrame:
     with equal doc_id are ordered by a hash of their text; fully equal rows count
     as one document, and each gets its result. Other columns are ignored.
     """
+    if not 80 <= length <= 255:
+        raise ValueError(f"length must be 80 to 255, not {length}")
     spark = documents.sparkSession
     shared_folder(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

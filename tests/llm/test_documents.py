@@ -94,6 +94,23 @@ def test_remove_repeated(documents, texts):
         assert hashlib.sha256(r["kept"]).hexdigest() == r["kept_sha256"]
 
 
+@pytest.mark.parametrize("length", [80, 120, 200, 255])
+def test_remove_repeated_strings_of_other_lengths(spark, length):
+    # Invented texts of shared passages, some of them changed in the middle.
+    rng = random.Random(length)
+    letters = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    passages = [letters(rng.randint(length - 20, 3 * length)) for _ in range(12)]
+
+    def changed(text):
+        at = rng.randrange(len(text))
+        return text[:at] + "X" + text[at + 1 :] if rng.random() < 0.5 else text
+
+    texts = [(i, "".join(changed(rng.choice(passages)) + letters(rng.randint(0, 30)) for _ in range(4))) for i in range(120)]
+    want = brute.repeated_bytes(texts, length)
+    found = remove_repeated(spark.createDataFrame(texts, "doc_id bigint, text string"), length).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == want
+
+
 def test_anchors_far_into_a_long_text():
     import numpy as np
 
