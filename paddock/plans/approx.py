@@ -1,9 +1,8 @@
 """Approximate answers at any scale: distinct counts, quantiles, leaderboards.
 
-Distinct counts use HyperLogLog++ sketches at a 2% target error, which Spark
-rounds to 4096 registers (about 1.6% standard error): a 10% bound is some six
-standard errors wide, and small counts are near exact. The
-quantiles use Spark's mergeable quantile sketch at a rank error of 1/10000.
+Distinct counts use HyperLogLog sketches of 8192 buckets, a standard error of about
+1.2%, and small counts are near exact. The quantiles use Spark's mergeable quantile
+sketch at a rank error of 1/10000.
 The partnership leaderboard reads a Misra-Gries summary instead of counting
 every partnership exactly.
 """
