@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.sources.storage import shared_folder, stored
+from paddock.sources.storage import stored
 
 SALTS = 16
 
@@ -31,10 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex of ``edges`` (src, dst): vertex, component, size.
 
     A component is named by its smallest vertex. Self-loops and repeated edges
-    are allowed; an empty table gives an empty result. Labels are checkpointed
-    in the shared folder after every round.
+    are allowed; an empty table gives an empty result. Labels are stored in the
+    shared folder after every round.
     """
-    shared_folder(edges.sparkSession)
     ends = F.array(
         F.struct(F.col("src").alias("v"), F.col("dst").alias("n")),
         F.struct(F.col("dst").alias("v"), F.col("src").alias("n")),
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.struct(F.col("dst").alias("v"), F.col("dst").alias("n")),
     )
     # Every vertex is a neighbour of its own, so its label takes part in the minimum.
-    both = edges.select(F.inline(ends)).distinct().checkpoint()
+    both = stored(edges.select(F.inline(ends)).distinct())
     labels = both.groupBy("v").agg(F.min("n").alias("label"))
     while True:
         near = join_unique(both, labels.select(F.col("v").alias("n"), "label"), "n")
@@ -51,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         named = lower.select(F.col("v").alias("label"), F.col("label").alias("root"))
         named = named.join(lower.select("label").distinct(), "label")
         jumped = join_unique(lower, named, "label").select("v", F.col("root").alias("label"), "old")
-        jumped = jumped.checkpoint()
+        jumped = stored(jumped)
         labels = jumped.select("v", "label")
         if jumped.where("label != old").isEmpty():
             break

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.dates import valid_date
 from paddock.operators.graph import connected_components, join_unique
-from paddock.sources.storage import shared_folder
+from paddock.sources.storage import stored
 
 TEXTS = ["name", "sire", "dam", "damsire"]
 FIELDS = [*TEXTS, "country", "born"]
@@ -130,7 +130,7 @@ def agreement_weights(
 
 def linked_mentions(mentions: DataFrame, least: float = 0.9) -> DataFrame:
     """Pairs of mentions (src, dst) that are one horse with a probability of ``least``."""
-    pairs = candidate_pairs(mentions).checkpoint()
+    pairs = stored(candidate_pairs(mentions))
     levels, counts = _patterns(pairs)
     if not len(counts):
         return pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
@@ -170,13 +170,12 @@ def horse_identities(results: DataFrame) -> DataFrame:
     horse_id is the smallest runner_id of all rows of the horse, horse_name its most frequent
     spelling. Rows without a horse are left out.
     """
-    shared_folder(results.sparkSession)
-    rows = horse_mentions(results)
-    mentions = rows.groupBy("mention", *FIELDS).agg(F.min("runner_id").alias("id")).checkpoint()
+    rows = stored(horse_mentions(results))
+    mentions = stored(rows.groupBy("mention", *FIELDS).agg(F.min("runner_id").alias("id")))
     complete = F.col("born").isNotNull() & (F.col("dam") != "")
     full = mentions.where(complete)
     linked = connected_components(linked_mentions(full)).select(F.col("vertex").alias("id"), "component")
-    horses = full.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    horses = stored(full.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")))
 
     loose = mentions.where(~complete)
     fitting = _fitting(loose, horses)
