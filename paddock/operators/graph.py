@@ -21,10 +21,13 @@ SALTS = 16
 
 
 def join_unique(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
-    """``rows`` inner-joined with a table that has one row per ``key``, hot keys dealt out."""
+    """``rows`` inner-joined with a table that has one row per ``key``, hot keys dealt out.
+
+    The repeated table is never broadcast: Spark would judge it by its size before the repeats.
+    """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
     repeated = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -45,11 +45,13 @@ def stored(table: DataFrame, name: str = "step") -> DataFrame:
 
     For steps that build on each other: Spark estimates the size of a join from those of its
     sides, and only a written table has a size of its own. Estimates that carry on through
-    many steps grow into numbers that take minutes to multiply.
+    many steps grow into numbers that take minutes to multiply. A written table's size is that
+    of its compressed files, many times less than its rows take in memory, so joins merge it
+    instead of broadcasting it through the driver.
     """
     path = new_folder(table.sparkSession, name)
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).hint("merge")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
