@@ -83,10 +83,11 @@ def runner_features(results: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("horse_starts"),
         F.coalesce(F.sum("_wins").over(before), F.lit(0)).alias("horse_wins"),
     )
+    # Form tables have nearly as many rows as there are runners: too many to copy to every task.
     joined = (
-        rows.join(horse_form, ["horse", "day"], "left")
-        .join(_recent_form(rows, "jockey", FORM_DAYS), ["jockey", "day"], "left")
-        .join(_recent_form(rows, "trainer", FORM_DAYS), ["trainer", "day"], "left")
+        rows.join(horse_form.hint("merge"), ["horse", "day"], "left")
+        .join(_recent_form(rows, "jockey", FORM_DAYS).hint("merge"), ["jockey", "day"], "left")
+        .join(_recent_form(rows, "trainer", FORM_DAYS).hint("merge"), ["trainer", "day"], "left")
     )
 
     def rate(wins: str, starts: str) -> Column:
