@@ -26,6 +26,7 @@ from paddock.sources.lines import (
     split_lines,
 )
 from paddock.sources.results import RESULT_FIELDS
+from paddock.sources.storage import stored
 
 
 def split_result_lines(lines: DataFrame) -> DataFrame:
@@ -79,14 +80,20 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     """
     trimmed = lines.select("line_id", F.coalesce(clean("line"), F.lit("")).alias("line"))
     marked = F.concat(F.lit(","), F.col("line"))
-    raw = F.regexp_extract_all(marked, F.lit(QUOTED_FIELD), F.lit(0))
-    plain = F.transform(raw, lambda f: clean(F.regexp_replace(f, r'(?s)^,(?:"(.*)"\z)?', "$1")))
-    split = trimmed.select("line_id", "line", plain.alias("fields"), F.regexp_replace(marked, QUOTED_FIELD, "").alias("_rest"))
+    # From a quote that never ends, all that is left of the line is one last match.
+    raw = F.regexp_extract_all(marked, F.lit(QUOTED_FIELD + "|.+"), F.lit(0))
+    bare = lambda f: F.when(f.startswith(',"'), F.substring(f, F.lit(3), F.length(f) - 3)).otherwise(F.substring(f, 2, 2**31 - 1))
+    matched = trimmed.select("line_id", "line", raw.alias("_raw"))
+    last = F.element_at("_raw", -1)
+    split = matched.select(
+        "line_id", "line", F.transform("_raw", lambda f: clean(bare(f))).alias("fields"),
+        (last.startswith(',"') & (~last.endswith('"') | (F.length(last) == 2))).alias("_open"),
+    )
     reason = (
-        F.when(F.col("_rest") != "", "unclosed").when(F.size("fields") != RECORD_WIDTH, "width")
+        F.when(F.col("_open"), "unclosed").when(F.size("fields") != RECORD_WIDTH, "width")
         .when(F.get("fields", F.lit(15)) == "pos", "header")
     )
-    return split.withColumn("reason", reason).drop("_rest")
+    return split.withColumn("reason", reason).drop("_open")
 
 
 def typed_record() -> dict[str, Column]:
@@ -111,11 +118,16 @@ def repair_result_lines(lines: DataFrame, results_path: str, quarantine_path: st
     """Write a typed results table from raw lines, and the rejected lines apart.
 
     Commas inside quotes are kept, and of lines with the same text only the first
-    stays. Copies are found by a digest of the line and reduced in every task.
+    stays. Copies are found by a digest of the line and reduced in every task. Lines are
+    parsed once and stored for both outputs.
     """
-    repaired = repaired_lines(lines)
     record = F.struct("line_id", *[c.alias(n) for n, c in typed_record().items()])
-    kept = repaired.where("reason IS NULL").select(F.unhex(F.sha2("line", 256)).alias("_digest"), record.alias("_record"))
+    repaired = stored(repaired_lines(lines).select(
+        "line_id", "reason", *[F.when(F.col("reason").isNull(), c).alias(n) for n, c in {
+            "_digest": F.unhex(F.sha2("line", 256)), "_record": record,
+        }.items()]
+    ))
+    kept = repaired.where("reason IS NULL")
     first = kept.groupBy("_digest").agg(F.min_by("_record", "_record.line_id").alias("_record"))
     first.select("_record.*").write.mode("overwrite").parquet(results_path)
     repaired.where("reason IS NOT NULL").select("line_id", "reason").write.mode("overwrite").parquet(quarantine_path)

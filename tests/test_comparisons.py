@@ -67,3 +67,8 @@ def test_an_unclosed_quote_rejects_the_line(spark):
     lines = lines_table(spark, [raw_line({"sire": '"Oak'}), raw_line({"sire": '"'}), raw_line({"sire": 'O"ak'})])
     reasons = [r.reason for r in ingest.repaired_lines(lines).orderBy("line_id").collect()]
     assert reasons == ["unclosed", "unclosed", None]
+
+
+def test_lines_are_split_by_one_reading_of_the_pattern(spark, capsys):
+    ingest.repaired_lines(lines_table(spark, [raw_line({"sire": "Oak"})])).explain()
+    assert "regexp_replace" not in capsys.readouterr().out
