@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.runs import SEGMENT, number_within, range_segments
-from paddock.sources.storage import shared_folder
+from paddock.sources.storage import shared_folder, stored
 
 
 def race_orders(results: DataFrame) -> DataFrame:
@@ -109,8 +109,16 @@ def plackett_luce_ratings(
     wins = stages.groupBy("horse").agg(
         F.count(F.lit(1)).alias("races"), F.sum("won").cast("long").alias("stages_won")
     )
+    # Every step moves all runners, so horses and races go by number, not by name.
+    names = stored(wins.withColumn("_id", F.monotonically_increasing_id()))
+    races = stored(stages.select("race_id").distinct().withColumn("_race", F.monotonically_increasing_id()))
+    stages = stages.join(names.select("horse", "_id"), "horse").join(races, "race_id").select(
+        F.col("_race").alias("race_id"), F.col("_id").alias("horse"), "won",
+        F.coalesce("place", "runners").cast("int").alias("_order"),
+    )
+    wins = names.select(F.col("_id").alias("horse"), "races", "stages_won")
     strength = previous = wins.select("horse", F.lit(1.0).alias("strength")).checkpoint(eager=True)
-    stages = race_segments(stages.withColumn("_order", F.coalesce("place", "runners")))
+    stages = race_segments(stages)
     last_shift = None
     for step in count(1):
         joined = stages.join(strength, "horse")
@@ -145,6 +153,6 @@ def plackett_luce_ratings(
                 "horse", (F.col("strength") * F.exp(ahead)).alias("strength")
             ).checkpoint()
             last_shift = None
-    return wins.join(strength, "horse").select(
+    return names.join(strength.withColumnRenamed("horse", "_id"), "_id").select(
         "horse", F.log("strength").alias("rating"), "races", "stages_won"
     )

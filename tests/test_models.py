@@ -151,3 +151,17 @@ def test_one_huge_race_split_over_tasks(spark):
     assert set(got) == set(want)
     for horse, rating in want.items():
         assert got[horse] == pytest.approx(rating, abs=5e-4)
+
+
+def test_rating_steps_move_numbers_instead_of_names(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(stages):
+        raise Seen(dict(stages.dtypes))
+
+    monkeypatch.setattr(ratings, "race_segments", look)
+    rows = [("2020-01-01", race, pos, horse) for race, horse, pos in RACES]
+    with pytest.raises(Seen) as seen:
+        ratings.plackett_luce_ratings(named(spark, rows))
+    assert seen.value.args[0] == {"race_id": "bigint", "horse": "bigint", "won": "int", "_order": "int"}
