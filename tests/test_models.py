@@ -165,3 +165,8 @@ def test_rating_steps_move_numbers_instead_of_names(spark, monkeypatch):
     with pytest.raises(Seen) as seen:
         ratings.plackett_luce_ratings(named(spark, rows))
     assert seen.value.args[0] == {"race_id": "bigint", "horse": "bigint", "won": "int", "_order": "int"}
+
+
+def test_form_is_not_copied_to_every_task(spark, capsys):
+    models.runner_features(named(spark, [("2020-01-01", "r1", "1", "A")])).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
